@@ -73,18 +73,17 @@ class Warehouse:
 
     def _publish(self, table: str, path: str,
                  partition_by: tuple[str, ...] = ()) -> None:
+        if self.exists(table) and partition_by:
+            # Repointing keeps the old partition layout; recreate instead
+            # (both are catalog operations and the data files stay put).
+            self.spark.sql(f"DROP TABLE {self.name(table)}")
         if self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         else:
-            parts = ""
-            if partition_by:
-                parts = f" PARTITIONED BY ({', '.join(partition_by)})"
+            # Partition columns are discovered from the folder layout.
             self.spark.sql(
-                f"CREATE TABLE {self.name(table)} USING parquet{parts} "
-                f"LOCATION '{path}'")
-            if partition_by:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
+                f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
 
     @staticmethod
     def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -93,6 +92,18 @@ class Warehouse:
         return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
     # -- writes ----------------------------------------------------------
+    def stage(self, df: DataFrame, purpose: str,
+              partition_by: tuple[str, ...] = ()) -> DataFrame:
+        """Write intermediate rows once under the shared folder and read them
+        back: later steps reuse them without recomputing, and a lost
+        executor costs a re-read instead of the whole lineage."""
+        path = f"{self.location}/_staging/{purpose}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        return self.spark.read.parquet(path)
+
     def write_table(self, df: DataFrame, table: str, mode: str = "append",
                     partition_by: tuple[str, ...] = ()) -> LoadRecord:
         """Append to or overwrite a table, creating it on first write."""
@@ -143,6 +154,5 @@ class Warehouse:
         (observed.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(path))
-        self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         return LoadRecord(table, "partitions", obs.get["rows"], len(df.columns))
