@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import binascii
 import io
+import sys
 import zipfile
 
 import pandas as pd
@@ -19,6 +20,14 @@ from pyspark.sql import types as T
 
 from adtide.functions.parsing import strip_text
 
+try:
+    from pyspark import cloudpickle
+except ImportError:
+    cloudpickle = None
+if cloudpickle is not None:
+    # Ship this module's code with the UDF, so executors need no installed copy.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CSV_MIME = "text/csv"
 ZIP_MIME = "application/zip"
 

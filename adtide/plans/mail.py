@@ -29,6 +29,7 @@ from adtide.functions.csvtext import csv_fields
 from adtide.operators import attachments as att
 from adtide.operators import framing, mail
 from adtide.plans.common import DEFAULT_RUN_DAY, REPORT_LABELS
+from adtide.sinks.reports import registry_names, table_cells, write_report_tables
 from adtide.sinks.tables import LoadRecord, Warehouse
 from adtide.sources.tables import read_table
 
@@ -126,71 +127,13 @@ def table_rows(outcomes: DataFrame) -> DataFrame:
         .alias("fields"))
 
 
-_TYPE_TESTS = (
-    ("bigint", r"^[+-]?[0-9]+$"),
-    ("double", r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-    ("date", r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}$"),
-)
-
-
-def infer_cell_types(rows: DataFrame) -> DataFrame:
-    """Per table and position, the narrowest type every non-NULL cell fits."""
-    cells = rows.select("table_name", F.posexplode("fields").alias("position", "v")) \
-        .filter(F.col("v").isNotNull())
-    aggs = [F.bool_and(F.col("v").rlike(p)).alias(t) for t, p in _TYPE_TESTS]
-    return cells.groupBy("table_name", "position").agg(*aggs)
-
-
-def _typed(value, spark_type: str):
-    if spark_type == "date":
-        return F.coalesce(F.try_to_date(value, "yyyy-MM-dd"),
-                          F.try_to_date(value, "yyyy/MM/dd"))
-    if spark_type == "string":
-        return value
-    return value.try_cast(spark_type)
-
-
-def unique_names(names: list[str]) -> list[str]:
-    """Column names made unique: a repeated name gets ``_2``, ``_3``, ..."""
-    seen: dict[str, int] = {}
-    out = []
-    for name in names:
-        seen[name] = seen.get(name, 0) + 1
-        out.append(name if seen[name] == 1 else f"{name}_{seen[name]}")
-    return out
-
-
 def write_mail_tables(spark: SparkSession, outcomes: DataFrame, routes: DataFrame,
                       warehouse: Warehouse) -> list[LoadRecord]:
-    """One write per target table, by policy.
-
-    The records are staged once in the work folder; each table then reads
-    only its own partition of the staging.  The registry's column lists and
-    the inferred cell types are small summaries collected to the driver.
-    """
-    rows = warehouse.stage(table_rows(outcomes), "mail_records",
-                           partition_by=("table_name",))
-    names: dict[str, list[str]] = {}
-    for r in mail.registry_columns(routes).collect():
-        names.setdefault(r["table_name"], []).append((r["position"], r["column_name"]))
-    columns = {t: unique_names([n for _, n in sorted(v)]) for t, v in names.items()}
-    types: dict[tuple[str, int], str] = {}
-    for r in infer_cell_types(rows).collect():
-        kind = next((t for t, _ in _TYPE_TESTS if r[t]), "string")
-        types[(r["table_name"], r["position"])] = kind
-    targets = [r["table_name"] for r in rows.select("table_name").distinct().collect()]
-    loads = []
-    for table in sorted(targets):
-        cols = columns.get(table, [])
-        part = rows.filter(F.col("table_name") == table)
-        select = [_typed(F.get(F.col("fields"), i), types.get((table, i), "string"))
-                  .alias(name) for i, name in enumerate(cols)]
-        frame = part.select(*select, SOURCE_COLUMN)
-        if table in HISTORY_TABLES:
-            loads.append(warehouse.write_table(frame, table, "append"))
-        else:
-            loads.append(warehouse.refresh_table(table, frame))
-    return loads
+    """One write per target table: history tables append, others refresh."""
+    def policy(table: str) -> str:
+        return "append" if table in HISTORY_TABLES else "refresh"
+    return write_report_tables(warehouse, table_rows(outcomes),
+                               registry_names(routes), policy, SOURCE_COLUMN)
 
 
 def run_mail_job(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
@@ -249,12 +192,11 @@ def write_routed_job(spark: SparkSession, root: str) -> DataFrame:
         loads = write_mail_tables(spark, run, routes, warehouse)
     sizes = loaded_reports(run).select(
         F.col("message_id").alias(SOURCE_COLUMN), "table_name", "data_rows")
-    parts = [warehouse.read(r.table).groupBy(SOURCE_COLUMN).agg(
-        F.count(F.lit(1)).alias("_rows")).withColumn("table_name", F.lit(r.table))
-        for r in loads]
-    held = parts[0]
-    for p in parts[1:]:
-        held = held.unionByName(p)
+    held = spark.createDataFrame([], f"{SOURCE_COLUMN} string, _rows bigint, "
+                                     "table_name string")
+    for r in loads:
+        held = held.unionByName(warehouse.read(r.table).groupBy(SOURCE_COLUMN).agg(
+            F.count(F.lit(1)).alias("_rows")).withColumn("table_name", F.lit(r.table)))
     joined = held.join(sizes, ["table_name", SOURCE_COLUMN])
     return joined.select(
         "table_name", F.col(SOURCE_COLUMN).alias("message_id"),
@@ -263,27 +205,9 @@ def write_routed_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mail_table_contents_job(spark: SparkSession, root: str) -> DataFrame:
-    """Every loaded mail table as a reader sees it, one row per cell.
-
-    Cells are rendered as text next to their column's stored type.
-    """
+    """Every loaded mail table as a reader sees it, one row per cell."""
     run = run_mail_job(spark, root)
-    parts = []
-    for load in run.loads:
-        table = run.warehouse.read(load.table)
-        cols = [c for c in table.columns if c != SOURCE_COLUMN]
-        kinds = dict(table.dtypes)
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                   F.lit(kinds[c]).alias("column_type"),
-                                   F.col(f"`{c}`").cast("string").alias("value"))
-                          for c in cols])
-        parts.append(table.select(F.lit(load.table).alias("table_name"),
-                                  F.col(SOURCE_COLUMN).alias("message_id"),
-                                  F.inline(cells)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return table_cells(run.warehouse, run.loads, SOURCE_COLUMN, "message_id")
 
 
 # ---------------------------------------------------------------------------

@@ -81,9 +81,12 @@ class Warehouse:
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         else:
-            # Partition columns are discovered from the folder layout.
+            # Partition columns are discovered from the folder layout; the
+            # partitions themselves are then registered with the catalog.
             self.spark.sql(
                 f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
+            if partition_by:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
     @staticmethod
     def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -154,5 +157,6 @@ class Warehouse:
         (observed.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(path))
+        self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
         self.spark.sql(f"REFRESH TABLE {self.name(table)}")
         return LoadRecord(table, "partitions", obs.get["rows"], len(df.columns))
