@@ -37,9 +37,20 @@ def is_blank(c: Column) -> Column:
     return c.rlike(BLANK_PATTERN)
 
 
-def first_index(arr: Column, pred) -> Column:
-    """0-based index of the first element satisfying ``pred``, else NULL."""
-    return F.array_min(F.transform(arr, lambda x, i: F.when(pred(x, i), i)))
+def first_true(flags: Column) -> Column:
+    """0-based index of the first true flag, else NULL.
+
+    Flags are computed element by element beforehand, so no lambda refers to
+    the whole array and every rule stays linear in the document's length.
+    """
+    pos = F.array_position(flags, True)
+    return F.when(pos > 0, pos - 1)
+
+
+def last_false(flags: Column) -> Column:
+    """0-based index of the last false flag, else NULL."""
+    pos = F.array_position(F.reverse(flags), False)
+    return F.when(pos > 0, F.size(flags) - pos)
 
 
 def csv_records(text: Column | str) -> Column:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtide.functions.csvtext import (csv_fields, csv_records, first_index,
-                                      is_blank, line_text, lines)
+from adtide.functions.csvtext import (csv_fields, csv_records, first_true,
+                                      is_blank, last_false, line_text, lines)
 from adtide.functions.parsing import strip_text
 
 # Text a reporting service writes instead of a table when there is no data.
@@ -35,39 +35,64 @@ def cm_body(text: Column | str) -> Column:
     return strip_text(F.substring_index(after, CM_TABLE_END, 1))
 
 
-def dv_body_api(text: Column | str) -> tuple[Column, Column]:
-    """The DV 'api' cut: ``(body, cut)``.
+def _blank_flags(ls: Column) -> Column:
+    return F.transform(ls, lambda x: is_blank(line_text(x)))
+
+
+def _comma_flags(ls: Column) -> Column:
+    return F.transform(ls, lambda x: line_text(x).startswith(","))
+
+
+def _head(ls: Column, n: Column) -> Column:
+    """The first ``n`` lines (all of them when ``n`` is NULL)."""
+    return F.when(n.isNull(), ls).when(n == 0, F.array().cast("array<string>")) \
+        .otherwise(F.slice(ls, F.lit(1), n))
+
+
+def _with_line_flags(docs: DataFrame, text: str) -> DataFrame:
+    """Add the document's lines and per-line flags as columns.
+
+    Each step is its own projection, so the split and the flags are computed
+    once per document and later rules refer to them by name.
+    """
+    with_lines = docs.withColumn("_ls", lines(text))
+    return with_lines.withColumns({"_blank": _blank_flags(F.col("_ls")),
+                                   "_comma": _comma_flags(F.col("_ls"))})
+
+
+def with_api_body(docs: DataFrame, text: str = "text", body: str = "body",
+                  cut: str = "cut") -> DataFrame:
+    """Add the DV 'api' cut: ``body`` and whether a ``cut`` line was found.
 
     The cut line is the first line starting with a comma that is followed by
     a blank line and then by at least one non-blank line.  The body is the
     text before it with trailing white space removed.
     """
-    ls = lines(text)
-    last_filled = F.array_max(F.transform(
-        ls, lambda x, i: F.when(~is_blank(line_text(x)), i)))
-    cut_at = first_index(ls, lambda x, i: (
-        line_text(x).startswith(",")
-        & F.coalesce(is_blank(line_text(F.get(ls, i + 1))), F.lit(False))
-        & (last_filled > i + 1)))
-    body = F.when(cut_at.isNull(), _col(text)).otherwise(
-        F.array_join(F.slice(ls, F.lit(1), cut_at), "\n"))
-    body = F.when(cut_at == 0, F.lit("")).otherwise(body)
-    return F.regexp_replace(body, r"(?U)\s+\z", ""), cut_at.isNotNull()
-
-
-def dv_body_mail(text: Column | str) -> Column:
-    """The DV cut used for mailed and fetched reports.
+    flagged = _with_line_flags(docs, text)
+    blank = F.col("_blank")
+    next_blank = F.concat(F.slice(blank, F.lit(2), F.greatest(F.size(blank) - 1, F.lit(0))),
+                          F.array(F.lit(False)))
+    first = first_true(F.zip_with(F.col("_comma"), next_blank, lambda c, b: c & b))
+    located = flagged.withColumn(
+        "_cut_at", F.when(first + 1 < last_false(blank), first))
+    cut_at = F.col("_cut_at")
+    text_body = F.when(cut_at.isNull(), F.col(text)).otherwise(
+        F.array_join(_head(F.col("_ls"), cut_at), "\n"))
+    return located.withColumns({
+        body: F.regexp_replace(text_body, r"(?U)\s+\z", ""),
+        cut: cut_at.isNotNull()}).drop("_ls", "_blank", "_comma", "_cut_at")
+
+
+def with_mail_body(docs: DataFrame, text: str = "text", body: str = "body") -> DataFrame:
+    """Add the DV cut used for mailed and fetched reports.
 
     Data ends at the first line that starts with a comma (the totals line),
     or failing that at the first blank line.
     """
-    ls = lines(text)
-    totals = first_index(ls, lambda x, i: line_text(x).startswith(","))
-    blank = first_index(ls, lambda x, i: is_blank(line_text(x)))
-    end = F.coalesce(totals, blank)
-    kept = F.when(end.isNull(), ls).when(end == 0, F.array().cast("array<string>")) \
-        .otherwise(F.slice(ls, F.lit(1), end))
-    return F.array_join(kept, "\n")
+    flagged = _with_line_flags(docs, text)
+    end = F.coalesce(first_true(F.col("_comma")), first_true(F.col("_blank")))
+    return flagged.withColumn(body, F.array_join(_head(F.col("_ls"), end), "\n")) \
+        .drop("_ls", "_blank", "_comma")
 
 
 def dv_body_literal(text: Column | str) -> Column:
@@ -83,21 +108,21 @@ def dv_lines(text: Column | str) -> Column:
     """Line-wise DV rule: lines before the first empty line (all if none),
     without the last of them when two or more were taken."""
     ls = F.transform(lines(text), line_text)
-    empty = first_index(ls, lambda x, i: F.length(x) == 0)
-    taken = F.when(empty.isNull(), ls).when(empty == 0, F.array().cast("array<string>")) \
-        .otherwise(F.slice(ls, F.lit(1), empty))
+    empty = first_true(F.transform(ls, lambda x: F.length(x) == 0))
+    taken = _head(ls, empty)
     return F.when(F.size(taken) >= 2, F.slice(taken, F.lit(1), F.size(taken) - 1)) \
         .otherwise(taken)
 
 
-def table_records(body: Column | str) -> tuple[Column, Column]:
-    """``(header fields, data records)`` of a cut table body."""
-    records = csv_records(body)
-    header = csv_fields(F.get(records, 0))
-    data = F.when(F.size(records) > 1,
-                  F.slice(records, F.lit(2), F.size(records) - 1)) \
+def with_table_records(docs: DataFrame, body: str = "body", header: str = "header",
+                       records: str = "records") -> DataFrame:
+    """Add a cut body's header fields and its data records as columns."""
+    split = docs.withColumn("_records", csv_records(F.col(body)))
+    recs = F.col("_records")
+    data = F.when(F.size(recs) > 1, F.slice(recs, F.lit(2), F.size(recs) - 1)) \
         .otherwise(F.array().cast("array<string>"))
-    return header, data
+    return split.withColumns({header: csv_fields(F.get(recs, 0)), records: data}) \
+        .drop("_records")
 
 
 def nullify(c: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
@@ -105,14 +130,30 @@ def nullify(c: Column, tokens: tuple[str, ...] = MISSING_TOKENS) -> Column:
     return F.when(~c.isin(*tokens), c)
 
 
-def report_cells(docs: DataFrame, id_col: str, body: Column) -> DataFrame:
-    """One row per field of each data record: the long form of a report."""
-    header, data = table_records(body)
-    recs = docs.select(F.col(id_col), header.alias("_header"),
-                       F.posexplode(data).alias("_rec", "_record"))
-    cells = recs.select(
-        id_col, "_header", (F.col("_rec") + 1).alias("record_no"),
-        F.posexplode(csv_fields(F.col("_record"))).alias("_pos", "value"))
+def explode_positions(df: DataFrame, array_col: str, names: tuple[str, str],
+                      *keep: str) -> DataFrame:
+    """One row per element with its 0-based position.
+
+    The outer form is used with an explicit filter: the plain form makes the
+    optimizer add a non-empty test that it pushes below the projections,
+    which would evaluate the whole parse a second time.
+    """
+    out = df.select(*keep, F.posexplode_outer(array_col).alias(*names))
+    return out.filter(F.col(names[0]).isNotNull())
+
+
+def report_cells(docs: DataFrame, id_col: str, body: str = "body") -> DataFrame:
+    """One row per field of each data record: the long form of a report.
+
+    Header and records are materialised before exploding, so each document is
+    parsed once however many records it has.
+    """
+    parsed = with_table_records(docs.select(id_col, body), body, "_header", "_data")
+    recs = explode_positions(parsed, "_data", ("_rec", "_record"), id_col, "_header")
+    fields = recs.withColumn("_fields", csv_fields(F.col("_record")))
+    cells = explode_positions(fields, "_fields", ("_pos", "value"),
+                              id_col, "_header", "_rec") \
+        .withColumn("record_no", F.col("_rec") + 1)
     return cells.select(
         id_col, F.col("record_no").cast("int"),
         (F.col("_pos") + 1).cast("int").alias("field_no"),
@@ -121,18 +162,17 @@ def report_cells(docs: DataFrame, id_col: str, body: Column) -> DataFrame:
 
 
 def unwrap_dv_report(docs: DataFrame) -> DataFrame:
-    body, cut = dv_body_api("text")
-    return docs.select("doc_id", body.alias("body"), cut.alias("cut"))
+    return with_api_body(docs).select("doc_id", "body", "cut")
 
 
 def unwrap_report_lines(docs: DataFrame) -> DataFrame:
-    kept = docs.select("doc_id", F.posexplode(dv_lines("text")).alias("_i", "line"))
-    return kept.select("doc_id", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+    kept = docs.select("doc_id", dv_lines("text").alias("_kept"))
+    exploded = explode_positions(kept, "_kept", ("_i", "line"), "doc_id")
+    return exploded.select("doc_id", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
 
 
 def parse_report_rows(docs: DataFrame) -> DataFrame:
-    body, _ = dv_body_api("text")
-    return report_cells(docs, "doc_id", body)
+    return report_cells(with_api_body(docs.select("doc_id", "text")), "doc_id")
 
 
 def nullify_tokens(cells: DataFrame) -> DataFrame:
@@ -141,9 +181,8 @@ def nullify_tokens(cells: DataFrame) -> DataFrame:
 
 
 def flag_empty_reports(docs: DataFrame) -> DataFrame:
-    body, _ = dv_body_api("text")
-    _, data = table_records(body)
+    parsed = with_table_records(with_api_body(docs.select("doc_id", "text")))
     reason = (F.when(F.col("text").contains(NO_DATA_MARKER), F.lit("no_data_marker"))
-              .when(F.size(data) == 0, F.lit("no_data_rows")))
-    return docs.select("doc_id", reason.isNotNull().alias("empty"),
-                       reason.alias("reason"))
+              .when(F.size("records") == 0, F.lit("no_data_rows")))
+    return parsed.select("doc_id", reason.isNotNull().alias("empty"),
+                         reason.alias("reason"))

@@ -98,9 +98,7 @@ def check_column_count_job(spark: SparkSession, root: str) -> DataFrame:
 def dv_documents(docs: DataFrame, routes: DataFrame) -> DataFrame:
     """Each document with its target, skip reason and parsed data records."""
     matched = with_target(docs, routes, DV_GROUPS)
-    body = framing.dv_body_mail("text")
-    header, data = framing.table_records(body)
-    parsed = matched.select("*", header.alias("header"), data.alias("records"))
+    parsed = framing.with_table_records(framing.with_mail_body(matched))
     reason = (F.when(F.col("text").contains(framing.NO_DATA_MARKER), F.lit("no_data_marker"))
               .when(F.col("table_name").isNull(), F.lit("unregistered"))
               .when(F.size("records") == 0, F.lit("no_data_rows")))
@@ -111,7 +109,8 @@ def dv_records(documents: DataFrame) -> DataFrame:
     """Data records of the loaded documents, one row each, fields nullified."""
     loaded = documents.filter(F.col("skip_reason").isNull())
     recs = loaded.select("table_name", "doc_id",
-                         F.posexplode("records").alias("_r", "_record"))
+                         F.posexplode_outer("records").alias("_r", "_record")) \
+        .filter(F.col("_r").isNotNull())
     return recs.select(
         "table_name", F.col("doc_id").alias(SOURCE_COLUMN),
         (F.col("_r") + 1).cast("int").alias("record_no"),

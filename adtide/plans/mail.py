@@ -74,10 +74,11 @@ def mail_outcomes(messages: DataFrame, attachments: DataFrame, routes: DataFrame
     texts = att.decoded_texts(routed.filter(candidate), attachments)
     docs = routed.join(texts, "id", "left")
     is_dv = F.col("route_group").isin(*DV_GROUPS)
-    body = F.when(is_dv, framing.dv_body_mail("text")).otherwise(framing.cm_body("text"))
-    header, data = framing.table_records(body)
+    docs = framing.with_mail_body(docs, "text", "_dv_body")
+    docs = docs.withColumn("body", F.when(is_dv, F.col("_dv_body"))
+                           .otherwise(framing.cm_body("text"))).drop("_dv_body")
+    docs = framing.with_table_records(docs)
     width = F.size(F.split(F.col("column_names"), ","))
-    docs = docs.select("*", header.alias("header"), data.alias("records"))
     outcome = (
         F.when(F.col("reject_reason").isNotNull(), F.col("reject_reason"))
         .when(F.col("route_group") == "unknown", F.lit("unknown_report"))
@@ -119,7 +120,8 @@ def table_rows(outcomes: DataFrame) -> DataFrame:
     rest = loaded.filter(F.col("route_group") != FLOODLIGHT_GROUP)
     chosen = rest.unionByName(flood)
     recs = chosen.select("table_name", "id",
-                         F.posexplode("records").alias("_r", "_record"))
+                         F.posexplode_outer("records").alias("_r", "_record")) \
+        .filter(F.col("_r").isNotNull())
     return recs.select(
         "table_name", F.col("id").alias(SOURCE_COLUMN),
         (F.col("_r") + 1).cast("int").alias("record_no"),
