@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 # One CSV record: runs of unquoted characters other than line breaks, or
 # quoted sections (doubled quotes inside) that may span line breaks.
 RECORD_PATTERN = r'(?:[^"\r\n]|"(?:[^"]|"")*(?:"|$))+'
-# One field after the start of a record or a comma: quoted or plain.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field with the comma before it (a comma is put before the first field):
+# quoted, or plain up to the next comma.  Every match consumes its comma, so
+# no match is ever empty and an empty first field is not skipped.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 # A blank line or record: empty or white space only.
 BLANK_PATTERN = r"^\s*$"
 
@@ -68,5 +70,5 @@ def unquote(field: Column) -> Column:
 
 def csv_fields(record: Column) -> Column:
     """Fields of one CSV record, unquoted."""
-    raw = F.regexp_extract_all(record, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, unquote)

@@ -150,13 +150,15 @@ def export_clean_csv(cells: DataFrame, path: str) -> None:
     """Write cleaned report cells as UTF-8 CSV with a header; NULL is empty."""
     (cells.write.mode("errorifexists").option("header", True)
      .option("encoding", "UTF-8").option("nullValue", "").option("emptyValue", "")
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_clean_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read exported cells back, all as text, an empty field as ''."""
     df = (spark.read.option("header", True).option("multiLine", True)
-          .option("encoding", "UTF-8").csv(path))
+          .option("encoding", "UTF-8").option("ignoreLeadingWhiteSpace", False)
+          .option("ignoreTrailingWhiteSpace", False).csv(path))
     return df.na.fill("")
 
 

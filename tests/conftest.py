@@ -33,3 +33,9 @@ def small(data_dir) -> str:
 @pytest.fixture(scope="session")
 def medium(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd(data_dir) -> str:
+    """Small copy of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir, "odd")
