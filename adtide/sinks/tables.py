@@ -73,9 +73,9 @@ class Warehouse:
 
     def _publish(self, table: str, path: str,
                  partition_by: tuple[str, ...] = ()) -> None:
-        if self.exists(table) and partition_by:
-            # Repointing keeps the old partition layout; recreate instead
-            # (both are catalog operations and the data files stay put).
+        if self.exists(table) and (partition_by or self._schema_changed(table, path)):
+            # Repointing keeps the old schema and partition layout; recreate
+            # instead (both are catalog operations; the data files stay put).
             self.spark.sql(f"DROP TABLE {self.name(table)}")
         if self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
@@ -88,6 +88,11 @@ class Warehouse:
             if partition_by:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
+    def _schema_changed(self, table: str, path: str) -> bool:
+        current = [(f.name, f.dataType) for f in self.spark.table(self.name(table)).schema]
+        new = [(f.name, f.dataType) for f in self.spark.read.parquet(path).schema]
+        return current != new
+
     @staticmethod
     def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
         """Count rows while they are written, without a second pass."""
