@@ -329,3 +329,14 @@ SELECT
   {_sql_select(ads.MAIN_METRIC_DAILY)}
 FROM ads_results
 """
+
+
+RESUMABLE_LOAD_SQL = f"""
+WITH m AS ({MAIN_METRIC_LOAD_SQL}), g AS ({DEMOGRAPHIC_GENDER_LOAD_SQL}),
+a AS ({DEMOGRAPHIC_AGE_LOAD_SQL})
+SELECT 'main_metric_daily' AS table_name, client_id, ad_group_id, date, impressions FROM m
+UNION ALL
+SELECT 'demographic_gender', client_id, ad_group_id, date, impressions FROM g
+UNION ALL
+SELECT 'demographic_age', client_id, ad_group_id, date, impressions FROM a
+"""
