@@ -177,3 +177,46 @@ SELECT doc_id, query_title, CAST(length(text) AS BIGINT) AS chars,
   contains(text, chr(13) || chr(10)) AS crlf
 FROM report_files
 """
+
+
+# ---------------------------------------------------------------------------
+# Bulk loading a folder of CSV files.
+
+def load_csv_folder(spark: SparkSession, folder: str, width: int | None = None) -> DataFrame:
+    """Read every CSV file of a folder, all fields as text, one row per record.
+
+    Files may differ in width, so records are read without a header into
+    ``width`` text columns (by default an upper bound from the widest line)
+    and each file's first record is kept as its header.  Quotes are escaped
+    by doubling, blank lines are skipped and an empty field reads as NULL.
+    Partition folders such as ``doc_id=7`` become columns.  Records keep their
+    order within a file through the read position.
+    """
+    if width is None:
+        width = spark.read.text(folder).select(
+            F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    fields = [f"_c{i}" for i in range(width)]
+    schema = ", ".join(f"{c} string" for c in fields)
+    raw = (spark.read.schema(schema).option("header", False).option("multiLine", True)
+           .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
+           .csv(folder))
+    return raw.withColumn("_file", F.input_file_name()) \
+        .withColumn("_pos", F.monotonically_increasing_id())
+
+
+def csv_folder_cells(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Long form of a loaded CSV folder: one row per field within the header
+    width of its file, records numbered from 1 after the header."""
+    from pyspark.sql import Window
+    fields = [c for c in rows.columns if c.startswith("_c")]
+    ordered = rows.withColumn("_n", F.row_number().over(
+        Window.partitionBy("_file").orderBy("_pos")) - 1)
+    header = ordered.filter(F.col("_n") == 0).select(
+        "_file", F.size(F.filter(F.array(*fields), lambda v: v.isNotNull()))
+        .alias("_width"))
+    data = ordered.filter(F.col("_n") > 0).join(header, "_file")
+    cells = data.select(key, F.col("_n").cast("int").alias("record_no"), "_width",
+                        F.posexplode(F.array(*fields)).alias("_i", "value"))
+    return cells.filter(F.col("_i") < F.col("_width")).select(
+        F.col(key).cast("bigint").alias(key), "record_no",
+        (F.col("_i") + 1).cast("int").alias("field_no"), "value")
