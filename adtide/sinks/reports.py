@@ -28,11 +28,13 @@ CELL_TYPES = (
 
 
 def infer_cell_types(rows: DataFrame) -> DataFrame:
-    """Per table and position, which type tests every non-NULL cell passes."""
-    cells = rows.select("table_name", F.posexplode("fields").alias("position", "v")) \
-        .filter(F.col("v").isNotNull())
-    aggs = [F.bool_and(F.col("v").rlike(p)).alias(t) for t, p in CELL_TYPES]
-    return cells.groupBy("table_name", "position").agg(*aggs)
+    """Per table and position, which type tests every non-NULL cell passes,
+    and how many non-NULL cells there are (no cell: the column is text)."""
+    cells = rows.select("table_name", F.posexplode_outer("fields").alias("position", "v"))
+    v = F.col("v")
+    aggs = [F.bool_and(v.isNull() | v.rlike(p)).alias(t) for t, p in CELL_TYPES]
+    return cells.groupBy("table_name", "position").agg(
+        *aggs, F.count(v).alias("filled"))
 
 
 def typed_cell(value: Column, spark_type: str) -> Column:
@@ -72,11 +74,12 @@ def write_report_tables(warehouse: Warehouse, records: DataFrame,
     reach the driver."""
     rows = warehouse.stage(records, "report_records", partition_by=("table_name",))
     types: dict[tuple[str, int], str] = {}
+    targets_seen = set()
     for r in infer_cell_types(rows).collect():
-        kind = next((t for t, _ in CELL_TYPES if r[t]), "string")
+        targets_seen.add(r["table_name"])
+        kind = next((t for t, _ in CELL_TYPES if r[t]), "string") if r["filled"] else "string"
         types[(r["table_name"], r["position"])] = kind
-    targets = sorted(r["table_name"] for r in
-                     rows.select("table_name").distinct().collect())
+    targets = sorted(targets_seen)
 
     def write(table: str) -> LoadRecord:
         names = columns.get(table, [])

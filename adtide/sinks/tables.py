@@ -71,15 +71,19 @@ class Warehouse:
     def _new_version(self, table: str) -> str:
         return f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
 
-    def _publish(self, table: str, path: str,
-                 partition_by: tuple[str, ...] = ()) -> None:
-        if self.exists(table) and (partition_by or self._schema_changed(table, path)):
+    def _publish(self, table: str, path: str, partition_by: tuple[str, ...] = (),
+                 schema=None) -> None:
+        if self.exists(table) and (partition_by or self._schema_changed(table, path, schema)):
             # Repointing keeps the old schema and partition layout; recreate
             # instead (both are catalog operations; the data files stay put).
             self.spark.sql(f"DROP TABLE {self.name(table)}")
         if self.exists(table):
             self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {self.name(table)}")
+        elif schema is not None and not partition_by:
+            # The written schema is known, so no file needs to be read.
+            self.spark.catalog.createTable(f"{self.database}.{table}", path=path,
+                                           source="parquet", schema=schema)
         else:
             # Partition columns are discovered from the folder layout; the
             # partitions themselves are then registered with the catalog.
@@ -88,10 +92,10 @@ class Warehouse:
             if partition_by:
                 self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
 
-    def _schema_changed(self, table: str, path: str) -> bool:
+    def _schema_changed(self, table: str, path: str, schema=None) -> bool:
         current = [(f.name, f.dataType) for f in self.spark.table(self.name(table)).schema]
-        new = [(f.name, f.dataType) for f in self.spark.read.parquet(path).schema]
-        return current != new
+        written = schema if schema is not None else self.spark.read.parquet(path).schema
+        return current != [(f.name, f.dataType) for f in written]
 
     @staticmethod
     def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -131,7 +135,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._publish(table, path, partition_by)
+        self._publish(table, path, partition_by, df.schema)
         return LoadRecord(table, mode, obs.get["rows"], len(df.columns))
 
     def refresh_table(self, table: str, primary: DataFrame,
@@ -149,7 +153,7 @@ class Warehouse:
         rows = obs.get["rows"]
         if rows == 0 and self.exists(table):
             return LoadRecord(table, "kept", 0, len(feed.columns))
-        self._publish(table, path)
+        self._publish(table, path, schema=feed.schema)
         return LoadRecord(table, "refresh", rows, len(feed.columns))
 
     def overwrite_partitions(self, df: DataFrame, table: str,
