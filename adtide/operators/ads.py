@@ -48,10 +48,6 @@ class ReportSpec:
     days: int
     mapping: tuple[tuple[str, str, str], ...]
     decode: tuple[str, str, str] | None = None
-    extra: str | None = None
-
-    def select_columns(self) -> list[Column]:
-        return apply_mapping_columns(self.mapping)
 
 
 _IDENTITY = (
@@ -122,20 +118,6 @@ DEMOGRAPHIC_AGE = ReportSpec(
     decode=("ageRangeView__resourceName", "age_range", "age_range"),
 )
 
-# The dormant keyword report: positive cost only, 20 days.
-KEYWORDS_METRIC = ReportSpec(
-    table="keywords_metric",
-    days=20,
-    mapping=(
-        ("customer__id", "customer_id", "STRING"),
-        ("adGroup__id", "ad_group_id", "STRING"),
-        ("adGroupCriterion__displayName", "keyword", "STRING"),
-        ("segments__date", "date", "DATE"),
-        ("metrics__costMicros", "cost_micros", "INTEGER"),
-    ),
-    extra="cost_positive",
-)
-
 # Reports the live Ads job unloads, in order.
 LIVE_REPORTS = (MAIN_METRIC_DAILY, DEMOGRAPHIC_GENDER, DEMOGRAPHIC_AGE)
 

@@ -14,12 +14,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-FACT_COLUMNS = (
-    "event_id", "ts", "received_at", "platform", "account_id", "campaign_id",
-    "ad_group_id", "ad_id", "user_id", "event_type", "gender", "age_range",
-    "device", "keyword", "cost_micros", "conversion_value",
-)
-
 
 def as_date(value: dt.date | str) -> dt.date:
     if isinstance(value, dt.date):

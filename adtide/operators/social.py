@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 from adtide.functions.insights import (first_action_value,
                                        first_action_value_or_zero,
                                        normalize_actions)
-from adtide.functions.parsing import (INTEGER_PATTERN, blank_to_null,
-                                      cast_text, to_date, to_double, to_long)
+from adtide.functions.parsing import (INTEGER_PATTERN, cast_text, to_date,
+                                      to_double, to_long)
 
 # The four Social reports, in the order the job requests them.
 SOCIAL_REPORTS = ("adgroups_daily", "adgroups_total", "campaigns_daily",
@@ -329,11 +329,3 @@ def infer_numeric(rows: DataFrame, exclude: tuple[str, ...] = ("report",)) -> Da
                   & (F.col(f"frac{i}") == 0)).alias("integral"))
         for i, name in enumerate(names)])
     return summary.select(F.inline(per_column))
-
-
-def blank_metrics_to_null(rows: DataFrame) -> DataFrame:
-    """Empty text cells as NULL, for exports that write missing as ''."""
-    return rows.select(*[
-        blank_to_null(F.col(f.name)).alias(f.name)
-        if isinstance(f.dataType, T.StringType) else F.col(f.name)
-        for f in rows.schema.fields])

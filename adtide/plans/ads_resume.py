@@ -29,7 +29,6 @@ from adtide.sources.tables import read_table
 SCRIPT = "ads_unloading"
 ROUND_COLUMN = "round_id"
 ROUND_LOG = "resumable_rounds"
-OUTPUT_COLUMNS = ("table_name", "client_id", "ad_group_id", "date", "impressions")
 
 
 class ResumableAdsLoad:

@@ -38,8 +38,6 @@ FLOODLIGHT_GROUP = "floodlight"
 # Geo-traffic tables keep their history: mail is appended, never refreshed.
 HISTORY_TABLES = ("dcm_geo_traffic", "dcm_geo_traffic_dv")
 
-OUTCOME_ORDER = ("unknown_report", "stale", "undecodable", "empty", "column_count")
-
 # Column added to every mail table: the message a row came from.
 SOURCE_COLUMN = "source_message_id"
 

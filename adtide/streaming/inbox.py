@@ -21,7 +21,6 @@ from adtide.plans import mail as mail_job
 from adtide.plans.common import DEFAULT_RUN_DAY, REPORT_LABELS
 from adtide.streaming.common import BATCH_COLUMN, drain, write_batch
 
-VALIDATION_REASONS = mail_ops.REJECT_ORDER
 FAILED = ("undecodable", "empty", "column_count")
 
 
