@@ -36,6 +36,10 @@ def build_session(app_name: str = "adtide", master: str | None = None,
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Landed Ads rows have over a hundred nested leaves; without a higher
+        # limit whole-stage code generation is switched off for their plans.
+        "spark.sql.codegen.maxFields": "1000",
+        "spark.sql.parquet.enableNestedColumnVectorizedReader": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
