@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -151,7 +152,7 @@ class ResumableAdsLoad:
         for table in self.specs:
             try:
                 rows = self.spark.read.parquet(self._table_path(table))
-            except Exception:
+            except AnalysisException:
                 continue
             parts.append(rows.select(F.lit(table).alias("table_name"), "client_id",
                                      "ad_group_id", "date", "impressions"))

@@ -14,6 +14,7 @@ size of the history.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +28,7 @@ HOURLY_COLUMNS = ("campaign_id", "hour", "impressions", "clicks", "cost_micros")
 def _facts_of_days(spark: SparkSession, facts_path: str, days: list) -> DataFrame | None:
     try:
         facts = spark.read.parquet(facts_path)
-    except Exception:
+    except AnalysisException:
         return None
     return facts.filter(F.col("event_date").isin(*days))
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,7 +44,7 @@ def load_batch(batch: DataFrame, batch_id: int, attachments: DataFrame,
         seen = spark.read.parquet(outcomes_path).filter(F.col(BATCH_COLUMN) != batch_id)
         messages = messages.join(seen.select(F.col("message_id").alias("id")), "id",
                                  "left_anti")
-    except Exception:
+    except AnalysisException:
         pass
     outcomes = mail_job.mail_outcomes(messages, attachments, routes, as_of).cache()
     try:
