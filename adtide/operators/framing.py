@@ -83,12 +83,19 @@ def with_api_body(docs: DataFrame, text: str = "text", body: str = "body",
         cut: cut_at.isNotNull()}).drop("_ls", "_blank", "_comma", "_cut_at")
 
 
-def with_mail_body(docs: DataFrame, text: str = "text", body: str = "body") -> DataFrame:
+def with_mail_body(docs: DataFrame, text: str = "text", body: str = "body",
+                   rule: str = "line") -> DataFrame:
     """Add the DV cut used for mailed and fetched reports.
 
-    Data ends at the first line that starts with a comma (the totals line),
-    or failing that at the first blank line.
+    Rule ``line`` (the default): data ends at the first line that starts with
+    a comma (the totals line), or failing that at the first blank line.  Rule
+    ``literal`` cuts at the first ``,,,`` anywhere instead, which also fires
+    on two empty cells in a row inside the data.
     """
+    if rule == "literal":
+        return docs.withColumn(body, dv_body_literal(text))
+    if rule != "line":
+        raise ValueError(f"unknown DV cut rule {rule!r}")
     flagged = _with_line_flags(docs, text)
     end = F.coalesce(first_true(F.col("_comma")), first_true(F.col("_blank")))
     return flagged.withColumn(body, F.array_join(_head(F.col("_ls"), end), "\n")) \

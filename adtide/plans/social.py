@@ -8,6 +8,7 @@ batch never changes the table types, then pruned, keyed, typed and written.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +33,16 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 def write_social_tables(tables: DataFrame, warehouse: Warehouse,
                         reports: tuple[str, ...] = social.SOCIAL_REPORTS
                         ) -> list[LoadRecord]:
-    """Replace each report's table with its rows; one write per table."""
-    records = []
-    for report in reports:
+    """Replace each report's table with its rows; one write per table.
+
+    The four writes are independent jobs and are submitted together.
+    """
+    def write(report: str) -> LoadRecord:
         rows = tables.filter(F.col("report") == report).drop("report")
-        records.append(warehouse.refresh_table(report, rows))
-    return records
+        return warehouse.refresh_table(report, rows)
+
+    with ThreadPoolExecutor(max_workers=len(reports)) as pool:
+        return list(pool.map(write, reports))
 
 
 def social_insights_load_job(spark: SparkSession, root: str,

@@ -176,3 +176,14 @@ def test_export_round_trip_keeps_text(spark, odd, tmp_path):
     want = sorted((str(r[0]), str(r[1]), str(r[2]), r[3] if r[3] is not None else "")
                   for r in cells.collect())
     assert sorted(tuple(r) for r in back.collect()) == want
+
+
+def test_literal_rule_cuts_inside_data(spark, invented):
+    # The literal rule stops at ",,," even inside a data row (document 3).
+    line = {r["doc_id"]: r["body"] for r in framing.with_mail_body(invented).collect()}
+    literal = {r["doc_id"]: r["body"] for r in
+               framing.with_mail_body(invented, rule="literal").collect()}
+    assert literal[3] == "Date,A,B,C\n2024/01/29,x"
+    assert line[3].count("\n") == 2
+    # Document 1 has no ",,,": the literal rule cuts at the first blank line.
+    assert literal[1] == INVENTED[0][1].split("\n\n")[0]
