@@ -172,10 +172,52 @@ def unwrap_dv_report(docs: DataFrame) -> DataFrame:
     return with_api_body(docs).select("doc_id", "body", "cut")
 
 
-def unwrap_report_lines(docs: DataFrame) -> DataFrame:
-    kept = docs.select("doc_id", dv_lines("text").alias("_kept"))
-    exploded = explode_positions(kept, "_kept", ("_i", "line"), "doc_id")
-    return exploded.select("doc_id", (F.col("_i") + 1).cast("int").alias("line_no"), "line")
+# Only a Grand Total line among the last this many lines ends a CM table.
+CM_TAIL_LINES = 500
+
+
+def cm_lines(docs: DataFrame, text: str = "text", kept: str = "_kept",
+             tail: int = CM_TAIL_LINES) -> DataFrame:
+    """Line-wise CM rule: the lines after the first ``Report Fields`` line
+    (all lines when there is none) and before the last ``Grand Total:`` line
+    found among the final ``tail`` lines (to the end when there is none)."""
+    with_lines = docs.withColumn("_ls", F.transform(lines(text), line_text))
+    flagged = with_lines.withColumns({
+        "_start": F.transform(F.col("_ls"), lambda x: x.startswith(CM_TABLE_START)),
+        "_end": F.transform(F.col("_ls"), lambda x: x.startswith(CM_TABLE_END))})
+    ls = F.col("_ls")
+    first = first_true(F.col("_start"))
+    begin = F.coalesce(first + 1, F.lit(0))
+    last_end = F.size(F.col("_end")) - F.array_position(F.reverse(F.col("_end")), True)
+    has_end = F.array_position(F.reverse(F.col("_end")), True) > 0
+    end = F.when(has_end & (last_end >= F.size(ls) - tail), last_end).otherwise(F.size(ls))
+    count = F.greatest(end - begin, F.lit(0))
+    body = F.when(count > 0, F.slice(ls, begin + 1, count)) \
+        .otherwise(F.array().cast("array<string>"))
+    return flagged.withColumns({kept: body, "_offset": begin}) \
+        .drop("_ls", "_start", "_end")
+
+
+def unwrap_report_lines(docs: DataFrame, kind: str = "dv",
+                        header: str | None = None) -> DataFrame:
+    """Kept lines of each document by the line-wise rule of its ``kind``
+    (``dv`` or ``cm``), optionally with the first kept line replaced by
+    ``header``."""
+    if kind == "dv":
+        kept = docs.select("doc_id", dv_lines("text").alias("_kept"),
+                           F.lit(0).alias("_offset"))
+    elif kind == "cm":
+        kept = cm_lines(docs.select("doc_id", "text")).select("doc_id", "_kept", "_offset")
+    else:
+        raise ValueError(f"unknown report kind {kind!r}")
+    if header is not None:
+        kept = kept.withColumn("_kept", F.when(
+            F.size("_kept") > 0,
+            F.concat(F.array(F.lit(header)), F.slice("_kept", F.lit(2), F.size("_kept"))))
+            .otherwise(F.col("_kept")))
+    exploded = explode_positions(kept, "_kept", ("_i", "line"), "doc_id", "_offset")
+    return exploded.select("doc_id", (F.col("_offset") + F.col("_i") + 1).cast("int")
+                           .alias("line_no"), "line")
 
 
 def parse_report_rows(docs: DataFrame) -> DataFrame:

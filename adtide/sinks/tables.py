@@ -103,6 +103,18 @@ class Warehouse:
         obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
         return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
+    def ensure_table(self, table: str, schema) -> bool:
+        """Create an empty table with ``schema`` unless it exists.
+
+        Returns True when the table was created.  The table lives in this
+        warehouse's own database, whatever database name a caller has in mind.
+        """
+        if self.exists(table):
+            return False
+        empty = self.spark.createDataFrame([], schema)
+        self.write_table(empty, table, "overwrite")
+        return True
+
     # -- writes ----------------------------------------------------------
     def stage(self, df: DataFrame, purpose: str,
               partition_by: tuple[str, ...] = ()) -> DataFrame:

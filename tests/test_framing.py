@@ -187,3 +187,39 @@ def test_literal_rule_cuts_inside_data(spark, invented):
     assert line[3].count("\n") == 2
     # Document 1 has no ",,,": the literal rule cuts at the first blank line.
     assert literal[1] == INVENTED[0][1].split("\n\n")[0]
+
+
+def py_cm_lines(text: str, tail: int = 500) -> list[str]:
+    bare = py_lines(text)
+    start = next((i for i, x in enumerate(bare) if x.startswith("Report Fields")), None)
+    begin = 0 if start is None else start + 1
+    ends = [i for i, x in enumerate(bare) if x.startswith("Grand Total:")]
+    end = ends[-1] if ends and ends[-1] >= len(bare) - tail else len(bare)
+    return bare[begin:end]
+
+
+def test_cm_lines_match_python(spark):
+    # Invented CM documents: markers, no markers, a far-away total, CRLF.
+    far = "Report Fields\nDate,A\nGrand Total:,1\n" + "x\n" * 600
+    texts = [(1, "Preamble\nReport Fields\nDate,A\n2024-01-29,1\nGrand Total:,1\n"),
+             (2, "Date,A\n2024-01-29,1\n"),
+             (3, far),
+             (4, "Report Fields\r\nDate,A\r\n1,2\r\nGrand Total:,2\r\nGrand Total:,3\r\n")]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    got = {}
+    for r in framing.unwrap_report_lines(docs, kind="cm").collect():
+        got.setdefault(r["doc_id"], []).append((r["line_no"], r["line"]))
+    for doc_id, text in texts:
+        assert [x for _, x in sorted(got.get(doc_id, []))] == py_cm_lines(text)
+    with_header = framing.unwrap_report_lines(docs.filter("doc_id = 1"), kind="cm",
+                                              header="day,amount").collect()
+    assert sorted((r["line_no"], r["line"]) for r in with_header)[0] == (3, "day,amount")
+    assert sorted(got[1]) == [(3, "Date,A"), (4, "2024-01-29,1")]
+
+
+def test_ensure_table_creates_once(spark):
+    from adtide.sinks.tables import Warehouse
+    wh = Warehouse(spark)
+    assert wh.ensure_table("t", "k int, v string") is True
+    assert wh.ensure_table("t", "k int, v string") is False
+    assert wh.read("t").columns == ["k", "v"] and wh.read("t").count() == 0
