@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtide.operators import joins
 from adtide.operators.joins import bounded_broadcast
 
 # Snippet wording: the Russian form applies when the snippet contains its
@@ -206,14 +207,12 @@ def lookup_first(routes: DataFrame, messages: DataFrame) -> DataFrame:
     Listing order is newest first (greater internal date, then greater id).
     """
     env = distinct_messages(messages).select(
-        "id", "internalDate", _snippet_field("report_id").alias("report_id"))
-    first = env.filter(F.col("report_id").isNotNull()).groupBy("report_id").agg(
-        F.max(F.struct("internalDate", "id")).alias("_m"))
+        F.col("id").alias("message_id"), F.col("internalDate").alias("internal_date"),
+        _snippet_field("report_id").alias("message_report_id"))
     entries = routes.select("report_id", "route_group").distinct()
-    joined = entries.join(first, "report_id", "left")
-    return joined.select("report_id", "route_group",
-                         F.col("_m.id").alias("message_id"),
-                         F.col("_m.internalDate").alias("internal_date"))
+    return joins.lookup_first(entries, env, "report_id", "message_report_id",
+                              [F.col("internal_date"), F.col("message_id")],
+                              ["message_id", "internal_date"], largest=True)
 
 
 def registry_columns(routes: DataFrame) -> DataFrame:

@@ -194,3 +194,14 @@ def test_only_the_archive_reader_runs_python(spark, small):
 def test_lookback_bounds(days):
     first, last = facts.lookback_bounds(dt.date(2026, 11, 1), days)
     assert last == dt.date(2026, 10, 31) and (last - first).days == days - 1
+
+
+def test_lookup_first_takes_first_match_in_listing_order(spark):
+    # Invented profile listing: two profiles share a user name.
+    from adtide.operators.joins import lookup_first
+    wanted = spark.createDataFrame([("ann",), ("bob",), ("cid",)], "user string")
+    listing = spark.createDataFrame([(2, "ann", "p2"), (1, "ann", "p1"), (3, "bob", "p3"),
+                                     (4, None, "p4")], "pos int, name string, profile string")
+    got = {r["user"]: r["profile"] for r in lookup_first(
+        wanted, listing, "user", "name", [F.col("pos")], ["profile"]).collect()}
+    assert got == {"ann": "p1", "bob": "p3", "cid": None}
