@@ -98,10 +98,17 @@ class Warehouse:
         return current != [(f.name, f.dataType) for f in written]
 
     @staticmethod
-    def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
-        """Count rows while they are written, without a second pass."""
+    def _observed(df: DataFrame, partition_by: tuple[str, ...] = ()
+                  ) -> tuple[DataFrame, Observation]:
+        """Count rows while they are written, without a second pass.
+
+        The rebalance hint lets adaptive execution size the output files
+        evenly (and split a hot partition value across tasks) instead of
+        writing one small file per shuffle partition.
+        """
         obs = Observation(f"load_{uuid.uuid4().hex[:8]}")
-        return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
+        balanced = df.hint("rebalance", *partition_by)
+        return balanced.observe(obs, F.count(F.lit(1)).alias("rows")), obs
 
     def ensure_table(self, table: str, schema) -> bool:
         """Create an empty table with ``schema`` unless it exists.
@@ -133,7 +140,7 @@ class Warehouse:
         """Append to or overwrite a table, creating it on first write."""
         if mode not in ("append", "overwrite"):
             raise ValueError(f"unsupported mode {mode!r}")
-        observed, obs = self._observed(df)
+        observed, obs = self._observed(df, partition_by)
         if mode == "append" and self.exists(table):
             path = self._location_of(table)
             writer = observed.write.mode("append")
@@ -174,7 +181,7 @@ class Warehouse:
         if not self.exists(table):
             return self.write_table(df, table, "overwrite", partition_by)
         path = self._location_of(table)
-        observed, obs = self._observed(df)
+        observed, obs = self._observed(df, partition_by)
         (observed.write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(path))
