@@ -44,6 +44,7 @@ class ResumableAdsLoad:
         self.accounts = read_table(spark, root, "ads_accounts")
         self.landed_ledger = read_table(spark, root, "load_ledger")
         self.specs = {spec.table: spec for spec in ads.LIVE_REPORTS}
+        self._page_index: DataFrame | None = None
 
     # -- state ------------------------------------------------------------------
     def _table_path(self, table: str) -> str:
@@ -56,14 +57,21 @@ class ResumableAdsLoad:
         return self.warehouse.read("load_ledger")
 
     def _pages(self) -> DataFrame:
-        """Landed pages of live reports for active accounts: one row per page."""
-        active = ads.active_accounts(self.accounts).select(
-            F.col("client_id").alias("customer_id"))
-        live = self.results.filter(F.col("report").isin(*self.specs)) \
-            .join(active, "customer_id", "left_semi")
-        return live.groupBy(F.col("customer_id").alias("client_id"),
-                            F.col("report").alias("table_name"), "page_no").agg(
-            F.min("page_token").alias("page_token"))
+        """Landed pages of live reports for active accounts: one row per page.
+
+        The index is built once per run and staged, so rounds do not rescan
+        the landed rows to find where each extract continues.
+        """
+        if self._page_index is None:
+            active = ads.active_accounts(self.accounts).select(
+                F.col("client_id").alias("customer_id"))
+            live = self.results.filter(F.col("report").isin(*self.specs)) \
+                .join(active, "customer_id", "left_semi")
+            index = live.groupBy(F.col("customer_id").alias("client_id"),
+                                 F.col("report").alias("table_name"), "page_no").agg(
+                F.min("page_token").alias("page_token"))
+            self._page_index = self.warehouse.stage(index, "page_index")
+        return self._page_index
 
     def _fresh_start(self) -> None:
         """One not-started ledger row per extract; other scripts' rows kept.
@@ -105,10 +113,13 @@ class ResumableAdsLoad:
         window = pages.join(plan, ["client_id", "table_name"]).filter(
             (F.col("page_no") >= F.col("start"))
             & (F.col("page_no") < F.col("start") + self.pages_per_round))
+        # At most round_size accounts: their ids go into the scan's filter.
+        customers = sorted({r["client_id"] for r in todo})
         for table, spec in self.specs.items():
             wanted = window.filter(F.col("table_name") == table).select(
                 F.col("client_id").alias("customer_id"), "page_no")
-            rows = self.results.filter(F.col("report") == table) \
+            rows = self.results.filter((F.col("report") == table)
+                                       & F.col("customer_id").isin(*customers)) \
                 .join(wanted, ["customer_id", "page_no"], "left_semi")
             typed = ads.load_report(rows, self.accounts, spec, self.as_of)
             (typed.withColumn(ROUND_COLUMN, F.lit(round_id)).write.mode("overwrite")
