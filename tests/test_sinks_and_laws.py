@@ -205,3 +205,18 @@ def test_lookup_first_takes_first_match_in_listing_order(spark):
     got = {r["user"]: r["profile"] for r in lookup_first(
         wanted, listing, "user", "name", [F.col("pos")], ["profile"]).collect()}
     assert got == {"ann": "p1", "bob": "p3", "cid": None}
+
+
+def test_registry_join_is_broadcast(spark, small):
+    from adtide.plans import mail as mail_job
+    plan = _plan(mail_job.route_reports_job(spark, small))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_command_line_lists_and_runs_a_job(spark, small, tmp_path, capsys):
+    from adtide.__main__ import main
+    assert main(["--list"]) == 0
+    assert "ad_group_daily" in capsys.readouterr().out.split()
+    out = str(tmp_path / "daily")
+    assert main(["keyword_report", small, out]) == 0
+    assert spark.read.parquet(out).columns[:3] == ["account_id", "ad_group_id", "keyword"]
