@@ -42,16 +42,19 @@ def load_ads_table(spark: SparkSession, root: str, spec: ads.ReportSpec,
     return warehouse.read(spec.table)
 
 
-def main_metric_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_ads_table(spark, root, ads.MAIN_METRIC_DAILY)
+def main_metric_load_job(spark: SparkSession, root: str,
+                         as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    return load_ads_table(spark, root, ads.MAIN_METRIC_DAILY, as_of=as_of)
 
 
-def demographic_gender_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_ads_table(spark, root, ads.DEMOGRAPHIC_GENDER)
+def demographic_gender_load_job(spark: SparkSession, root: str,
+                                as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    return load_ads_table(spark, root, ads.DEMOGRAPHIC_GENDER, as_of=as_of)
 
 
-def demographic_age_load_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_ads_table(spark, root, ads.DEMOGRAPHIC_AGE)
+def demographic_age_load_job(spark: SparkSession, root: str,
+                             as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    return load_ads_table(spark, root, ads.DEMOGRAPHIC_AGE, as_of=as_of)
 
 
 def active_accounts_job(spark: SparkSession, root: str) -> DataFrame:
@@ -96,14 +99,16 @@ def resume_extracts_job(spark: SparkSession, root: str,
     return ads.resume_extracts(extracts, read_table(spark, root, "load_ledger"))
 
 
-def demographic_batches_job(spark: SparkSession, root: str) -> DataFrame:
+def demographic_batches_job(spark: SparkSession, root: str,
+                            as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Gender and age rows as one bag; each side NULL in the other's columns."""
-    return union_batches(report_table(spark, root, ads.DEMOGRAPHIC_GENDER),
-                         report_table(spark, root, ads.DEMOGRAPHIC_AGE))
+    return union_batches(report_table(spark, root, ads.DEMOGRAPHIC_GENDER, as_of),
+                         report_table(spark, root, ads.DEMOGRAPHIC_AGE, as_of))
 
 
-def demographic_share_job(spark: SparkSession, root: str) -> DataFrame:
-    return ads.demographic_share(report_table(spark, root, ads.DEMOGRAPHIC_GENDER))
+def demographic_share_job(spark: SparkSession, root: str,
+                          as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    return ads.demographic_share(report_table(spark, root, ads.DEMOGRAPHIC_GENDER, as_of))
 
 
 # ---------------------------------------------------------------------------

@@ -147,11 +147,13 @@ def run_mail_job(spark: SparkSession, root: str, warehouse: Warehouse | None = N
     return MailRun(run, loads, warehouse)
 
 
-def mail_reports_load_job(spark: SparkSession, root: str) -> DataFrame:
+def mail_reports_load_job(spark: SparkSession, root: str,
+                          as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Run the mail job; return one row per loaded message."""
     messages, attachments, routes = _inputs(spark, root)
     warehouse = Warehouse(spark)
-    run = warehouse.stage(mail_outcomes(messages, attachments, routes), "mail_outcomes")
+    run = warehouse.stage(mail_outcomes(messages, attachments, routes, as_of),
+                          "mail_outcomes")
     write_mail_tables(spark, run, routes, warehouse)
     return loaded_reports(run)
 
@@ -170,9 +172,10 @@ def load_audit(outcomes: DataFrame) -> DataFrame:
     return tables.unionByName(rejects)
 
 
-def load_audit_job(spark: SparkSession, root: str) -> DataFrame:
+def load_audit_job(spark: SparkSession, root: str,
+                   as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     messages, attachments, routes = _inputs(spark, root)
-    return load_audit(mail_outcomes(messages, attachments, routes))
+    return load_audit(mail_outcomes(messages, attachments, routes, as_of))
 
 
 def consumed_threads_job(spark: SparkSession, root: str) -> DataFrame:
@@ -181,12 +184,14 @@ def consumed_threads_job(spark: SparkSession, root: str) -> DataFrame:
     return mail.consumed_threads(env, routes)
 
 
-def write_routed_job(spark: SparkSession, root: str) -> DataFrame:
+def write_routed_job(spark: SparkSession, root: str,
+                     as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Run the mail job twice into fresh tables; report what each table holds
     per source message and how many copies of its rows it carries."""
     messages, attachments, routes = _inputs(spark, root)
     warehouse = Warehouse(spark)
-    run = warehouse.stage(mail_outcomes(messages, attachments, routes), "mail_outcomes")
+    run = warehouse.stage(mail_outcomes(messages, attachments, routes, as_of),
+                          "mail_outcomes")
     loads = []
     for _ in range(2):
         loads = write_mail_tables(spark, run, routes, warehouse)
@@ -204,9 +209,10 @@ def write_routed_job(spark: SparkSession, root: str) -> DataFrame:
         "data_rows")
 
 
-def mail_table_contents_job(spark: SparkSession, root: str) -> DataFrame:
+def mail_table_contents_job(spark: SparkSession, root: str,
+                            as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Every loaded mail table as a reader sees it, one row per cell."""
-    run = run_mail_job(spark, root)
+    run = run_mail_job(spark, root, as_of=as_of)
     return table_cells(run.warehouse, run.loads, SOURCE_COLUMN, "message_id")
 
 

@@ -18,13 +18,14 @@ from adtide.plans.social import SOCIAL_INSIGHTS_LOAD_SQL, insight_rows
 from adtide.sources.tables import read_table
 
 
-def cross_vendor_campaign_daily_job(spark: SparkSession, root: str) -> DataFrame:
+def cross_vendor_campaign_daily_job(spark: SparkSession, root: str,
+                                    as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Daily campaign delivery of Ads and Social loads in one table.
 
     Ids are text on both sides (Social ids written as decimal strings), so
     campaigns of the two vendors line up in one key space.
     """
-    ads_rows = report_table(spark, root, ads.MAIN_METRIC_DAILY).select(
+    ads_rows = report_table(spark, root, ads.MAIN_METRIC_DAILY, as_of).select(
         F.lit("google_ads").alias("vendor"), F.col("client_id").alias("account_id"),
         "campaign_id", "date", "impressions", "clicks")
     social_rows = social_tables(insight_rows(spark, root)) \
