@@ -1,6 +1,6 @@
 """Report framing and CSV parsing against plain-Python versions.
 
-The reference versions below use the standard ``csv`` module and string
+The plain-Python versions below use the standard ``csv`` module and string
 methods, an implementation independent of the Spark expressions.
 """
 
