@@ -10,6 +10,7 @@ import csv
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
 from adtide.operators import framing
 from adtide.plans import dv
@@ -223,3 +224,29 @@ def test_ensure_table_creates_once(spark):
     assert wh.ensure_table("t", "k int, v string") is True
     assert wh.ensure_table("t", "k int, v string") is False
     assert wh.read("t").columns == ["k", "v"] and wh.read("t").count() == 0
+
+
+def test_csv_write_then_parse_is_identity(spark):
+    # Random made-up field values: commas, quotes, line breaks, Cyrillic, spaces.
+    import random
+    rng = random.Random(7)
+    alphabet = ["a", "b", "Ж", "ё", " ", ",", '"', "\n", "\r\n", "-", "1", "."]
+    docs, want = [], {}
+    for doc_id in range(300):
+        width = rng.randint(1, 6)
+        rows = [[f"h{i}" for i in range(width)]]
+        for _ in range(rng.randint(1, 5)):
+            rows.append(["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 8)))
+                         for _ in range(width)])
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="\n").writerows(rows)
+        docs.append((doc_id, buf.getvalue()))
+        # A written line is blank only for one unquoted, white-space field.
+        want[doc_id] = [r for r in rows if not (
+            len(r) == 1 and r[0] and not r[0].strip()
+            and not any(c in r[0] for c in '\r\n",'))]
+    df = spark.createDataFrame(docs, "doc_id bigint, text string")
+    from adtide.functions.csvtext import csv_fields, csv_records
+    parsed = df.select("doc_id", F.transform(csv_records("text"), csv_fields).alias("rows"))
+    got = {r["doc_id"]: [list(x) for x in r["rows"]] for r in parsed.collect()}
+    assert got == want
