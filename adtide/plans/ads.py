@@ -38,7 +38,8 @@ def load_ads_table(spark: SparkSession, root: str, spec: ads.ReportSpec,
                    as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Replace one Ads table with this run's rows and return its contents."""
     warehouse = warehouse or Warehouse(spark)
-    warehouse.refresh_table(spec.table, report_table(spark, root, spec, as_of))
+    record = warehouse.refresh_table(spec.table, report_table(spark, root, spec, as_of))
+    warehouse.record_loads(f"ads:{spec.table}", as_of, [record])
     return warehouse.read(spec.table)
 
 

@@ -10,6 +10,8 @@ the table ends up holding both).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from adtide.functions.csvtext import csv_fields, csv_records
 from adtide.functions.parsing import strip_text
 from adtide.operators import framing, mail
 from adtide.operators.joins import bounded_broadcast
+from adtide.plans.common import DEFAULT_RUN_DAY
 from adtide.sinks.reports import registry_names, table_cells, write_report_tables
 from adtide.sinks.tables import LoadRecord, Warehouse
 from adtide.sources.tables import read_table
@@ -118,7 +121,8 @@ def dv_records(documents: DataFrame) -> DataFrame:
         .alias("fields"))
 
 
-def run_dv_job(spark: SparkSession, root: str, warehouse: Warehouse | None = None
+def run_dv_job(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
+               as_of: dt.date = DEFAULT_RUN_DAY
                ) -> tuple[DataFrame, list[LoadRecord], Warehouse]:
     """Run the DV job once: staged documents, the table loads, the warehouse."""
     warehouse = warehouse or Warehouse(spark)
@@ -126,9 +130,16 @@ def run_dv_job(spark: SparkSession, root: str, warehouse: Warehouse | None = Non
     documents = warehouse.stage(dv_documents(_docs(spark, root), routes), "dv_documents")
     loads = write_report_tables(warehouse, dv_records(documents), registry_names(routes),
                                 lambda table: "refresh", SOURCE_COLUMN)
+    warehouse.record_loads("dv", as_of, loads)
     return documents, loads, warehouse
 
 
+def skipped_documents(documents: DataFrame) -> DataFrame:
+    """Documents the DV job did not load, with the reason."""
+    return documents.filter(F.col("skip_reason").isNotNull()).select(
+        "doc_id", "query_title", "skip_reason")
+
+
 def dv_reports_load_job(spark: SparkSession, root: str) -> DataFrame:
     """Run the DV job; one row per loaded document with its data rows."""
     documents, _, _ = run_dv_job(spark, root)

@@ -44,7 +44,9 @@ SOURCE_COLUMN = "source_message_id"
 
 @dataclass
 class MailRun:
-    """Result of one run of the mail job."""
+    """Result of one run of the mail job: every message's outcome, the table
+    loads, and the warehouse holding the tables, the audit and the threads to
+    retire."""
 
     outcomes: DataFrame
     loads: list[LoadRecord] = field(default_factory=list)
@@ -144,18 +146,20 @@ def run_mail_job(spark: SparkSession, root: str, warehouse: Warehouse | None = N
     outcomes = mail_outcomes(messages, attachments, routes, as_of)
     run = warehouse.stage(outcomes, "mail_outcomes")
     loads = write_mail_tables(spark, run, routes, warehouse)
+    # One audit record per run, and the threads the mailbox should retire.
+    audit = load_audit(run).withColumn("as_of", F.lit(as_of))
+    warehouse.write_table(audit, "mail_load_audit", "append")
+    threads = run.filter(F.col("reject_reason").isNull()).select(
+        F.col("threadId").alias("thread_id")).distinct().withColumn("as_of", F.lit(as_of))
+    warehouse.write_table(threads, "mail_retired_threads", "append")
+    warehouse.record_loads("mail", as_of, loads)
     return MailRun(run, loads, warehouse)
 
 
 def mail_reports_load_job(spark: SparkSession, root: str,
                           as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Run the mail job; return one row per loaded message."""
-    messages, attachments, routes = _inputs(spark, root)
-    warehouse = Warehouse(spark)
-    run = warehouse.stage(mail_outcomes(messages, attachments, routes, as_of),
-                          "mail_outcomes")
-    write_mail_tables(spark, run, routes, warehouse)
-    return loaded_reports(run)
+    return loaded_reports(run_mail_job(spark, root, as_of=as_of).outcomes)
 
 
 def load_audit(outcomes: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def write_social_tables(tables: DataFrame, warehouse: Warehouse,
 
 
 def social_insights_load_job(spark: SparkSession, root: str,
-                             warehouse: Warehouse | None = None) -> DataFrame:
+                             warehouse: Warehouse | None = None,
+                             as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Load the four Social tables and return their rows, tagged by report.
 
     The typed rows are staged once under the work folder and each table is
@@ -55,7 +56,8 @@ def social_insights_load_job(spark: SparkSession, root: str,
     warehouse = warehouse or Warehouse(spark)
     warehouse.write_table(social.social_tables(insight_rows(spark, root)),
                           "social_staging", "overwrite")
-    write_social_tables(warehouse.read("social_staging"), warehouse)
+    loads = write_social_tables(warehouse.read("social_staging"), warehouse)
+    warehouse.record_loads("social", as_of, loads)
     parts = [warehouse.read(r).select(F.lit(r).alias("report"), "*")
              for r in social.SOCIAL_REPORTS]
     out = parts[0]

@@ -122,6 +122,16 @@ class Warehouse:
         self.write_table(empty, table, "overwrite")
         return True
 
+    def record_loads(self, job: str, as_of, loads: list[LoadRecord],
+                     table: str = "load_log") -> None:
+        """Append one audit row per load: job, run day, table, mode, rows,
+        columns.  The log is the record of what each run wrote."""
+        rows = [(job, as_of, r.table, r.mode, int(r.rows), int(r.columns)) for r in loads]
+        log = self.spark.createDataFrame(
+            rows, "job string, as_of date, table_name string, mode string, "
+                  "rows bigint, columns int")
+        self.write_table(log, table, "append")
+
     # -- writes ----------------------------------------------------------
     def stage(self, df: DataFrame, purpose: str,
               partition_by: tuple[str, ...] = ()) -> DataFrame:

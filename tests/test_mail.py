@@ -215,3 +215,16 @@ def test_cm_body_cuts_between_markers(spark):
     body = df.select(framing.cm_body("text")).first()[0]
     assert body == "Date,Campaign\n2024-01-29,\"Winter, brand\""
     assert re.search("Report Fields|Grand Total", body) is None
+
+
+def test_mail_run_records_audit_threads_and_loads(spark, odd):
+    run = mail_job.run_mail_job(spark, odd)
+    wh = run.warehouse
+    audit = wh.read("mail_load_audit").collect()
+    assert sum(r["messages"] for r in audit) == run.outcomes.count()
+    threads = {r["thread_id"] for r in wh.read("mail_retired_threads").collect()}
+    kept = {r["threadId"] for r in run.outcomes.filter("reject_reason IS NULL").collect()}
+    assert threads == kept
+    log = wh.read("load_log").collect()
+    assert {r["table_name"] for r in log} == {r.table for r in run.loads}
+    assert all(r["job"] == "mail" and r["rows"] > 0 for r in log)
