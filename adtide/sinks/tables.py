@@ -126,10 +126,14 @@ class Warehouse:
                      table: str = "load_log") -> None:
         """Append one audit row per load: job, run day, table, mode, rows,
         columns.  The log is the record of what each run wrote."""
-        rows = [(job, as_of, r.table, r.mode, int(r.rows), int(r.columns)) for r in loads]
-        log = self.spark.createDataFrame(
-            rows, "job string, as_of date, table_name string, mode string, "
-                  "rows bigint, columns int")
+        if not loads:
+            return
+        entries = [F.struct(F.lit(job).alias("job"), F.lit(as_of).cast("date").alias("as_of"),
+                            F.lit(r.table).alias("table_name"), F.lit(r.mode).alias("mode"),
+                            F.lit(int(r.rows)).cast("bigint").alias("rows"),
+                            F.lit(int(r.columns)).cast("int").alias("columns"))
+                   for r in loads]
+        log = self.spark.range(1).select(F.inline(F.array(*entries)))
         self.write_table(log, table, "append")
 
     # -- writes ----------------------------------------------------------
