@@ -33,10 +33,16 @@ def ts_on_days(ts: Column | str, first: dt.date, last: dt.date) -> Column:
     Written as a half-open timestamp range so the predicate reaches the scan.
     """
     ts = F.col(ts) if isinstance(ts, str) else ts
-    start = dt.datetime.combine(first, dt.time())
-    stop = dt.datetime.combine(last + dt.timedelta(days=1), dt.time())
-    return (ts >= F.lit(start).cast("timestamp_ntz")) & (
-        ts < F.lit(stop).cast("timestamp_ntz"))
+    return (ts >= ntz_midnight(first)) & (ts < ntz_midnight(last + dt.timedelta(days=1)))
+
+
+def ntz_midnight(day: dt.date) -> Column:
+    """Midnight of ``day`` as a zone-free timestamp literal.
+
+    Built from text, so neither the session's nor the process's time zone
+    can shift it.
+    """
+    return F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
 
 
 def dedupe_events(log: DataFrame) -> DataFrame:
