@@ -220,3 +220,34 @@ def test_command_line_lists_and_runs_a_job(spark, small, tmp_path, capsys):
     out = str(tmp_path / "daily")
     assert main(["keyword_report", small, out]) == 0
     assert spark.read.parquet(out).columns[:3] == ["account_id", "ad_group_id", "keyword"]
+
+
+def test_grouped_report_with_other_dimensions(spark, odd):
+    from collections import Counter
+    log = spark.read.parquet(f"{odd}/delivery_log.parquet")
+    first, last = dt.date(2026, 10, 1), dt.date(2026, 10, 31)
+    got = {(r["account_id"], r["gender"]): (r["impressions"], r["conversions"])
+           for r in rollups.grouped_report(
+               log, ("account_id", "gender"), ("impressions", "conversions"),
+               (first, last), {"platform": ["google_ads"]}).collect()}
+    events = {r["event_id"]: r for r in log.collect()}
+    imps, convs = Counter(), Counter()
+    for e in events.values():
+        if e["platform"] == "google_ads" and first <= e["ts"].date() <= last:
+            key = (e["account_id"], e["gender"])
+            imps[key] += e["event_type"] == "impression"
+            convs[key] += e["event_type"] == "conversion"
+    assert got == {k: (imps[k], convs[k]) for k in imps}
+
+
+def test_broadcast_only_within_the_row_bound(spark):
+    from adtide.operators.joins import bounded_broadcast
+    small_side = spark.range(10)
+    big = spark.range(1000).join(bounded_broadcast(small_side, max_rows=100), "id")
+    assert "BroadcastHashJoin" in _plan(big)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        beyond = spark.range(1000).join(bounded_broadcast(small_side, max_rows=5), "id")
+        assert "BroadcastHashJoin" not in _plan(beyond)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
