@@ -1,0 +1 @@
+"""Column-level helpers: strict casts, decoders, keys and CSV text."""

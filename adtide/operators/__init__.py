@@ -1,0 +1 @@
+"""DataFrame operators grouped by domain."""

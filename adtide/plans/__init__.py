@@ -1,0 +1 @@
+"""Jobs: operator chains over a folder of landed tables."""

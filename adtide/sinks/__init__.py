@@ -1,0 +1 @@
+"""Warehouse writes: staged tables, report tables and the token ledger."""

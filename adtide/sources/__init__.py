@@ -1,0 +1 @@
+"""Readers for landed tables and exports."""

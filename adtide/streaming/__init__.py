@@ -1,0 +1 @@
+"""Restartable streaming jobs over landing folders."""
