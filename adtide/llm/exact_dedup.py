@@ -44,7 +44,8 @@ def _leaders(keyed: DataFrame) -> DataFrame:
 
 def _marked(keyed: DataFrame, columns: list[str], id_col: str) -> DataFrame:
     alone = F.col("__first").isNull()
-    return (keyed.join(_leaders(keyed), "__key", "left")
+    # Written first, so that the join can split the rows of a large group.
+    return (keyed.join(staged(_leaders(keyed), "exact-leaders"), "__key", "left")
             .select(*columns,
                     F.when(alone, F.col(id_col)).otherwise(F.col("__first.id"))
                     .alias("keep_id"),
