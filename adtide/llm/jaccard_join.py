@@ -9,8 +9,9 @@ least a given percentage.  Every link is found:
    n-grams, so when a band has more than k segments, two similar sets agree on one
    of them at least.  Unrelated texts hardly ever share a tile, whatever single
    passages they have in common.
-3. Each set is compared with the smallest id of its tiles.  That links most near
-   copies at a cost that grows with the number of texts, even in a huge group.
+3. Each set is compared with one set of its tiles, the hub, a few times over.  That
+   connects most near copies at a cost that grows with the number of texts, even in a
+   huge group.
 4. Only where a tile still holds several components are further pairs made,
    between components.  Hashed bitmaps bound their overlap from above, and pairs
    that pass are settled by intersecting the sorted sets.
@@ -37,6 +38,8 @@ from adtide.llm.words import Words, as_text, find_words, mix, ragged, slices
 
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _LARGEST_SET = 2 ** 40
+#: Times that each set is compared with one set of its tiles before all others are.
+_HUB_ROUNDS = 3
 
 
 class SizeBands:
@@ -230,7 +233,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     tiles = (described.join(groups, ["id", *digest], "left_semi")
              .select("id", F.explode("tiles").alias("tile")))
     shared = (tiles.groupBy("tile").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first < last").select("tile", "first"))
+              .where("first < last").select("tile"))
     met = staged(tiles.join(shared, "tile"), "tiles")
     links = _links(texts, met, shingle_words, percent, kind)
     component = connected_components(links)
@@ -247,21 +250,42 @@ def _links(texts: DataFrame, met: DataFrame, shingle_words: int, percent: int,
     sets = staged(texts.join(met.select("id").distinct(), "id", "left_semi").mapInArrow(
         partial(_signatures, size=shingle_words),
         f"id {kind}, n long, bits array<long>, grams array<long>"), "signatures")
-    nearest = met.groupBy("id").agg(F.min("first").alias("a")).where("a < id")
-    nearest = (nearest.withColumnRenamed("id", "b").join(_side(sets, "a", "n", "bits"), "a")
-               .join(_side(sets, "b", "n", "bits"), "b").where(_may_link(percent)))
-    links = staged(_settled(nearest, sets, percent), "near-links")
-    component = connected_components(links)
-    placed = (met.join(component, F.col("id") == F.col("node"), "left")
-              .select("tile", "id", F.coalesce("component", "id").alias("component")))
-    open_tiles = (placed.groupBy("tile")
-                  .agg(F.min("component").alias("x"), F.max("component").alias("y"))
-                  .where("x < y").select("tile"))
-    rest = staged(placed.join(open_tiles, "tile").join(
-        sets.select("id", "n", "bits"), "id"), "open-tiles")
-    a = rest.select("tile", *[F.col(c).alias(f"a_{c}") for c in ("id", "component", "n", "bits")])
-    b = rest.select("tile", *[F.col(c).alias(f"b_{c}") for c in ("id", "component", "n", "bits")])
+    links = None
+    placed = met.select("tile", "id", F.col("id").alias("component"))
+    for turn in range(_HUB_ROUNDS):
+        found = staged(_settled(_hub_pairs(placed, sets, percent, turn), sets, percent), "near-links")
+        links = found if links is None else links.unionByName(found)
+        placed = _open_tiles(met, connected_components(links))
+    wide = staged(placed.join(sets.select("id", "n", "bits"), "id").join(
+        placed.groupBy("id").agg(F.collect_list("tile").alias("tiles")), "id"), "open-sets")
+    a, b = (wide.select("tile", *[F.col(c).alias(f"{side}_{c}") for c in (
+        "id", "component", "n", "bits", "tiles")]) for side in "ab")
+    # Two sets that share many tiles are paired in the first of them alone.
+    first_shared = F.array_min(F.array_intersect("a_tiles", "b_tiles")) == F.col("tile")
     pairs = (a.join(b, "tile").where(F.col("a_component") < F.col("b_component"))
-             .where(_may_link(percent))
-             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
+             .where(first_shared).where(_may_link(percent))
+             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
     return links.unionByName(staged(_settled(pairs, sets, percent), "far-links"))
+
+
+def _open_tiles(met: DataFrame, component: DataFrame) -> DataFrame:
+    """The rows of tiles that hold several components, with the component of each."""
+    placed = (met.join(component, F.col("id") == F.col("node"), "left")
+              .select("tile", "id", F.coalesce("component", "id").alias("component")))
+    several = (placed.groupBy("tile")
+               .agg(F.min("component").alias("x"), F.max("component").alias("y"))
+               .where("x < y").select("tile"))
+    return staged(placed.join(several, "tile"), "open-tiles")
+
+
+def _hub_pairs(placed: DataFrame, sets: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pair each set with the hub of one of its tiles that it is not connected with.
+
+    The hub is the smallest id at first, and then another set in each turn.
+    """
+    order = F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.lit(0), "id", "component")
+    hubs = placed.groupBy("tile").agg(F.min(order).alias("hub"))
+    chosen = (placed.join(hubs, "tile").where("component <> hub.component")
+              .groupBy(F.col("id").alias("b")).agg(F.min("hub.id").alias("a")))
+    return (chosen.join(_side(sets, "a", "n", "bits"), "a")
+            .join(_side(sets, "b", "n", "bits"), "b").where(_may_link(percent)))

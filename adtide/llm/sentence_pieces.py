@@ -35,13 +35,14 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 from adtide.llm.words import as_text, mix, ragged, running_sums, slices, span_hashes, text_bytes
 
 _SPACE, _MARK = ord(" "), 0x2581
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
+_DECODED_TOKENS = 200_000
 #: Words up to this length are relaxed together; single longer ones are merged directly.
 _LONGEST_WORD = 2_048
 _NEVER = np.iinfo(np.int32).max
 _CACHE_BITS = 21
 #: Distinct words whose tokens a task remembers (some 40 bytes each).
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 400_000
 
 
 @dataclass(eq=False)
@@ -174,7 +175,7 @@ class _Neighbours:
         return stay
 
     def __call__(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        key = first * (self.size + 1) + second
+        key = first.astype(np.int64) * (self.size + 1) + second
         slot = (mix(key.view(np.uint64)) >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
         answers, new = self.answers[slot], self.asked[slot] != key
         if new.any():
@@ -252,7 +253,7 @@ def find_pieces(codes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.nd
     count = np.maximum(count, 0)
     piece = np.repeat(np.arange(len(pieces)), count)
     place = np.arange(len(piece)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
-    return order[place], piece
+    return order[place].astype(np.int32), piece.astype(np.int32)
 
 
 class Encoder:
@@ -278,12 +279,13 @@ class Encoder:
         """Tokens of words in ``codes``, each followed by a 0, and tokens per word."""
         unknown = len(self.v.rank)
         begin, piece = find_pieces(codes, self.names)
-        token, size = self.ids[piece], self.lengths[piece]
+        token, size = self.ids[piece].astype(np.int32), self.lengths[piece].astype(np.int32)
         single = np.zeros(len(codes), bool)
         single[begin[size == 1]] = True
         bare = np.flatnonzero(~single & (codes != 0))
-        begin, token = np.concatenate([begin, bare]), np.concatenate([token, np.full(len(bare), unknown)])
-        end = begin + np.concatenate([size, np.ones(len(bare), np.int64)])
+        begin, token = np.concatenate([begin, bare.astype(np.int32)]), np.concatenate(
+            [token, np.full(len(bare), unknown, np.int32)])
+        end = begin + np.concatenate([size, np.ones(len(bare), np.int32)])
         # Positions are relaxed in the order of their distance from the word's start.
         depth = np.zeros(len(codes) + 1, np.int16)
         inside = np.repeat(starts, lengths) + np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -435,11 +437,16 @@ def _decoded(batches: Iterator[pa.RecordBatch], vocabulary, ids_col: str,
         lists = batch.column(batch.schema.get_field_index(ids_col))
         counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
         ids = pc.fill_null(lists.flatten(), -1).to_numpy()
-        ids = np.where((ids < 0) | (ids >= len(output)), len(output), ids)
-        n = sizes[ids]
-        data = pool[np.repeat(at[ids] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes()
-        ends = np.concatenate([[0], np.cumsum(n)])[np.concatenate([[0], np.cumsum(counts)])]
-        texts = [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+        bounds, texts, row = np.concatenate([[0], np.cumsum(counts)]), [], 0
+        while row < len(batch):  # a bounded run of tokens at a time
+            last = max(int(np.searchsorted(bounds, bounds[row] + _DECODED_TOKENS, "right")) - 1, row + 1)
+            part = ids[bounds[row]:bounds[last]]
+            part = np.where((part < 0) | (part >= len(output)), len(output), part)
+            n = sizes[part]
+            data = pool[np.repeat(at[part] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes()
+            ends = np.concatenate([[0], np.cumsum(n)])[bounds[row:last + 1] - bounds[row]]
+            texts += [data[a:b].decode("utf-8", "replace") for a, b in zip(ends[:-1], ends[1:])]
+            row = last
         texts = [t[1:] if t.startswith(" ") else t for t in texts]
         kept = [batch.column(batch.schema.get_field_index(c)) for c in names[:-1]]
         yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string())], names)
