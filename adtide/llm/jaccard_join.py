@@ -39,7 +39,7 @@ from adtide.llm.words import Words, as_text, find_words, mix, ragged, slices
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _LARGEST_SET = 2 ** 40
 #: Times that each set is compared with one set of its tiles before all others are.
-_HUB_ROUNDS = 3
+_HUB_ROUNDS = 2
 
 
 class SizeBands:
@@ -199,8 +199,11 @@ def _may_link(percent: int) -> Column:
     a, b = folded(F.col("a_bits"), F.col("b_bits")), folded(F.col("b_bits"), F.col("a_bits"))
     n_a, n_b = F.col("a_n"), F.col("b_n")
     most = F.least(n_a - alone(a, b), n_b - alone(b, a))
-    similar_size = (100 * F.least(n_a, n_b)) >= (percent * F.greatest(n_a, n_b))
-    return similar_size & ((100 + percent) * most >= percent * (n_a + n_b))
+    return _similar_size(percent) & ((100 + percent) * most >= percent * (n_a + n_b))
+
+
+def _similar_size(percent: int) -> Column:
+    return (100 * F.least("a_n", "b_n")) >= (percent * F.greatest("a_n", "b_n"))
 
 
 def _side(sets: DataFrame, side: str, *columns: str) -> DataFrame:
@@ -230,12 +233,12 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         f"id {kind}, n long, digest_a long, digest_b long, tiles array<long>"), "sets")
     digest = ["digest_a", "digest_b", "n"]
     groups = staged(described.where("n > 0").groupBy(*digest).agg(F.min("id").alias("id")), "groups")
-    tiles = (described.join(groups, ["id", *digest], "left_semi")
-             .select("id", F.explode("tiles").alias("tile")))
+    leaders = described.join(groups, ["id", *digest], "left_semi")
+    tiles = leaders.select("id", F.explode("tiles").alias("tile"))
     shared = (tiles.groupBy("tile").agg(F.min("id").alias("first"), F.max("id").alias("last"))
               .where("first < last").select("tile"))
     met = staged(tiles.join(shared, "tile"), "tiles")
-    links = _links(texts, met, shingle_words, percent, kind)
+    links = _links(texts, leaders, met, shingle_words, percent, kind)
     component = connected_components(links)
     owner = groups.withColumnRenamed("id", "leader")
     return (described.select("id", *digest).join(owner, digest, "left")
@@ -244,8 +247,8 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     F.coalesce("component", "leader", "id").alias("component_id")))
 
 
-def _links(texts: DataFrame, met: DataFrame, shingle_words: int, percent: int,
-           kind: str) -> DataFrame:
+def _links(texts: DataFrame, leaders: DataFrame, met: DataFrame, shingle_words: int,
+           percent: int, kind: str) -> DataFrame:
     """Enough links between the sets of shared tiles to connect all that link."""
     sets = staged(texts.join(met.select("id").distinct(), "id", "left_semi").mapInArrow(
         partial(_signatures, size=shingle_words),
@@ -256,15 +259,18 @@ def _links(texts: DataFrame, met: DataFrame, shingle_words: int, percent: int,
         found = staged(_settled(_hub_pairs(placed, sets, percent, turn), sets, percent), "near-links")
         links = found if links is None else links.unionByName(found)
         placed = _open_tiles(met, connected_components(links))
-    wide = staged(placed.join(sets.select("id", "n", "bits"), "id").join(
-        placed.groupBy("id").agg(F.collect_list("tile").alias("tiles")), "id"), "open-sets")
-    a, b = (wide.select("tile", *[F.col(c).alias(f"{side}_{c}") for c in (
-        "id", "component", "n", "bits", "tiles")]) for side in "ab")
-    # Two sets that share many tiles are paired in the first of them alone.
-    first_shared = F.array_min(F.array_intersect("a_tiles", "b_tiles")) == F.col("tile")
+    before = F.concat(F.array("digest_a"), F.slice("tiles", F.lit(1), F.size("tiles") - 1))
+    follows = (leaders.join(placed.select("id").distinct(), "id", "left_semi")
+               .select("id", F.explode(F.arrays_zip("tiles", before.alias("before"))).alias("at"))
+               .select("id", F.col("at.tiles").alias("tile"), "at.before"))
+    rest = staged(placed.join(follows, ["id", "tile"]).join(sets.select("id", "n", "bits"), "id"),
+                  "open-sets")
+    a, b = (rest.select("tile", *[F.col(c).alias(f"{side}_{c}") for c in (
+        "id", "component", "before", "n", "bits")]) for side in "ab")
+    # Similar sets share runs of neighbouring tiles and are paired where a run begins.
     pairs = (a.join(b, "tile").where(F.col("a_component") < F.col("b_component"))
-             .where(first_shared).where(_may_link(percent))
-             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+             .where("a_before <> b_before").where(_may_link(percent))
+             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
     return links.unionByName(staged(_settled(pairs, sets, percent), "far-links"))
 
 

@@ -80,10 +80,13 @@ def quality_job(spark: SparkSession, root: str) -> DataFrame:
 
 def token_ids_job(spark: SparkSession, root: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
-    docs, pieces = read_table(spark, root, "documents").select("doc_id", "text"), vocabulary()
-    decoded = sentence_pieces.decode(sentence_pieces.encode(docs, pieces), pieces, text_col="decoded")
-    return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
-                          (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    pieces = vocabulary()
+    docs = read_table(spark, root, "documents").select(
+        "doc_id", "text", F.md5(F.coalesce("text", F.lit(""))).alias("digest"))
+    ids = sentence_pieces.encode(docs, pieces, keep=["doc_id", "digest"])
+    return sentence_pieces.decode(ids, pieces).select(
+        "doc_id", F.size("token_ids").alias("n_tokens"), "token_ids",
+        (F.md5("text") == F.col("digest")).alias("round_trip"))
 
 
 def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:
