@@ -203,7 +203,7 @@ def find_pieces(codes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.nd
     span = min(64 // bits, longest)
     n = len(codes)
     keys = np.zeros(n, np.uint64)
-    for offset in range(span):
+    for offset in range(min(span, n)):
         keys[:n - offset] |= (letters[offset:] + 1).astype(np.uint64) << np.uint64(64 - bits * (offset + 1))
 
     chunks = -(-longest // span)
@@ -237,7 +237,7 @@ def find_pieces(codes: np.ndarray, pieces: list[str]) -> tuple[np.ndarray, np.nd
         ends = np.searchsorted(distinct, high, "right").astype(np.uint64)  # inclusive
         missing = begins > ends
         following = np.zeros(n, np.uint64)
-        following[:n - reach] = rank[reach:]
+        following[:max(n - reach, 0)] = rank[reach:]
         keys = (rank << np.uint64(32)) | following
         a_low, b_low = begins[:, 0::2], begins[:, 1::2]
         a_high, b_high = ends[:, 0::2], ends[:, 1::2]
