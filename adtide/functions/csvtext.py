@@ -11,12 +11,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # One CSV record: runs of unquoted characters other than line breaks, or
-# quoted sections (doubled quotes inside) that may span line breaks.
-RECORD_PATTERN = r'(?:[^"\r\n]|"(?:[^"]|"")*(?:"|$))+'
+# quoted sections that may span line breaks (a doubled quote ends one section
+# and begins the next).  The possessive repeats (``++``, ``*+``) match in a loop;
+# plain ones would use the stack for every character of a long record.
+RECORD_PATTERN = r'(?:[^"\r\n]++|"[^"]*+(?:"|\z))++'
 # One field with the comma before it (a comma is put before the first field):
 # quoted, or plain up to the next comma.  Every match consumes its comma, so
-# no match is ever empty and an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# no match is ever empty and an empty first field is not skipped.  A doubled
+# quote belongs to the field only if another quote follows to close it.
+FIELD_PATTERN = r',("(?:[^"]++|""(?=[^"]*+"))*+"|[^,]*+)'
 # A blank line or record: empty or white space only.
 BLANK_PATTERN = r"^\s*$"
 

@@ -279,15 +279,17 @@ def scan_ads_pages(results: DataFrame, report: str) -> DataFrame:
 def page_completeness(results: DataFrame) -> DataFrame:
     """Per report and account: pages landed, gaps in page numbers, repeats.
 
-    Exact repeats are found by two independent hashes of the whole row (a
-    64-bit and a 32-bit one) within each page, so the shuffle carries the
+    Exact repeats are found by two independent hashes of the whole row as JSON
+    (a 64-bit and a 32-bit one) within each page: names keep a value apart from
+    the same value in another column, which hashes of the columns, skipping
+    NULLs, would not.  So the shuffle carries the
     page key and 12 bytes instead of whole nested rows; two different rows of
     one page would have to collide in both.
     """
-    cols = [F.col(c) for c in results.columns]
-    distinct_rows = results.groupBy(
+    row = F.to_json(F.struct(*[F.col(c) for c in results.columns]))
+    distinct_rows = results.withColumn("_row", row).groupBy(
         "report", "customer_id", "page_no",
-        F.xxhash64(*cols).alias("_h64"), F.hash(*cols).alias("_h32")).agg(
+        F.xxhash64("_row").alias("_h64"), F.hash("_row").alias("_h32")).agg(
         F.count(F.lit(1)).alias("_copies"))
     per_page = distinct_rows.groupBy("report", "customer_id", "page_no").agg(
         F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))

@@ -12,6 +12,7 @@ import binascii
 import io
 import sys
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -89,7 +90,7 @@ def _open_first_member(data: str | None) -> tuple[str | None, int | None, str |
             first = infos[0]
             content = archive.read(first)
     except (binascii.Error, zipfile.BadZipFile, ValueError, OSError,
-            EOFError, NotImplementedError, RuntimeError):
+            EOFError, NotImplementedError, RuntimeError, zlib.error):
         return None, None, None
     try:
         text = content.decode("utf-8").strip()

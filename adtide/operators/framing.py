@@ -172,15 +172,10 @@ def unwrap_dv_report(docs: DataFrame) -> DataFrame:
     return with_api_body(docs).select("doc_id", "body", "cut")
 
 
-# Only a Grand Total line among the last this many lines ends a CM table.
-CM_TAIL_LINES = 500
-
-
-def cm_lines(docs: DataFrame, text: str = "text", kept: str = "_kept",
-             tail: int = CM_TAIL_LINES) -> DataFrame:
+def cm_lines(docs: DataFrame, text: str = "text", kept: str = "_kept") -> DataFrame:
     """Line-wise CM rule: the lines after the first ``Report Fields`` line
     (all lines when there is none) and before the last ``Grand Total:`` line
-    found among the final ``tail`` lines (to the end when there is none)."""
+    (to the end when there is none)."""
     with_lines = docs.withColumn("_ls", F.transform(lines(text), line_text))
     flagged = with_lines.withColumns({
         "_start": F.transform(F.col("_ls"), lambda x: x.startswith(CM_TABLE_START)),
@@ -190,7 +185,7 @@ def cm_lines(docs: DataFrame, text: str = "text", kept: str = "_kept",
     begin = F.coalesce(first + 1, F.lit(0))
     last_end = F.size(F.col("_end")) - F.array_position(F.reverse(F.col("_end")), True)
     has_end = F.array_position(F.reverse(F.col("_end")), True) > 0
-    end = F.when(has_end & (last_end >= F.size(ls) - tail), last_end).otherwise(F.size(ls))
+    end = F.when(has_end, last_end).otherwise(F.size(ls))
     count = F.greatest(end - begin, F.lit(0))
     body = F.when(count > 0, F.slice(ls, begin + 1, count)) \
         .otherwise(F.array().cast("array<string>"))

@@ -226,16 +226,23 @@ def _null_safe_key(old: DataFrame, new: DataFrame, key: tuple[str, ...]) -> Colu
                   [old[k].eqNullSafe(new[k]) for k in key])
 
 
+def one_row_per_key(table: DataFrame, key: tuple[str, ...] = SOCIAL_KEY) -> DataFrame:
+    """The greatest row of each key: columns in table order, filled above NULL."""
+    row = F.struct(*[F.col(c) for c in table.columns])
+    return table.groupBy(*key).agg(F.max(row).alias("_row")).select("_row.*")
+
+
 def upsert_non_null(old: DataFrame, new: DataFrame,
                     key: tuple[str, ...] = SOCIAL_KEY) -> DataFrame:
     """Merge new rows into stored rows: non-NULL new cells win.
 
     Matched keys take each new cell unless it is NULL; keys on one side only
-    keep that side's row.  Keys are compared NULL-safely.  The result has the
+    keep that side's row.  A key that repeats in the stored table keeps its
+    greatest row (:func:`one_row_per_key`).  Keys are compared NULL-safely.  The result has the
     stored table's columns; new-only columns are ignored.  Both sides are
     shuffled on the key once (a full outer sort-merge join).
     """
-    o = old.alias("o")
+    o = one_row_per_key(old, key).alias("o")
     n = new.alias("n")
     joined = o.join(n, _null_safe_key(o, n, key), "full_outer")
     new_cols = set(new.columns)
@@ -251,7 +258,7 @@ def upsert_non_null(old: DataFrame, new: DataFrame,
 def history_changes(old: DataFrame, new: DataFrame,
                     key: tuple[str, ...] = SOCIAL_KEY) -> DataFrame:
     """Classify each key of a merge as new, old_only, changed or unchanged."""
-    o = old.withColumn("_present", F.lit(True)).alias("o")
+    o = one_row_per_key(old, key).withColumn("_present", F.lit(True)).alias("o")
     n = new.withColumn("_present", F.lit(True)).alias("n")
     joined = o.join(n, _null_safe_key(o, n, key), "full_outer")
     in_old = F.col("o._present").isNotNull()

@@ -304,17 +304,19 @@ INFER_NUMERIC_SQL = "\nUNION ALL\n".join(
     AND count(*) FILTER (WHERE NOT regexp_full_match({c}, '[+-]?[0-9]+')) = 0 AS integral
 FROM insight_rows""" for c in _INFER_COLUMNS)
 
+_TABLE_COLUMNS = [c for c, _ in social.SOCIAL_TABLE_COLUMNS]
+
 _DAILY_SIDES_SQL = f"""
 WITH old AS (
   SELECT * EXCLUDE (report), TRUE AS _in FROM insight_history
   WHERE report = 'adgroups_daily'
+  QUALIFY row_number() OVER (PARTITION BY campaign_id, adset_id, date_start
+    ORDER BY {', '.join(f'{c} DESC NULLS LAST' for c in _TABLE_COLUMNS)}) = 1
 ), new AS (
   SELECT {_TYPED_COLUMNS}, TRUE AS _in
   FROM ({_LATEST_SQL}) WHERE report = 'adgroups_daily'
 )"""
 
-_TABLE_COLUMNS = [c for c, _ in social.SOCIAL_TABLE_COLUMNS]
-
 UPSERT_DAILY_SQL = _DAILY_SIDES_SQL + "\nSELECT\n  " + ",\n  ".join(
     f"coalesce(n.{c}, o.{c}) AS {c}" for c in _TABLE_COLUMNS) + """
 FROM old o FULL OUTER JOIN new n

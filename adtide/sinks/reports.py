@@ -3,7 +3,9 @@
 Report records arrive as ``(table_name, source id, record_no, fields)``
 rows.  Each table's columns are named by registry position (lower case,
 spaces removed) and typed with the narrowest type every stored cell fits:
-integer, decimal, date or text.  The records are staged once under the work
+integer, decimal, date or text.  A type fits only if it keeps what the cell says:
+leading zeros, very long numbers and impossible dates stay text.  Fields beyond
+the registered columns are stored as ``column_<position>``.  The records are staged once under the work
 folder, partitioned by table, and every table is then written exactly once
 from its own partition.
 """
@@ -21,9 +23,9 @@ from adtide.sinks.tables import LoadRecord, Warehouse
 
 # Type tests, narrowest first, and the Spark type a column of such cells gets.
 CELL_TYPES = (
-    ("bigint", r"^[+-]?[0-9]+$"),
-    ("double", r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-    ("date", r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}$"),
+    ("bigint", r"^[+-]?(0|[1-9][0-9]{0,17})\z"),
+    ("double", r"^[+-]?((0|[1-9][0-9]{0,14})(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,2})?\z"),
+    ("date", r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2}\z"),
 )
 
 
@@ -32,7 +34,8 @@ def infer_cell_types(rows: DataFrame) -> DataFrame:
     and how many non-NULL cells there are (no cell: the column is text)."""
     cells = rows.select("table_name", F.posexplode_outer("fields").alias("position", "v"))
     v = F.col("v")
-    aggs = [F.bool_and(v.isNull() | v.rlike(p)).alias(t) for t, p in CELL_TYPES]
+    aggs = [F.bool_and(v.isNull() | (v.rlike(p) & typed_cell(v, t).isNotNull())).alias(t)
+            for t, p in CELL_TYPES]
     return cells.groupBy("table_name", "position").agg(
         *aggs, F.count(v).alias("filled"))
 
@@ -83,6 +86,8 @@ def write_report_tables(warehouse: Warehouse, records: DataFrame,
 
     def write(table: str) -> LoadRecord:
         names = columns.get(table, [])
+        width = max([p + 1 for t, p in types if t == table and p is not None], default=0)
+        names = unique_names([*names, *[f"column_{i + 1}" for i in range(len(names), width)]])
         part = rows.filter(F.col("table_name") == table)
         select = [typed_cell(F.get(F.col("fields"), i), types.get((table, i), "string"))
                   .alias(name) for i, name in enumerate(names)]

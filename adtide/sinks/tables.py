@@ -36,16 +36,28 @@ def union_batches(*batches: DataFrame) -> DataFrame:
         lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
 
 
+def _with_common_types(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both tables with columns that differ in type as text."""
+    kinds = dict(new.dtypes)
+    mixed = {c: F.col(f"`{c}`").cast("string") for c, kind in stored.dtypes
+             if kinds.get(c, kind) != kind}
+    return stored.withColumns(mixed), new.withColumns(mixed)
+
+
 class Warehouse:
     """A catalog database whose tables live under one shared folder.
 
     ``location`` should be a shared file system path on a cluster; without
-    one, a fresh folder under the session's work folder is used.
+    one, a fresh folder under the session's work folder is used.  The session
+    settings ``spark.adtide.database`` and ``spark.adtide.location`` name both for
+    every job that is not given a warehouse.
     """
 
     def __init__(self, spark: SparkSession, database: str | None = None,
                  location: str | None = None):
         self.spark = spark
+        database = database or spark.conf.get("spark.adtide.database", None)
+        location = location or spark.conf.get("spark.adtide.location", None)
         self.database = database or f"adtide_{uuid.uuid4().hex[:10]}"
         self.location = (location or scratch_path(spark, self.database)).rstrip("/")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` "
@@ -151,12 +163,23 @@ class Warehouse:
 
     def write_table(self, df: DataFrame, table: str, mode: str = "append",
                     partition_by: tuple[str, ...] = ()) -> LoadRecord:
-        """Append to or overwrite a table, creating it on first write."""
+        """Append to or overwrite a table, creating it on first write.
+
+        Rows whose columns or types differ from the stored ones are appended by
+        writing a new version in which both fit (a column of two types becomes
+        text), so the table stays readable and no value is lost.
+        """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"unsupported mode {mode!r}")
         observed, obs = self._observed(df, partition_by)
         if mode == "append" and self.exists(table):
             path = self._location_of(table)
+            stored = self.read(table)
+            if dict(stored.dtypes) != dict(df.dtypes) and not partition_by:
+                before = stored.count()
+                merged = union_batches(*_with_common_types(stored, df))
+                written = self.write_table(merged, table, "overwrite")
+                return LoadRecord(table, mode, written.rows - before, len(df.columns))
             writer = observed.write.mode("append")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
