@@ -190,12 +190,12 @@ def test_literal_rule_cuts_inside_data(spark, invented):
     assert literal[1] == INVENTED[0][1].split("\n\n")[0]
 
 
-def py_cm_lines(text: str, tail: int = 500) -> list[str]:
+def py_cm_lines(text: str) -> list[str]:
     bare = py_lines(text)
     start = next((i for i, x in enumerate(bare) if x.startswith("Report Fields")), None)
     begin = 0 if start is None else start + 1
     ends = [i for i, x in enumerate(bare) if x.startswith("Grand Total:")]
-    end = ends[-1] if ends and ends[-1] >= len(bare) - tail else len(bare)
+    end = ends[-1] if ends else len(bare)
     return bare[begin:end]
 
 
