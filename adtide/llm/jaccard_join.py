@@ -235,8 +235,7 @@ def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     groups = staged(described.where("n > 0").groupBy(*digest).agg(F.min("id").alias("id")), "groups")
     leaders = described.join(groups, ["id", *digest], "left_semi")
     tiles = leaders.select("id", F.explode("tiles").alias("tile"))
-    shared = (tiles.groupBy("tile").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-              .where("first < last").select("tile"))
+    shared = tiles.groupBy("tile").count().where("count > 1").select("tile")
     met = staged(tiles.join(shared, "tile"), "tiles")
     links = _links(texts, leaders, met, shingle_words, percent, kind)
     component = connected_components(links)
