@@ -7,8 +7,11 @@ least a given percentage.  Every link is found:
 2. Sets meet in tiles.  A tile belongs to a band of set sizes, and holds the sets
    that agree on one segment of the hash range.  Similar sets differ in at most k
    n-grams, so when a band has more than k segments, two similar sets agree on one
-   of them at least.  Unrelated texts hardly ever share a tile, whatever single
-   passages they have in common.
+   of them at least.  Large sets need fewer: hashing spreads the k differences
+   evenly, so that many of them fall in one segment.  There the number of segments
+   leaves a chance of about 1 in 10^9 to miss a pair that is only just similar.
+   Unrelated texts hardly ever share a tile, whatever single passages they have in
+   common.
 3. Each set is compared with one set of its tiles, the hub, a few times over.  That
    connects most near copies at a cost that grows with the number of texts, even in a
    huge group.
@@ -38,6 +41,9 @@ from adtide.llm.words import Words, as_text, find_words, mix, ragged, slices
 
 _MULTIPLIER = np.uint64(0xD6E8FEB86659FD93)
 _LARGEST_SET = 2 ** 40
+#: Segments on which two similar large sets agree on average, at least; the chance of
+#: none is e to the power of minus this.
+_MEAN_AGREED = 20
 #: Times that each set is compared with one set of its tiles before all others are.
 _HUB_ROUNDS = 2
 
@@ -58,6 +64,9 @@ class SizeBands:
             empty = (differ + 1) * np.exp(-low / (differ + 1))
             spare.append(int(2 * empty) + 1)
             segments.append(differ + 1 + spare[-1] if differ else 0)
+            fewer = _segments_by_chance(differ, low * percent // 100)
+            if differ and fewer < segments[-1]:
+                segments[-1] = spare[-1] = fewer
             starts.append(high)
         self.percent = percent
         self.starts = np.array(starts)
@@ -65,6 +74,19 @@ class SizeBands:
         self.spare = np.array(spare + [0])
 
 
+def _segments_by_chance(differ: int, common: int) -> int:
+    """Fewest segments of which enough hold common n-grams and no difference."""
+    low, high = 1, differ + common + 2
+    while low < high:
+        n = (low + high) // 2
+        agreed = n * np.exp(differ * np.log1p(-1 / n) if n > 1 else -np.inf)
+        if agreed * -np.expm1(-common / n) >= _MEAN_AGREED:
+            high = n
+        else:
+            low = n + 1
+    return low
+
+
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct hashes of ``size``-word shingles, and the text of each."""
     n, counts = len(words.hashes), words.counts
