@@ -52,9 +52,14 @@ def utf8_text(raw: Column) -> tuple[Column, Column]:
     return F.when(valid, strip_text(as_text)), valid
 
 
-def bodies(attachments: DataFrame) -> DataFrame:
-    """Attachment bodies, an identical repeated row counted once."""
-    return attachments.dropDuplicates(["message_id", "att_id"])
+def bodies(env: DataFrame, attachments: DataFrame) -> DataFrame:
+    """Bodies of the attachments that ``env`` names, a repeated row counted once.
+
+    Other bodies are dropped first, so that only wanted ones are deduplicated.
+    """
+    body = attachments.select(F.col("message_id").alias("id"), "att_id", "data")
+    return (body.join(env.select("id", "att_id"), ["id", "att_id"], "left_semi")
+            .dropDuplicates(["id", "att_id"]))
 
 
 def decode_csv(env: DataFrame, attachments: DataFrame) -> DataFrame:
@@ -63,9 +68,7 @@ def decode_csv(env: DataFrame, attachments: DataFrame) -> DataFrame:
     ``unknown_mime`` for MIME types other than CSV, ``no_body`` when the body
     is missing, ``invalid_utf8`` when the bytes are not UTF-8.
     """
-    body = bodies(attachments).select(
-        F.col("message_id").alias("id"), "att_id", "data")
-    joined = env.join(body, ["id", "att_id"], "left")
+    joined = env.join(bodies(env, attachments), ["id", "att_id"], "left")
     raw = url_safe_bytes("data")
     text, valid = utf8_text(raw)
     is_csv = F.col("mime_type") == CSV_MIME
@@ -108,9 +111,7 @@ def first_zip_member(data: pd.Series) -> pd.DataFrame:
 
 def unzip(env: DataFrame, attachments: DataFrame) -> DataFrame:
     """Text of the first member of each ZIP attachment (NULL when unreadable)."""
-    body = bodies(attachments).select(
-        F.col("message_id").alias("id"), "att_id", "data")
-    joined = env.join(body, ["id", "att_id"], "left")
+    joined = env.join(bodies(env, attachments), ["id", "att_id"], "left")
     opened = joined.withColumn("_m", first_zip_member(F.col("data")))
     return opened.select(
         "id", F.col("_m.member_name").alias("member_name"),

@@ -5,9 +5,10 @@ each round takes at most ``round_size`` unfinished extracts, loads their next
 ``pages_per_round`` landed pages, writes the rows as the round's own
 partition of each table, and only then replaces the script's ledger rows with
 the next page token of every unfinished extract (``CODE`` when not started).
-A run may stop after any round; the next run resumes from the ledger.  A
-round replayed after a failed write replaces its own partition, and a fresh
-start (no ledger rows for the script) begins with empty tables.
+A run may stop at any point; the next run resumes from the ledger.  A round's
+partition is named after the state of the ledger from which it starts: a round
+replayed after a stop replaces its own partition, and never that of another.
+A fresh start (no ledger rows for the script) begins with empty tables.
 
 Only the ledger of at most a few rows per extract and the round's extract
 list reach the driver; pages and rows stay in Spark.
@@ -29,7 +30,7 @@ from adtide.sources.tables import read_table
 
 SCRIPT = "ads_unloading"
 ROUND_COLUMN = "round_id"
-ROUND_LOG = "resumable_rounds"
+STARTED = "resumable_started"  # exists once a fresh start is complete
 
 
 class ResumableAdsLoad:
@@ -88,11 +89,11 @@ class ResumableAdsLoad:
         others = self.ledger().filter(~F.col("script").eqNullSafe(F.lit(self.script)))
         staged = self.warehouse.stage(others.unionByName(rows), "ledger")
         self.warehouse.write_table(staged, "load_ledger", "overwrite")
-        self.warehouse.write_table(self.spark.createDataFrame([], "round_id int"),
-                                   ROUND_LOG, "overwrite")
+        self.warehouse.write_table(self.spark.createDataFrame([], "script string"),
+                                   STARTED, "overwrite")
 
     # -- one round ----------------------------------------------------------------
-    def run_round(self, round_id: int) -> bool:
+    def run_round(self) -> bool:
         """Load one round; return False when nothing was left to do."""
         mine = self.ledger().filter((F.col("script") == self.script)
                                     & F.col("token").isNotNull() & (F.col("token") != ""))
@@ -107,6 +108,8 @@ class ResumableAdsLoad:
         todo = started.collect()
         if not todo:
             return False
+        state = mine.agg(F.sum(F.xxhash64("client_id", "table", "token")
+                               .cast("decimal(38,0)"))).first()[0]
         plan = self.spark.createDataFrame(
             [(r["client_id"], r["table_name"], r["start"]) for r in todo],
             "client_id string, table_name string, start int")
@@ -122,9 +125,8 @@ class ResumableAdsLoad:
                                        & F.col("customer_id").isin(*customers)) \
                 .join(wanted, ["customer_id", "page_no"], "left_semi")
             typed = ads.load_report(rows, self.accounts, spec, self.as_of)
-            (typed.withColumn(ROUND_COLUMN, F.lit(round_id)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(ROUND_COLUMN)
-             .parquet(self._table_path(table)))
+            typed.write.mode("overwrite").parquet(
+                f"{self._table_path(table)}/{ROUND_COLUMN}=state{state}")
         # The next page is the first landed page after this round's range, so
         # a gap in the page numbers never ends an extract early.
         next_pages = plan.join(pages, ["client_id", "table_name"]).filter(
@@ -145,15 +147,12 @@ class ResumableAdsLoad:
 
     def run(self, max_rounds: int | None = None) -> bool:
         """Run rounds until done or ``max_rounds`` ran; True when done."""
-        if not self.warehouse.exists(ROUND_LOG):
+        if not self.warehouse.exists(STARTED):
             self._fresh_start()
         rounds = 0
         while max_rounds is None or rounds < max_rounds:
-            round_id = self.warehouse.read(ROUND_LOG).count() + 1
-            if not self.run_round(round_id):
+            if not self.run_round():
                 return True
-            self.warehouse.write_table(
-                self.spark.createDataFrame([(round_id,)], "round_id int"), ROUND_LOG, "append")
             rounds += 1
         return self.ledger().filter(F.col("script") == self.script).count() == 0
 

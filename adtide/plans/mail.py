@@ -269,10 +269,8 @@ def attach_payloads_job(spark: SparkSession, root: str) -> DataFrame:
     """Each message paired with its attachment body (size in characters)."""
     messages, attachments, _ = _inputs(spark, root)
     env = mail.extract_envelope(messages).filter(F.col("att_id").isNotNull())
-    body = att.bodies(attachments)
-    joined = env.join(body, (env["id"] == body["message_id"])
-                      & (env["att_id"] == body["att_id"]))
-    return joined.select(env["id"].alias("message_id"), env["att_id"],
+    joined = env.join(att.bodies(env, attachments), ["id", "att_id"])
+    return joined.select(F.col("id").alias("message_id"), "att_id",
                          F.length("data").cast("bigint").alias("data_chars"))
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from adtide.operators import ads, rollups
 from adtide.operators.facts import window_facts
-from adtide.operators.joins import bounded_broadcast
 from adtide.operators.social import social_tables
 from adtide.operators.rollups import AD_GROUP_DAILY_SQL
 from adtide.plans.ads import MAIN_METRIC_LOAD_SQL, report_table
@@ -78,7 +77,7 @@ def plan_delivery_pacing_job(spark: SparkSession, root: str,
     delivered = facts.groupBy(F.col("campaign_id").cast("string").alias("id")).agg(
         F.count_if(F.col("event_type") == "impression").alias("impressions"),
         F.sum("cost_micros").alias("cost"))
-    joined = ids.join(bounded_broadcast(delivered), "id", "left")
+    joined = ids.join(delivered, "id", "left")
     return joined.groupBy("campaign_name").agg(
         F.count(F.lit(1)).alias("planned_ids"),
         F.count("impressions").alias("delivered_ids"),

@@ -37,11 +37,14 @@ def load_delivery_facts(warehouse: Warehouse, log: DataFrame,
     With ``days`` only those days are recomputed and only their partitions
     are replaced; every other day stays as it was.
     """
-    rows = facts_ops.delivery_facts(log)
     if days is None:
-        return warehouse.write_table(rows, FACT_TABLE, "overwrite",
+        return warehouse.write_table(facts_ops.delivery_facts(log), FACT_TABLE, "overwrite",
                                      partition_by=("event_date",))
-    rows = rows.filter(F.col("event_date").isin(*days))
+    # Copies of an event share its time, so other days go before deduplication.
+    wanted = F.lit(False)
+    for day in days:
+        wanted = wanted | facts_ops.ts_on_days("ts", day, day)
+    rows = facts_ops.delivery_facts(log.filter(wanted))
     return warehouse.overwrite_partitions(rows, FACT_TABLE, ("event_date",))
 
 

@@ -6,12 +6,14 @@ import base64
 import io
 import zipfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from adtide.functions.csvtext import csv_fields, csv_records
 from adtide.operators.ads import page_completeness
 from adtide.operators.attachments import _open_first_member
 from adtide.operators.social import upsert_non_null
+from adtide.plans.ads_resume import ResumableAdsLoad
 from adtide.sinks.reports import infer_cell_types
 from adtide.sinks.tables import Warehouse
 
@@ -69,3 +71,24 @@ def test_cells_that_a_type_would_change_stay_text(spark):
     kinds = {r["position"]: next((t for t in ("bigint", "double", "date") if r[t]), "string")
              for r in infer_cell_types(rows).collect()}
     assert [kinds[i] for i in range(6)] == ["string", "string", "string", "bigint", "double", "date"]
+
+
+def test_load_stopped_before_its_ledger_is_saved_loses_and_repeats_nothing(spark, small):
+    whole = ResumableAdsLoad(spark, small, Warehouse(spark), round_size=10 ** 6, pages_per_round=10 ** 6)
+    assert not whole.run(max_rounds=0) and whole.run()
+    warehouse = Warehouse(spark)
+    stopped = ResumableAdsLoad(spark, small, warehouse, round_size=20, pages_per_round=10 ** 6)
+    stopped.run(max_rounds=0)
+
+    def stop(*_):
+        raise InterruptedError
+
+    warehouse.write_table = stop
+    with pytest.raises(InterruptedError):
+        stopped.run()
+    del warehouse.write_table
+    resumed = ResumableAdsLoad(spark, small, warehouse, round_size=10 ** 6, pages_per_round=10 ** 6)
+    assert resumed.run()
+    expected, found = whole.loaded(), resumed.loaded()
+    assert expected.count() == found.count() > 0
+    assert expected.exceptAll(found).count() == 0
