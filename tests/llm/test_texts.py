@@ -78,6 +78,17 @@ def test_similar_texts_match_brute_force(spark, size, percent):
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("common, alone", [(240, 30), (2400, 300), (24000, 3000)])
+def test_large_sets_at_the_threshold_share_tiles(common, alone):
+    bands, draw = jaccard_join.SizeBands(80), np.random.default_rng(common)
+    band = np.searchsorted(bands.starts, [common + alone], "right") - 1
+    for _ in range(50):
+        grams = draw.integers(0, 2 ** 64, common + 2 * alone, dtype=np.uint64)
+        a, b = (jaccard_join._tiles(np.sort(side), np.zeros(len(side), np.int64), band, bands)[0]
+                for side in (grams[:-alone], np.delete(grams, np.s_[:alone])))
+        assert len(np.intersect1d(a, b))
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark):
     # Made-up personal data.
     texts = ["Card 4111 1111 1111 1111, mail jane.doe7@mail.example.org", "again 4111 1111 1111 1111.",
