@@ -46,6 +46,9 @@ _LARGEST_SET = 2 ** 40
 _MEAN_AGREED = 20
 #: Times that each set is compared with one set of its tiles before all others are.
 _HUB_ROUNDS = 2
+#: Smallest bitmap, in 64-bit words.  Few n-grams of an ordinary text share a bit in it, so
+#: that the bound also tells apart sets just below the threshold.
+_LEAST_WORDS = 16
 
 
 class SizeBands:
@@ -166,18 +169,18 @@ def _describe(batches: Iterator[pa.RecordBatch], size: int,
 
 
 def _signatures(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Sorted set of each text and a bitmap with one to two bits per n-gram."""
+    """Sorted set of each text and a bitmap with at least one bit per n-gram."""
     for batch in batches:
         texts = as_text(batch.column(1))
         for first, last in slices(texts):
             hashes, owner = shingle_sets(find_words(texts.slice(first, last - first)), size)
             n = np.bincount(owner, minlength=last - first)
-            width = 2 ** np.ceil(np.log2(np.maximum(n / 64, 1))).astype(np.int64)
+            width = 2 ** np.ceil(np.log2(np.maximum(n / 64, _LEAST_WORDS))).astype(np.int64)
             base = np.cumsum(width) - width
             bits = np.zeros(width.sum(), np.uint64)
-            place = hashes & (width[owner] * 64 - 1).astype(np.uint64)
-            np.bitwise_or.at(bits, base[owner] + (place % width[owner].astype(np.uint64)).astype(np.int64),
-                             np.uint64(1) << (place // width[owner].astype(np.uint64)))
+            # The bit does not depend on the width, so that bitmaps can be folded.
+            word = base[owner] + (hashes & (width[owner] - 1).astype(np.uint64)).astype(np.int64)
+            np.bitwise_or.at(bits, word, np.uint64(1) << (hashes >> np.uint64(58)))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).slice(first, last - first), pa.array(n, pa.int64()),
                 ragged(bits.view(np.int64), width, pa.int64()),
@@ -214,13 +217,18 @@ def _may_link(percent: int) -> Column:
             F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half),
             lambda x, y: x.bitwiseOR(y))).otherwise(bits)
 
-    def alone(bits: Column, other: Column) -> Column:
-        return F.aggregate(F.zip_with(bits, other, lambda x, y: F.bit_count(
-            x.bitwiseAND(F.bitwise_not(y)))), F.lit(0), lambda s, x: s + x)
+    def alone(side: str, other: str) -> Column:
+        bits, others = F.col(f"{side}_bits"), F.col(f"{other}_bits")
+        short = sum(F.bit_count(F.get(bits, F.lit(i)).bitwiseAND(F.bitwise_not(F.get(others, F.lit(i)))))
+                    for i in range(_LEAST_WORDS))
+        long = F.aggregate(
+            F.zip_with(folded(bits, others), folded(others, bits),
+                       lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y)))),
+            F.lit(0), lambda s, x: s + x)
+        return F.when(F.size(bits) + F.size(others) == 2 * _LEAST_WORDS, short).otherwise(long)
 
-    a, b = folded(F.col("a_bits"), F.col("b_bits")), folded(F.col("b_bits"), F.col("a_bits"))
     n_a, n_b = F.col("a_n"), F.col("b_n")
-    most = F.least(n_a - alone(a, b), n_b - alone(b, a))
+    most = F.least(n_a - alone("a", "b"), n_b - alone("b", "a"))
     return _similar_size(percent) & ((100 + percent) * most >= percent * (n_a + n_b))
 
 

@@ -78,6 +78,13 @@ def test_similar_texts_match_brute_force(spark, size, percent):
         i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
+def test_similar_texts_with_bitmaps_of_two_widths_are_linked(spark):
+    words = [f"w{i}" for i in range(2100)]
+    texts = [" ".join(words[:n]) for n in (1000, 1060, 2030, 2100)]
+    linked = jaccard_join.link_similar(documents(spark, texts), 3, 90)
+    assert {r.doc_id: r.component_id for r in linked.collect()} == {0: 0, 1: 0, 2: 2, 3: 2}
+
+
 @pytest.mark.parametrize("common, alone", [(240, 30), (2400, 300), (24000, 3000)])
 def test_large_sets_at_the_threshold_share_tiles(common, alone):
     bands, draw = jaccard_join.SizeBands(80), np.random.default_rng(common)
