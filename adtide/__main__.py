@@ -17,9 +17,9 @@ import datetime as dt
 import inspect
 import sys
 
-from adtide.plans import ads, delivery, dv, mail, reconcile, social, warehouse
+from adtide.plans import ads, delivery, dv, mail, reconcile, social, spend, warehouse
 
-MODULES = (delivery, ads, social, mail, dv, reconcile, warehouse)
+MODULES = (delivery, ads, social, mail, dv, reconcile, spend, warehouse)
 
 
 def jobs() -> dict:

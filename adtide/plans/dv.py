@@ -124,13 +124,19 @@ def dv_records(documents: DataFrame) -> DataFrame:
 def run_dv_job(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
                as_of: dt.date = DEFAULT_RUN_DAY
                ) -> tuple[DataFrame, list[LoadRecord], Warehouse]:
-    """Run the DV job once: staged documents, the table loads, the warehouse."""
+    """Run the DV job once: staged documents, the table loads, the warehouse.
+
+    The documents it skips are added to ``dv_skipped_documents`` with their reason.
+    """
     warehouse = warehouse or Warehouse(spark)
     routes = _routes(spark, root)
     documents = warehouse.stage(dv_documents(_docs(spark, root), routes), "dv_documents")
     loads = write_report_tables(warehouse, dv_records(documents), registry_names(routes),
                                 lambda table: "refresh", SOURCE_COLUMN)
     warehouse.record_loads("dv", as_of, loads)
+    warehouse.write_table(
+        skipped_documents(documents).select(F.lit(as_of).cast("date").alias("as_of"), "*"),
+        "dv_skipped_documents", "append")
     return documents, loads, warehouse
 
 

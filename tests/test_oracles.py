@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from adtide.operators import rollups
-from adtide.plans import ads, delivery, dv, mail, reconcile, social, warehouse
+from adtide.plans import ads, delivery, dv, mail, reconcile, social, spend, warehouse
 from compare import assert_same
 
 PAIRS = {
@@ -79,6 +79,9 @@ PAIRS = {
     "vendor_vs_facts": (reconcile.ads_vs_delivery_reconcile_job,
                         reconcile.ADS_VS_DELIVERY_RECONCILE_SQL),
     "plan_pacing": (reconcile.plan_delivery_pacing_job, reconcile.PLAN_DELIVERY_PACING_SQL),
+    "account_spend": (spend.account_daily_spend_job, spend.ACCOUNT_DAILY_SPEND_SQL),
+    "action_costs": (spend.social_action_costs_job, spend.SOCIAL_ACTION_COSTS_SQL),
+    "keyword_variants": (spend.keyword_variants_job, spend.KEYWORD_VARIANTS_SQL),
 }
 
 
@@ -89,7 +92,8 @@ def test_job_matches_sql_on_odd_tables(spark, odd, name):
 
 
 @pytest.mark.parametrize("name", ["ad_group_daily", "insights_rollup", "main_metric_load",
-                                  "social_load", "validate_envelopes", "upsert_daily"])
+                                  "social_load", "validate_envelopes", "upsert_daily",
+                                  "account_spend", "action_costs", "keyword_variants"])
 def test_job_matches_sql_on_smallest_folder(spark, small, name):
     job, sql = PAIRS[name]
     assert_same(job(spark, small), small, sql)

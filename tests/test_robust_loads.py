@@ -13,6 +13,7 @@ from adtide.functions.csvtext import csv_fields, csv_records
 from adtide.operators.ads import page_completeness
 from adtide.operators.attachments import _open_first_member
 from adtide.operators.social import upsert_non_null
+from adtide.plans import dv
 from adtide.plans.ads_resume import ResumableAdsLoad
 from adtide.sinks.reports import infer_cell_types
 from adtide.sinks.tables import Warehouse
@@ -92,3 +93,10 @@ def test_load_stopped_before_its_ledger_is_saved_loses_and_repeats_nothing(spark
     expected, found = whole.loaded(), resumed.loaded()
     assert expected.count() == found.count() > 0
     assert expected.exceptAll(found).count() == 0
+
+
+def test_skipped_dv_documents_are_kept_with_their_reason(spark, odd):
+    documents, _, warehouse = dv.run_dv_job(spark, odd)
+    skipped = warehouse.read("dv_skipped_documents")
+    assert skipped.count() + dv.loaded_documents(documents).count() == documents.count()
+    assert skipped.count() > 0 and skipped.filter("skip_reason IS NULL").count() == 0
