@@ -32,18 +32,27 @@ _EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-
 _IPV4 = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 _DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w-])"
 _SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
+#: What ends a row of digit groups that would otherwise run on into it.
+_OTHER = f"(?:{_EMAIL}|{_IPV4}|{_DATE}|{_SSN})"
 _PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
           r"|\(\d{3}\) ?\d{3}[ .-]\d{4})(?![\w])")
-_CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|[.-]\d)"
+#: A whole row of digit groups, in which cards are looked for afterwards.
+_DIGITS = (r"(?<![\w.-])(?=\d(?:[ -]?\d){12})\d++(?!\w|\.\d)"
+           rf"(?:[ -](?!{_OTHER})\d++(?!\w|\.\d))*+")
 _SECRET = r"(?<!\w)(?=[0-9a-f]{32})(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}(?!\w)"
 #: Every kind in the order in which they are tried at one place.  The look ahead
 #: spares most places in a text the trial of each numeric kind.
-PATTERN = "|".join((_EMAIL, f"(?=[0-9+(])(?:{'|'.join((_IPV4, _DATE, _SSN, _PHONE, _CARD))})",
+PATTERN = "|".join((_EMAIL, f"(?=[0-9+(])(?:{'|'.join((_IPV4, _DATE, _SSN, _PHONE, _DIGITS))})",
                     _SECRET))
 
 _ROUNDS = 8
 _HALF = 32  # most values that one half of the network can hold
 _DAYS = (17, 4297)  # their product is the number of days from 1900 to 2099
+#: Lengths of card numbers, the most common ones first.
+_CARD_LENGTHS = (16, 15, 14, 13, 19, 18, 17)
+#: Cards in groups of two or three digits are looked for in rows up to this many digits;
+#: in long rows of small numbers, many check digits are right by chance.
+_SHORT_ROW = 23
 
 
 def _pad(key: str, tweak: str, step: Column, half: Column) -> Column:
@@ -144,6 +153,46 @@ def _card(value: Column, key: str) -> Column:
                         F.concat(moved, F.array(check.cast("int"))).cast("array<string>"))
 
 
+def _cards(row: Column, key: str) -> Column:
+    """Replace the valid cards in a row of digit groups; returns ``text`` and ``cards``.
+
+    A card begins and ends with a group.  Usual groups have four digits or more, but for
+    the last; a row without such a card may hold one in smaller groups, or be one.
+    """
+    def found(chars: Column, first: str, least: int) -> Column:
+        forms = [rf"^{first}(?:(?:(?<=\d{{{least}}})[ -])?\d){{{n - 1}}}(?!\d)" for n in _CARD_LENGTHS]
+
+        def card_at(start: Column) -> Column:
+            near = F.array_join(F.slice(chars, start, F.lit(2 * max(_CARD_LENGTHS))), "")
+            return F.transform(F.array(near), lambda t: F.struct(start.alias("at"), F.get(F.filter(
+                F.array(*[F.regexp_extract(t, form, 0) for form in forms]),
+                lambda c: (c != "") & valid_card(c)), F.lit(0)).alias("card")))[0]
+
+        starts = F.filter(F.transform(chars, lambda c, i: F.when(
+            c.between("0", "9") & ((i == 0) | ~F.get(chars, i - 1).between("0", "9")), i + 1)),
+            lambda i: i.isNotNull())
+        return F.filter(F.transform(starts, card_at), lambda c: c["card"].isNotNull())
+
+    def replaced(cards: Column) -> Column:
+        return F.aggregate(
+            cards, F.struct(F.lit(1).alias("end"), row.alias("text"), F.lit(0).alias("cards")),
+            lambda s, c: F.when(c["at"] >= s["end"], F.struct(
+                (c["at"] + F.length(c["card"])).alias("end"),
+                F.overlay(s["text"], _card(c["card"], key), c["at"]).alias("text"),
+                (s["cards"] + 1).alias("cards"))).otherwise(s),
+            lambda s: F.struct(s["text"].alias("text"), s["cards"].alias("cards")))
+
+    size = F.length(F.regexp_replace(row, "[^0-9]", ""))
+    whole = F.array(F.struct(F.lit(1).alias("at"), row.alias("card")))
+    usual = F.transform(F.array(F.split(row, "")), lambda c: found(c, "(?:[3-6]|2(?=[2-7]))", 4))[0]
+    small = F.transform(F.array(F.split(row, "")), lambda c: found(c, r"\d", 2))[0]
+    return F.transform(F.array(usual), lambda cards: replaced(
+        F.when(F.size(cards) > 0, cards)
+        .when(size.between(min(_CARD_LENGTHS), max(_CARD_LENGTHS)) & valid_card(row), whole)
+        .when(size.between(min(_CARD_LENGTHS), _SHORT_ROW), small)
+        .otherwise(cards)))[0]
+
+
 def _ipv4(value: Column, key: str) -> Column:
     parts = F.split(value, r"\.").cast("array<int>")
     return F.array_join(permute(parts, F.transform(parts, lambda p: F.lit(256)), key, "ipv4")
@@ -172,20 +221,24 @@ def _ssn(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one found value; a value that fails validation stays."""
+    """The pseudonym of one found value as ``text``; a value that fails validation stays.
+
+    ``cards`` is the number of replaced cards in a row of digits, and null for other kinds.
+    """
     name = F.regexp_extract(value, "^[^@]*", 0)
     code = F.regexp_extract(value, r"^(\+\d{1,3}(?=[^\d])|)", 1)
-    return (F.when(value.contains("@"), F.concat(
-                _permuted_text(name, "0-9A-Za-z", key, "email"),
-                F.regexp_extract(value, "@.*$", 0)))
-            .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _ipv4(value, key))
-            .when(value.rlike(r"^\d{4}-\d\d-\d\d$"), _date(value, key))
-            .when(value.rlike(r"^\d{3}-\d\d-\d{4}$"), _ssn(value, key))
-            .when(value.rlike(r"^[+(]"), F.concat(code, _permuted_text(
-                F.regexp_replace(value, r"^\+\d{1,3}(?=[^\d])", ""), "0-9", key, "phone")))
-            .when(value.rlike("[a-f]"), _permuted_text(value, "0-9a-f", key, "secret"))
-            .when(valid_card(value), _card(value, key))
-            .otherwise(value))
+    single = (F.when(value.contains("@"), F.concat(
+                  _permuted_text(name, "0-9A-Za-z", key, "email"),
+                  F.regexp_extract(value, "@.*$", 0)))
+              .when(value.rlike(r"^\d+\.\d+\.\d+\.\d+$"), _ipv4(value, key))
+              .when(value.rlike(f"^{_DATE}$"), _date(value, key))
+              .when(value.rlike(f"^{_SSN}$"), _ssn(value, key))
+              .when(value.rlike(r"^[+(]"), F.concat(code, _permuted_text(
+                  F.regexp_replace(value, r"^\+\d{1,3}(?=[^\d])", ""), "0-9", key, "phone")))
+              .otherwise(_permuted_text(value, "0-9a-f", key, "secret")))
+    in_row = value.rlike("^[0-9 -]+$") & ~value.rlike(f"^(?:{_DATE}|{_SSN})$")
+    return F.when(in_row, _cards(value, key)).otherwise(
+        F.struct(single.alias("text"), F.lit(None).cast("int").alias("cards")))
 
 
 def pseudonymise(docs: DataFrame, key: str, text_col: str = "text",
@@ -198,9 +251,10 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text",
     named = found.withColumn("__new", F.when(F.size("__found") > 0, F.transform(
         "__found", lambda v: pseudonym(v, key))))
     text = F.when(F.size("__found") > 0, _interleaved(
-        F.split(text_col, PATTERN, -1), F.col("__new"))).otherwise(F.col(text_col))
-    changed = F.size(F.filter(F.arrays_zip(F.col("__found").alias("old"), F.col("__new").alias("new")),
-                              lambda p: p["old"] != p["new"]))
+        F.split(text_col, PATTERN, -1), F.col("__new.text"))).otherwise(F.col(text_col))
+    changed = F.aggregate(
+        F.zip_with("__found", "__new", lambda old, new: F.coalesce(
+            new["cards"], (old != new["text"]).cast("int"))), F.lit(0), lambda a, b: a + b)
     return (named.withColumn(text_col, text)
             .withColumn(count_col, F.when(F.size("__found") > 0, changed).otherwise(0))
             .drop("__found", "__new"))

@@ -110,6 +110,18 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark):
     assert [rows[i].n_replaced for i in range(7)] == [2, 1, 2, 0, 0, 0, 0]
 
 
+def test_a_card_beside_short_numbers_is_replaced(spark):
+    # Made-up card numbers that pass the check.
+    cards = ["4111111111111111", "4111 1111 1111 1111", "3782 822463 10005", "41 11 11 11 11 11 11 11"]
+    forms = ["{}", "{} 12/27", "{} 123", "12 {}", "{} 2027", "{}-12-27", "(12/27 {} 123)"]
+    texts = [form.format(card) for card in cards for form in forms]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(documents(spark, texts), "key").collect()}
+    for i, text in enumerate(texts):
+        alone = rows[i - i % len(forms)].text
+        assert alone != cards[i // len(forms)]
+        assert (rows[i].text, rows[i].n_replaced) == (forms[i % len(forms)].format(alone), 1), text
+
+
 def test_permutation_reaches_every_value_once(spark):
     pairs = spark.range(170).select(F.array((F.col("id") / 10).cast("int"), (F.col("id") % 10).cast("int"))
                                     .alias("v"))
