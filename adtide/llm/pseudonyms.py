@@ -34,8 +34,16 @@ _DATE = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\
 _SSN = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])"
 #: What ends a row of digit groups that would otherwise run on into it.
 _OTHER = f"(?:{_EMAIL}|{_IPV4}|{_DATE}|{_SSN})"
-_PHONE = (r"(?<![\w+])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}"
-          r"|\(\d{3}\) ?\d{3}[ .-]\d{4})(?![\w])")
+#: Card numbers in their usual groups, up to the end of the digits or a year.
+_GROUPED_CARD = (r"(?<!\d)(?:\d{13,19}|[2-6]\d{3}[ -]\d{6}[ -]\d{4,5}"
+                 r"|(?:[2-6]\d{3}(?:[ -]\d{4}){3}[ -]){0,3}[2-6]\d{3}(?:[ -]\d{4}){3})"
+                 r"(?!\d|[ -](?!20)\d{4}(?!\d))")
+_UP_TO_15 = r"(?:[ .()-]{0,3}\d" * 15 + ")?" * 14 + ")"
+#: Numbers after +1 have ten digits; others have up to 15 with the country code.
+_PHONE = (r"(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)"
+          r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}"
+          rf"(?:[ .-]?(?!{_OTHER}|{_GROUPED_CARD})\d{{2,4}}){{1,4}}(?<=\+{_UP_TO_15})"
+          r"|\(\d{3}\) ?\d{3}[ .-]\d{4})(?!\w)")
 #: A whole row of digit groups, in which cards are looked for afterwards.
 _DIGITS = (r"(?<![\w.-])(?=\d(?:[ -]?\d){12})\d++(?!\w|\.\d)"
            rf"(?:[ -](?!{_OTHER})\d++(?!\w|\.\d))*+")

@@ -122,6 +122,22 @@ def test_a_card_beside_short_numbers_is_replaced(spark):
         assert (rows[i].text, rows[i].n_replaced) == (forms[i % len(forms)].format(alone), 1), text
 
 
+def test_values_side_by_side_keep_their_pseudonyms(spark):
+    # Made-up personal data, of each kind and usual format.
+    values = ["jane.doe7@mail.example.org", "7jane@mail.example.org", "190.137.223.204", "2024-02-29", "123-45-6789",
+              "4111111111111111", "5500 0000 0000 0004", "3782 822463 10005", "+1 (826) 555-4081",
+              "+18265554081", "(826) 555-4081", "+44 20 7946 0958", "+49 30 123456", "+65 6123 4567",
+              "0123456789abcdef0123456789abcdef"]
+    pairs = [(a, b) for a in values for b in values]
+    rows = {r.doc_id: r for r in pseudonyms.pseudonymise(
+        documents(spark, [*values, *(f"{a} {b}" for a, b in pairs)]), "key").collect()}
+    alone = {value: rows[i].text for i, value in enumerate(values)}
+    assert all(value != new for value, new in alone.items())
+    wrong = [(pair, rows[i].text) for i, pair in enumerate(pairs, len(values))
+             if (rows[i].text, rows[i].n_replaced) != (" ".join(alone[v] for v in pair), 2)]
+    assert not wrong
+
+
 def test_permutation_reaches_every_value_once(spark):
     pairs = spark.range(170).select(F.array((F.col("id") / 10).cast("int"), (F.col("id") % 10).cast("int"))
                                     .alias("v"))
