@@ -35,6 +35,8 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 from adtide.llm.words import as_text, mix, ragged, running_sums, slices, span_hashes, text_bytes
 
 _SPACE, _MARK = ord(" "), 0x2581
+#: Stands between words; no character has this code.
+_BREAK = 0x110000
 _SLICE_BYTES = 1 << 20
 _DECODED_TOKENS = 200_000
 #: Words up to this length are relaxed together; single longer ones are merged directly.
@@ -276,13 +278,13 @@ class Encoder:
         return ids
 
     def _relax(self, codes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of words in ``codes``, each followed by a 0, and tokens per word."""
+        """Tokens of words in ``codes``, each followed by a break, and tokens per word."""
         unknown = len(self.v.rank)
         begin, piece = find_pieces(codes, self.names)
         token, size = self.ids[piece].astype(np.int32), self.lengths[piece].astype(np.int32)
         single = np.zeros(len(codes), bool)
         single[begin[size == 1]] = True
-        bare = np.flatnonzero(~single & (codes != 0))
+        bare = np.flatnonzero(~single & (codes != _BREAK))
         begin, token = np.concatenate([begin, bare.astype(np.int32)]), np.concatenate(
             [token, np.full(len(bare), unknown, np.int32)])
         end = begin + np.concatenate([size, np.ones(len(bare), np.int32)])
@@ -308,7 +310,7 @@ class Encoder:
         position, word = starts + lengths, np.arange(len(starts))
         found, owner = [], []
         while len(position):
-            found.append(np.where(last[position] == unknown, -codes[came[position]].astype(np.int64), last[position]))
+            found.append(np.where(last[position] == unknown, -1 - codes[came[position]].astype(np.int64), last[position]))
             owner.append(word)
             position = came[position]
             going = position > starts[word]
@@ -322,7 +324,7 @@ class Encoder:
         bare = np.flatnonzero(tokens < 0)
         if not len(bare):
             return tokens, counts
-        spelled = [chr(-c).encode("utf-8") for c in tokens[bare].tolist()]
+        spelled = [chr(-1 - c).encode("utf-8") for c in tokens[bare].tolist()]
         times = np.ones(len(tokens), np.int64)
         times[bare] = [len(b) for b in spelled]
         owner = np.repeat(np.repeat(np.arange(len(counts)), counts), times)
@@ -400,7 +402,7 @@ class Encoder:
         if len(rest):
             n = lengths[rest]
             packed = np.cumsum(n + 1) - n - 1
-            joined = np.zeros(int(n.sum()) + len(rest), np.uint32)
+            joined = np.full(int(n.sum()) + len(rest), _BREAK, np.uint32)
             step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
             joined[np.repeat(packed, n) + step] = codes[np.repeat(starts[rest], n) + step]
             ids, per_word = self._relax(joined, packed, n)

@@ -248,7 +248,8 @@ def test_token_ids_equal_the_original_encoder(spark):
     from sentencepiece import SentencePieceProcessor
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    texts = ["Hello  world\n\t x ", None, "", " ", "日本語 \U0001F600", "x" * 5000, "----- ==== aaaa", "naïve café"]
+    texts = ["Hello  world\n\t x ", None, "", " ", "日本語 \U0001F600", "x" * 5000, "----- ==== aaaa", "naïve café",
+             "sun\0moon", "sun", "\0", "sun\0", "\0\0sun \0 moon\0\0"]
     pieces, original = sentence_pieces.load_vocabulary(path), SentencePieceProcessor(model_file=path)
     encoded = sentence_pieces.encode(documents(spark, texts), pieces, keep=["doc_id"])
     rows = {r.doc_id: r for r in sentence_pieces.decode(encoded, pieces).collect()}
