@@ -11,8 +11,8 @@ in which range the prefix ends, and only that range is sorted.
 
 Defined results for odd input: null domains, languages and sources are leaves of
 their own; a null or empty text holds no tokens and is never chosen; rows that
-repeat an id are chosen together; an empty table gives an empty result; an input
-column named ``epoch`` is replaced.
+repeat an id, or have none, are chosen together in each leaf; an empty table gives an
+empty result; an input column named ``epoch`` is replaced.
 """
 
 from __future__ import annotations
@@ -117,6 +117,9 @@ def _cuts(rows: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     last = (placed.join(_bounded(ends), (placed["leaf"] == ends["leaf"])
                         & (F.shiftright(placed["place"], 64 - _RANGE_BITS) == ends["range"]))
             .drop(ends["leaf"])
+            # Rows that share an id share a place, and count as one document.
+            .groupBy("leaf", "place").agg(F.sum("tokens").alias("tokens"), F.first("before").alias("before"),
+                                          F.first("rest").alias("rest"))
             .withColumn("reached", F.col("before") + F.sum("tokens").over(within)
                         - F.col("tokens"))
             .where("reached < rest").groupBy("leaf").agg(F.max("place").alias("last")))

@@ -187,6 +187,17 @@ def test_mix_meets_its_budgets(spark):
     assert mixing.mix_sources(docs.limit(0), {}, F.lit("all")).count() == 0
 
 
+def test_rows_that_share_an_id_are_mixed_together(spark):
+    docs = documents(spark, sentences(90, 4)).withColumn("source", (F.col("doc_id") % 30).cast("string"))
+    twice = docs.unionByName(docs)
+    chosen = mixing.mix_sources(twice, {}, F.lit("all"), total_tokens=30 * 30)
+    # Each source has three documents of 80 tokens and a budget of 30.
+    rows = chosen.groupBy("source").agg(F.count("*").alias("n"), F.countDistinct("doc_id").alias("ids")).collect()
+    assert [(r.n, r.ids) for r in rows] == [(2, 1)] * 30
+    nameless = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert mixing.mix_sources(nameless, {}, F.lit("all"), total_tokens=30 * 30).count() == 90
+
+
 def test_quality_of_held_out_texts(spark):
     good, bad = sentences(300, 5), [t.upper().replace(" ", "!! ") for t in sentences(300, 6)]
     docs = documents(spark, [*good, *bad, None])
