@@ -28,8 +28,6 @@ from adtide.llm.staging import staged
 #: Control strings of common chat formats: an opening character and what follows.
 _CONTROL = r"(\||/?s>|/?INST\]|<SYS>>|</SYS>>)"
 _TURN_END = "<|im_end|>\n"
-#: A thread may have up to two to this power turns; longer ones raise an error.
-_MAX_DOUBLINGS = 16
 
 
 def escape(text: Column) -> Column:
@@ -55,9 +53,10 @@ def _paths(messages: DataFrame) -> DataFrame:
     paths = (nodes.join(jumps, answered, "left_anti")
              .select("tree_id", F.col("node_id").alias("leaf_id"), "node_id",
                      F.lit(0).alias("hops")))
-    for doubling in range(_MAX_DOUBLINGS):
-        if jumps.isEmpty():
-            return paths
+    doubling, left, before = 0, jumps.count(), None
+    # As long as a jump can lead to a root, each round leaves fewer of them; where all
+    # jumps stay, they go round in circles.
+    while left and left != before:
         above = paths.join(jumps, F.col("tree_id").eqNullSafe(F.col("t"))
                            & (F.col("node_id") == F.col("n")))
         paths = staged(paths.unionByName(above.select(
@@ -68,7 +67,11 @@ def _paths(messages: DataFrame) -> DataFrame:
         jumps = staged(jumps.join(onward, F.col("t").eqNullSafe(F.col("t2"))
                                   & (F.col("up") == F.col("n2")))
                        .select("t", "n", F.col("up2").alias("up")), "replies")
-    raise ValueError(f"a thread has over {2 ** _MAX_DOUBLINGS} turns or runs in a circle")
+        doubling, left, before = doubling + 1, jumps.count(), left
+    if left and not jumps.join(paths.where("hops = 0"), F.col("tree_id").eqNullSafe(F.col("t"))
+                               & (F.col("leaf_id") == F.col("n")), "left_semi").isEmpty():
+        raise ValueError("a thread hangs on messages that answer each other in a circle")
+    return paths
 
 
 def format_branches(messages: DataFrame, max_branches: int | None = None) -> DataFrame:

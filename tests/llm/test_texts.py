@@ -170,6 +170,24 @@ def test_conversation_digests(spark):
     assert (row.n_turns, row.loss_chars) == (3, 1)
 
 
+def test_a_long_conversation_is_formatted_whole(spark):
+    rows = spark.range(40_000).select(F.lit(None).cast("long").alias("conv_id"), F.col("id").alias("turn"),
+                                      F.lit("user").alias("role"), F.lit("a").alias("text"))
+    row = reply_trees.conversation_digests(rows).first()
+    assert (row.n_turns, row.turns_sha256) == (40_000, hashlib.sha256(b"user\na\n" * 40_000).hexdigest())
+
+
+def test_circles_have_no_transcript(spark):
+    # Made-up messages; those of tree 1 answer each other.
+    columns = "tree_id long, node_id long, parent_id long, role string, text string, score double"
+    rows = [(1, 1, 2, "user", "a", 0.0), (1, 2, 1, "user", "b", 0.0), (2, 1, None, "user", "c", 0.0),
+            (2, 2, 1, "user", "d", 0.0), (2, 3, 2, "user", "e", 0.0)]
+    made = reply_trees.format_branches(spark.createDataFrame(rows, columns)).collect()
+    assert [(r.tree_id, r.leaf_id) for r in made] == [(2, 3)]
+    with pytest.raises(ValueError, match="circle"):
+        reply_trees.format_branches(spark.createDataFrame([*rows, (1, 3, 1, "user", "f", 0.0)], columns))
+
+
 def test_shortage_is_shared_by_siblings_first(spark):
     leaves = spark.createDataFrame([("a", "en", "x", 10), ("a", "en", "y", 1000), ("b", "en", "z", 1000),
                                     ("b", None, "z", 0)],
