@@ -155,6 +155,13 @@ def train(examples: pa.Table, epochs: int = 10, batch_rows: int = 200, rate: flo
     return model
 
 
+def _untrained(n_metadata: int) -> QualityModel:
+    """The model of an empty table, which gives every text an even chance."""
+    n_stats = _describe(as_text(pa.array([""])), np.zeros((1, n_metadata)))[-1].shape[1]
+    size = WORD_BUCKETS + n_stats
+    return QualityModel(0.0, np.zeros(size), np.zeros((size, _FACTORS)), np.zeros(n_stats), np.ones(n_stats))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = (),
                 id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
                 max_rows: int = MAX_TRAINING_ROWS) -> QualityModel:
@@ -167,6 +174,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ()
     examples = rows.mapInArrow(partial(_examples, columns=tuple(metadata)),
                                "label int, buckets array<int>, weights array<float>, stats array<double>")
     table = examples.toArrow()
+    if not len(table) and docs.isEmpty():
+        return _untrained(len(metadata))
     if not len(table):
         raise ValueError("no labelled documents to learn from")
     return train(table)

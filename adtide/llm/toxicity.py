@@ -147,6 +147,8 @@ def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
               .unionByName(known.where("__label = 0").orderBy(*order).limit(max_rows)))
     rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select("__label", text_col)
     table = rows.mapInArrow(_word_counts, "toxic int, words array<long>, times array<int>").toArrow()
+    if not len(table) and docs.isEmpty():
+        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([2.0]))
     if not len(table):
         raise ValueError("no labelled documents to learn from")
     return _train(table)

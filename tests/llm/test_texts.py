@@ -13,7 +13,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from adtide.llm import (exact_dedup, jaccard_join, mixing, ngram_lm, pseudonyms, reply_trees,
+import corpus_pipeline
+from adtide.llm import (exact_dedup, jaccard_join, jobs, mixing, ngram_lm, pseudonyms, reply_trees,
                         sentence_pieces, text_quality, toxicity, vector_search)
 
 DOC = "doc_id long, text string, lang string, source string, n_chars long, kept string"
@@ -237,6 +238,14 @@ def test_severity_of_held_out_texts(spark):
     assert all(r.toxic == (300 <= r.doc_id < 600) for r in rows)
 
 
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    documents(spark, ["a"]).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
+    labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    for job in (jobs.severity_job, jobs.quality_job, corpus_pipeline.run):
+        assert job(spark, str(tmp_path)).count() == 0
+
+
 def test_ordinal_thresholds_rise_and_order_the_grades():
     grades = np.repeat([0, 1, 2, 3], 50)
     weights, thresholds = toxicity.fit_ordinal(np.arange(200), np.zeros(200, int), grades + 0.1, grades, 1)
