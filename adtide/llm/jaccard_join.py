@@ -1,7 +1,8 @@
 """Exact join of texts whose sets of word n-grams are similar.
 
 Two texts link when the Jaccard similarity of their sets of hashed n-grams is at
-least a given percentage.  Every link is found:
+least a given percentage.  The result is the connected components of all links; links
+within a component that is already connected are not looked for:
 
 1. Texts with one set are one node; its smallest id stands for all of them.
 2. Sets meet in tiles.  A tile belongs to a band of set sizes, and holds the sets
