@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.llm import (exact_dedup, jaccard_join, mixing, ngram_lm, pseudonyms, sentence_pieces,
-                        text_quality, toxicity, vector_search)
+                        text_quality, toxicity, vector_codes, vector_search)
+from adtide.llm.staging import staged
 from adtide.sources.tables import read_table
 
 #: Key of the pseudonyms where the environment variable PSEUDONYM_KEY names none.
@@ -67,6 +68,17 @@ def nearest_vectors_job(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.nearest(read_table(spark, root, "embeddings"), F.col("id") % 50 == 0)
 
 
+def vector_codes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Code and error of each vector, and the summed error of all vectors with its label."""
+    coded, codebooks = vector_codes.encode_vectors(read_table(spark, root, "embeddings"), keep=("label",))
+    # Written first, so that the join can split the rows of a common label.
+    labels = staged(coded.groupBy("label").agg(F.sum("error").alias("label_error")), "label-errors")
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    return coded.join(labels, coded["label"].eqNullSafe(labels["label"])).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
+
+
 def quality_job(spark: SparkSession, root: str) -> DataFrame:
     """Quality score of each document; a fourth of the labels is held out."""
     docs = read_table(spark, root, "documents")
