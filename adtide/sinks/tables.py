@@ -1,11 +1,11 @@
-"""Warehouse tables: catalog tables over Parquet folders, refreshed safely.
-
-A table is an external catalog table whose location is one *version* folder.
-Overwrites and refreshes write a new version folder and then repoint the
-table, so readers see either the old rows or the new rows, never a half
-written table, and a failed write leaves the table untouched.  Appends add
-files to the current version.  Date-partitioned fact tables replace single
-partitions with dynamic partition overwrite.
+"""Warehouse tables: a catalog view over the current version of each table.
+
+Rows lie in Parquet folders that catalog tables describe, one for each *version* of a table.
+Readers use a view of the table's own name.  Overwrites and refreshes write a new version and
+then replace the view, one catalog step: readers see the old rows or the new ones, also when
+columns change, and a failure at any point leaves the old ones.  Appends add files to the
+current version; columns that appear later are added to its description, and old rows read as
+NULL there.  Columns whose name begins with an underscore are kept but not shown by the view.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtide.session import scratch_path
 
@@ -36,12 +37,29 @@ def union_batches(*batches: DataFrame) -> DataFrame:
         lambda a, b: a.unionByName(b, allowMissingColumns=True), batches)
 
 
-def _with_common_types(stored: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Both tables with columns that differ in type as text."""
-    kinds = dict(new.dtypes)
-    mixed = {c: F.col(f"`{c}`").cast("string") for c, kind in stored.dtypes
-             if kinds.get(c, kind) != kind}
-    return stored.withColumns(mixed), new.withColumns(mixed)
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _misfits(rows: DataFrame, wanted: dict[str, str]) -> set[str]:
+    """Columns with a value that changes when it is cast to the wanted type."""
+    kinds = dict(rows.dtypes)
+    differ = [c for c, kind in wanted.items() if c in kinds and kind not in (kinds[c], "string")]
+    if not differ:
+        return set()
+    tests = []
+    for c in differ:
+        value = F.col(_quoted(c))
+        back = value.try_cast(wanted[c]).try_cast(kinds[c])
+        tests.append(F.bool_or(value.isNotNull() & ~value.eqNullSafe(back)).alias(c))
+    found = rows.agg(*tests).first()
+    return {c for c, misfit in zip(differ, found) if misfit}
+
+
+def _cast_to(rows: DataFrame, wanted: dict[str, str]) -> DataFrame:
+    """Rows with columns of the wanted types (a value that has no such form is NULL)."""
+    return rows.select(*[F.col(_quoted(c)).try_cast(wanted[c]).alias(c) if wanted.get(c, kind) != kind
+                         else F.col(_quoted(c)) for c, kind in rows.dtypes])
 
 
 class Warehouse:
@@ -74,40 +92,47 @@ class Warehouse:
         """Read a table back, optionally without some columns."""
         return self.spark.table(self.name(table)).drop(*drop)
 
-    def _location_of(self, table: str) -> str:
-        row = self.spark.sql(
-            f"DESCRIBE TABLE EXTENDED {self.name(table)}").filter(
-            "col_name = 'Location'").first()
-        return row["data_type"]
+    def _version(self, table: str) -> tuple[str, str]:
+        """The catalog table behind the view, and its folder."""
+        kept = dict(tuple(r) for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
+        return kept["adtide.version"], kept["adtide.path"]
+
+    def stored(self, table: str) -> DataFrame:
+        """All columns of a table, those that its view hides included."""
+        return self.spark.table(self.name(self._version(table)[0]))
 
     def _new_version(self, table: str) -> str:
         return f"{self.location}/{table}/v-{uuid.uuid4().hex[:12]}"
 
-    def _publish(self, table: str, path: str, partition_by: tuple[str, ...] = (),
-                 schema=None) -> None:
-        if self.exists(table) and (partition_by or self._schema_changed(table, path, schema)):
-            # Repointing keeps the old schema and partition layout; recreate
-            # instead (both are catalog operations; the data files stay put).
-            self.spark.sql(f"DROP TABLE {self.name(table)}")
-        if self.exists(table):
-            self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-        elif schema is not None and not partition_by:
-            # The written schema is known, so no file needs to be read.
-            self.spark.catalog.createTable(f"{self.database}.{table}", path=path,
-                                           source="parquet", schema=schema)
+    def _publish(self, table: str, path: str, schema: T.StructType,
+                 partition_by: tuple[str, ...] = ()) -> None:
+        """Describe the rows in ``path`` and let the table's view show them.
+
+        The version before the current one keeps its description, for readers that are
+        about to use it; the one before that loses it.  No data is removed.
+        """
+        version = f"{table}__{uuid.uuid4().hex[:12]}"
+        if partition_by:
+            last = [f for c in partition_by for f in schema if f.name == c]
+            fields = [f for f in schema if f.name not in partition_by] + last
+            columns = ", ".join(f"{_quoted(f.name)} {f.dataType.simpleString()}" for f in fields)
+            self.spark.sql(f"CREATE TABLE {self.name(version)} ({columns}) USING parquet PARTITIONED BY "
+                           f"({', '.join(map(_quoted, partition_by))}) LOCATION '{path}'")
+            self.spark.sql(f"ALTER TABLE {self.name(version)} RECOVER PARTITIONS")
+            schema = T.StructType(fields)
         else:
-            # Partition columns are discovered from the folder layout; the
-            # partitions themselves are then registered with the catalog.
-            self.spark.sql(
-                f"CREATE TABLE {self.name(table)} USING parquet LOCATION '{path}'")
-            if partition_by:
-                self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
-
-    def _schema_changed(self, table: str, path: str, schema=None) -> bool:
-        current = [(f.name, f.dataType) for f in self.spark.table(self.name(table)).schema]
-        written = schema if schema is not None else self.spark.read.parquet(path).schema
-        return current != [(f.name, f.dataType) for f in written]
+            self.spark.catalog.createTable(f"{self.database}.{version}", path=path, source="parquet",
+                                           schema=T.StructType([T.StructField(f.name, f.dataType) for f in schema]))
+        replaced, outdated = "", ""
+        if self.exists(table):
+            kept = dict(tuple(r) for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
+            replaced, outdated = kept["adtide.version"], kept["adtide.replaced"]
+        shown = ", ".join(_quoted(f.name) for f in schema if not f.name.startswith("_"))
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.name(table)} TBLPROPERTIES ('adtide.version' = '{version}', "
+            f"'adtide.path' = '{path}', 'adtide.replaced' = '{replaced}') AS SELECT {shown} FROM {self.name(version)}")
+        if outdated:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.name(outdated)}")
 
     @staticmethod
     def _observed(df: DataFrame, partition_by: tuple[str, ...] = ()
@@ -165,35 +190,50 @@ class Warehouse:
                     partition_by: tuple[str, ...] = ()) -> LoadRecord:
         """Append to or overwrite a table, creating it on first write.
 
-        Rows whose columns or types differ from the stored ones are appended by
-        writing a new version in which both fit (a column of two types becomes
-        text), so the table stays readable and no value is lost.
+        Appended rows take the stored types and partitioning.  Only when a value does not fit
+        its stored type is the table written anew, once, with that column as text.
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"unsupported mode {mode!r}")
-        observed, obs = self._observed(df, partition_by)
         if mode == "append" and self.exists(table):
-            path = self._location_of(table)
-            stored = self.read(table)
-            if dict(stored.dtypes) != dict(df.dtypes) and not partition_by:
-                before = stored.count()
-                merged = union_batches(*_with_common_types(stored, df))
-                written = self.write_table(merged, table, "overwrite")
-                return LoadRecord(table, mode, written.rows - before, len(df.columns))
-            writer = observed.write.mode("append")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(path)
-            self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-            return LoadRecord(table, mode, obs.get["rows"], len(df.columns))
+            return self._add(df, table, "append")
         path = self._new_version(table)
+        observed, obs = self._observed(df, partition_by)
         writer = observed.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self._publish(table, path, partition_by, df.schema)
+        self._publish(table, path, df.schema, partition_by)
         return LoadRecord(table, mode, obs.get["rows"], len(df.columns))
 
+    def _add(self, df: DataFrame, table: str, mode: str) -> LoadRecord:
+        """Add rows to the current version, or replace the partitions that they fill."""
+        version, path = self._version(table)
+        stored = self.spark.table(self.name(version))
+        partition_by = tuple(c.name for c in self.spark.catalog.listColumns(f"{self.database}.{version}")
+                             if c.isPartition)
+        misfits = _misfits(df, dict(stored.dtypes))
+        if misfits:
+            wider = _cast_to(stored, dict.fromkeys(misfits, "string"))
+            self.write_table(wider, table, "overwrite", partition_by)
+            return self._add(df, table, mode)
+        fitting = _cast_to(df, dict(stored.dtypes))
+        for c in partition_by:
+            if c not in fitting.columns:
+                fitting = fitting.withColumn(c, F.lit(None).cast(dict(stored.dtypes)[c]))
+        observed, obs = self._observed(fitting, partition_by)
+        writer = observed.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        added = [f for f in fitting.schema if f.name not in stored.columns]
+        if added:
+            self._publish(table, path, T.StructType([*stored.schema, *added]), partition_by)
+        elif partition_by:
+            self.spark.sql(f"ALTER TABLE {self.name(version)} RECOVER PARTITIONS")
+        self.spark.sql(f"REFRESH TABLE {self.name(self._version(table)[0])}")
+        return LoadRecord(table, "append" if mode == "append" else "partitions", obs.get["rows"], len(df.columns))
+
     def refresh_table(self, table: str, primary: DataFrame,
                       *secondary: DataFrame) -> LoadRecord:
         """Replace a table with a primary feed plus appended secondary feeds.
@@ -209,7 +249,7 @@ class Warehouse:
         rows = obs.get["rows"]
         if rows == 0 and self.exists(table):
             return LoadRecord(table, "kept", 0, len(feed.columns))
-        self._publish(table, path, schema=feed.schema)
+        self._publish(table, path, feed.schema)
         return LoadRecord(table, "refresh", rows, len(feed.columns))
 
     def overwrite_partitions(self, df: DataFrame, table: str,
@@ -217,11 +257,4 @@ class Warehouse:
         """Replace only the partitions present in ``df``; others stay."""
         if not self.exists(table):
             return self.write_table(df, table, "overwrite", partition_by)
-        path = self._location_of(table)
-        observed, obs = self._observed(df, partition_by)
-        (observed.write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).parquet(path))
-        self.spark.sql(f"ALTER TABLE {self.name(table)} RECOVER PARTITIONS")
-        self.spark.sql(f"REFRESH TABLE {self.name(table)}")
-        return LoadRecord(table, "partitions", obs.get["rows"], len(df.columns))
+        return self._add(df, table, "overwrite")

@@ -50,6 +50,56 @@ def test_partition_overwrite_replaces_only_given_days(spark):
     assert sorted((r["v"], r["day"]) for r in wh.read("p").collect()) == [(1, d1), (3, d2)]
 
 
+def test_rows_appended_to_new_partitions_can_be_read(spark):
+    wh = Warehouse(spark)
+    days = [dt.date(2026, 10, d) for d in (1, 2, 3)]
+    wh.write_table(spark.createDataFrame([(1, days[0])], "v int, day date"), "p", "overwrite", ("day",))
+    more = spark.createDataFrame([(2, days[1]), (3, days[2])], "v int, day date")
+    assert wh.write_table(more, "p", "append").rows == 2
+    assert sorted(tuple(r) for r in wh.read("p").collect()) == [(i + 1, d) for i, d in enumerate(days)]
+
+
+def test_append_rewrites_only_for_values_that_do_not_fit(spark):
+    wh = Warehouse(spark)
+    wh.write_table(spark.createDataFrame([(1, "x")], "n long, v string"), "t", "overwrite")
+    first = wh._version("t")
+    wh.write_table(spark.createDataFrame([("2", 5)], "n string, v int"), "t", "append")
+    assert wh._version("t") == first and wh.read("t").dtypes == [("n", "bigint"), ("v", "string")]
+    wh.write_table(spark.createDataFrame([(2.5, "y")], "n double, v string"), "t", "append")
+    assert wh._version("t")[1] != first[1]
+    widened = wh._version("t")
+    wh.write_table(spark.createDataFrame([(3, "z", True)], "n long, v string, w boolean"), "t", "append")
+    assert wh._version("t")[1] == widened[1]
+    assert {tuple(r) for r in wh.read("t").collect()} == {
+        ("1", "x", None), ("2", "5", None), ("2.5", "y", None), ("3", "z", True)}
+
+
+def test_a_failed_publish_leaves_the_old_rows(spark, monkeypatch):
+    wh = Warehouse(spark)
+    wh.write_table(spark.createDataFrame([(1,)], "a int"), "t", "overwrite")
+
+    def fail(*_, **__):
+        raise OSError("the catalog is away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(type(spark.catalog), "createTable", fail)
+        with pytest.raises(OSError):
+            wh.refresh_table("t", spark.createDataFrame([("new",)], "other string"))
+    assert [tuple(r) for r in wh.read("t").collect()] == [(1,)]
+    wh.refresh_table("t", spark.createDataFrame([("new",)], "other string"))
+    assert wh.read("t").columns == ["other"]
+
+
+def test_hidden_columns_are_stored_only(spark):
+    wh = Warehouse(spark)
+    rows = spark.createDataFrame([(1, 7)], "v int, _batch int")
+    wh.write_table(rows, "h", "overwrite", partition_by=("_batch",))
+    for _ in range(2):
+        wh.overwrite_partitions(spark.createDataFrame([(2, 8)], "v int, _batch int"), "h", ("_batch",))
+    assert wh.read("h").columns == ["v"] and wh.read("h").count() == 2
+    assert wh.stored("h").columns == ["v", "_batch"]
+
+
 def test_fact_reload_of_a_day_replaces_that_day_only(spark, odd):
     wh = Warehouse(spark)
     log = spark.read.parquet(f"{odd}/delivery_log.parquet")
@@ -108,14 +158,14 @@ def test_placeholder_row_is_added_once(spark, odd):
 # -- column helpers ----------------------------------------------------------------
 
 def test_strict_casts(spark):
-    values = ["12", "+3", "-4", "12.0", "", " 5", "1e3", "abc", None, "2024-02-30", "2024-01-05"]
+    values = ["12", "+3", "-4", "12.0", "", " 5", "1e3", "abc", None, "2024-02-30", "2024-01-05", "12\n"]
     df = spark.createDataFrame([(v,) for v in values], "v string")
     got = df.select(parsing.to_long("v"), parsing.to_double("v"), parsing.to_date("v")).collect()
     longs = [r[0] for r in got]
     doubles = [r[1] for r in got]
-    assert longs == [12, 3, -4, None, None, None, None, None, None, None, None]
+    assert longs == [12, 3, -4] + [None] * 9
     assert doubles[:7] == [12.0, 3.0, -4.0, 12.0, None, None, 1000.0]
-    assert [r[2] for r in got][-2:] == [None, dt.date(2024, 1, 5)]
+    assert [r[2] for r in got][-3:-1] == [None, dt.date(2024, 1, 5)]
 
 
 def test_demographic_labels_use_trailing_digits(spark):
