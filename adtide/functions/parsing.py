@@ -42,6 +42,11 @@ def to_date(c: Column | str) -> Column:
                   F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def report_date(c: Column | str) -> Column:
+    """date from ``yyyy/MM/dd`` or ``yyyy-MM-dd``, as reports write it; NULL otherwise."""
+    return to_date(F.regexp_replace(_col(c), r"^([0-9]{4})/([0-9]{2})/([0-9]{2})\z", "$1-$2-$3"))
+
+
 def cast_text(c: Column | str, spark_type: str) -> Column:
     """Cast text to a warehouse type with the strict rules above."""
     t = spark_type.lower()

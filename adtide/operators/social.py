@@ -321,7 +321,7 @@ def infer_numeric(rows: DataFrame, exclude: tuple[str, ...] = ("report",)) -> Da
     """
     names = [f.name for f in rows.schema.fields
              if isinstance(f.dataType, T.StringType) and f.name not in exclude]
-    number = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+    number = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
     aggs = []
     for i, name in enumerate(names):
         c = F.col(name)

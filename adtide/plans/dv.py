@@ -20,7 +20,8 @@ from adtide.functions.parsing import strip_text
 from adtide.operators import framing, mail
 from adtide.operators.joins import bounded_broadcast
 from adtide.plans.common import DEFAULT_RUN_DAY
-from adtide.sinks.reports import registry_names, table_cells, write_report_tables
+from adtide.sinks.reports import (declared_tables, is_misfit, registry_names, table_cells,
+                                  write_report_tables)
 from adtide.sinks.tables import LoadRecord, Warehouse
 from adtide.sources.tables import read_table
 
@@ -98,13 +99,26 @@ def check_column_count_job(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("ok", F.col("header_width") == F.col("registry_width"))
 
 
-def dv_documents(docs: DataFrame, routes: DataFrame) -> DataFrame:
-    """Each document with its target, skip reason and parsed data records."""
+def dv_documents(docs: DataFrame, routes: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Each document with its target, skip reason and parsed data records.
+
+    With ``targets``, the declared columns of the target tables, a document must also name a
+    declared table and have a header of the declared width; ``types`` has the declared types.
+    """
     matched = with_target(docs, routes, DV_GROUPS)
+    known = F.col("table_name").isNotNull()
+    if targets is not None:
+        declared = declared_tables(targets).select(
+            F.lower("table_name").alias("declared_name"), F.col("columns.type").alias("types"))
+        matched = matched.join(bounded_broadcast(declared), F.lower("table_name") == F.col("declared_name"), "left")
+        known = F.col("declared_name").isNotNull()
+        matched = matched.withColumn("table_name", F.when(known, F.col("table_name")))
     parsed = framing.with_table_records(framing.with_mail_body(matched))
-    reason = (F.when(F.col("text").contains(framing.NO_DATA_MARKER), F.lit("no_data_marker"))
-              .when(F.col("table_name").isNull(), F.lit("unregistered"))
-              .when(F.size("records") == 0, F.lit("no_data_rows")))
+    reason = (F.when(F.col("text").contains(framing.NO_DATA_MARKER), F.lit("no_data"))
+              .when(~known, F.lit("unregistered"))
+              .when(F.size("records") == 0, F.lit("empty")))
+    if targets is not None:
+        reason = reason.when(F.size("header") != F.size("types"), F.lit("column_count"))
     return parsed.withColumn("skip_reason", reason)
 
 
@@ -122,17 +136,23 @@ def dv_records(documents: DataFrame) -> DataFrame:
 
 
 def run_dv_job(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
-               as_of: dt.date = DEFAULT_RUN_DAY
+               as_of: dt.date = DEFAULT_RUN_DAY, check_width: bool = False
                ) -> tuple[DataFrame, list[LoadRecord], Warehouse]:
     """Run the DV job once: staged documents, the table loads, the warehouse.
 
-    The documents it skips are added to ``dv_skipped_documents`` with their reason.
+    Tables get the names and types declared for them.  With ``check_width``, documents whose
+    header is wider or narrower than their declared table are skipped too; without it, fields
+    beyond the declared columns are kept as ``column_<position>``.  The documents it skips are added to ``dv_skipped_documents`` with their reason.
     """
     warehouse = warehouse or Warehouse(spark)
     routes = _routes(spark, root)
-    documents = warehouse.stage(dv_documents(_docs(spark, root), routes), "dv_documents")
+    targets = read_table(spark, root, "target_columns")
+    declared = {r["table_name"].lower(): [(c["name"], c["type"]) for c in r["columns"]]
+                for r in declared_tables(targets).collect()}  # a small registry
+    documents = warehouse.stage(dv_documents(
+        _docs(spark, root), routes, targets if check_width else None), "dv_documents")
     loads = write_report_tables(warehouse, dv_records(documents), registry_names(routes),
-                                lambda table: "refresh", SOURCE_COLUMN)
+                                lambda table: "refresh", SOURCE_COLUMN, declared=declared)
     warehouse.record_loads("dv", as_of, loads)
     warehouse.write_table(
         skipped_documents(documents).select(F.lit(as_of).cast("date").alias("as_of"), "*"),
@@ -157,6 +177,26 @@ def loaded_documents(documents: DataFrame) -> DataFrame:
         "doc_id", "table_name", F.size("records").cast("bigint").alias("data_rows"))
 
 
+def target_audit(documents: DataFrame) -> DataFrame:
+    """Per document: its table, why it was skipped, and how its cells fit the declared columns."""
+    records = documents.filter(F.col("skip_reason").isNull()).select(
+        "doc_id", "types", F.explode_outer("records").alias("_record"))
+    fields = records.select("doc_id", "types", F.transform(
+        csv_fields(F.col("_record")), lambda v: framing.nullify(v)).alias("_fields"))
+    wrong = F.filter("_fields", lambda v, i: is_misfit(v, F.get("types", i)))
+    counts = fields.groupBy("doc_id").agg(F.count("*").alias("data_rows"), F.sum(F.size(wrong)).alias("misfits"))
+    return documents.join(counts, "doc_id", "left").select(
+        "doc_id", "table_name", F.col("skip_reason").alias("reason"),
+        F.coalesce("data_rows", F.lit(0)).cast("bigint").alias("data_rows"),
+        F.coalesce("misfits", F.lit(0)).cast("bigint").alias("misfits"))
+
+
+def dv_target_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    """Load the DV reports that match their declared tables; one audit row per document."""
+    documents, _, _ = run_dv_job(spark, root, check_width=True)
+    return target_audit(documents)
+
+
 def dv_table_contents_job(spark: SparkSession, root: str) -> DataFrame:
     """Every DV target table as a reader sees it, one row per cell."""
     _, loads, warehouse = run_dv_job(spark, root)

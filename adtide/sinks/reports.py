@@ -1,8 +1,9 @@
 """Writing parsed report records into their registered tables.
 
 Report records arrive as ``(table_name, source id, record_no, fields)``
-rows.  Each table's columns are named by registry position (lower case,
-spaces removed) and typed with the narrowest type every stored cell fits:
+rows.  Where a table's columns are declared, its rows take the declared names and types by
+position, and a cell that its column can't hold is NULL.  Other tables' columns are named by
+registry position (lower case, spaces removed) and typed with the narrowest type every stored cell fits:
 integer, decimal, date or text.  A type fits only if it keeps what the cell says:
 leading zeros, very long numbers and impossible dates stay text.  Fields beyond
 the registered columns are stored as ``column_<position>``.  The records are staged once under the work
@@ -18,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adtide.functions.parsing import cast_text, report_date
 from adtide.operators.mail import registry_columns
 from adtide.sinks.tables import LoadRecord, Warehouse
 
@@ -29,6 +31,33 @@ CELL_TYPES = (
 )
 
 
+#: Declared column types and the Spark types of their cells; any other type is text.
+DECLARED_TYPES = {"STRING": "string", "INTEGER": "bigint", "FLOAT": "double", "DATE": "date",
+                  "DATETIME": "timestamp_ntz"}
+
+
+def declared_cell(value: Column, spark_type: str) -> Column:
+    """A report cell as its declared column holds it; NULL if it can't."""
+    if spark_type in ("date", "timestamp_ntz"):
+        return report_date(value).cast(spark_type)
+    return cast_text(value, spark_type)
+
+
+def is_misfit(value: Column, spark_type: Column) -> Column:
+    """Whether a filled cell does not fit a column of the named type (no column: NULL)."""
+    wrong = F.when(spark_type.isNull(), True)
+    for kind in ("bigint", "double", "date", "timestamp_ntz"):
+        wrong = wrong.when(spark_type == kind, declared_cell(value, kind).isNull())
+    return value.isNotNull() & wrong.otherwise(False)
+
+
+def declared_tables(targets: DataFrame) -> DataFrame:
+    """One row per declared table with its columns in order: ``columns`` of name and Spark type."""
+    kind = F.coalesce(*[F.when(F.col("column_type") == k, v) for k, v in DECLARED_TYPES.items()], F.lit("string"))
+    column = F.struct("position", F.col("column_name").alias("name"), kind.alias("type"))
+    return targets.groupBy("table_name").agg(F.sort_array(F.collect_set(column)).alias("columns"))
+
+
 def infer_cell_types(rows: DataFrame) -> DataFrame:
     """Per table and position, which type tests every non-NULL cell passes,
     and how many non-NULL cells there are (no cell: the column is text)."""
@@ -71,9 +100,11 @@ def write_report_tables(warehouse: Warehouse, records: DataFrame,
                         columns: dict[str, list[str]],
                         policy: Callable[[str], str],
                         source_column: str,
-                        parallel_writes: int = 8) -> list[LoadRecord]:
+                        parallel_writes: int = 8,
+                        declared: dict[str, list[tuple[str, str]]] | None = None
+                        ) -> list[LoadRecord]:
     """Write each table's records once: ``policy(table)`` is ``append`` or
-    ``refresh``.  Only the per-column type summary and the list of tables
+    ``refresh``.  ``declared`` has the columns (name, Spark type) of tables, by lower-case name.  Only the per-column type summary and the list of tables
     reach the driver."""
     rows = warehouse.stage(records, "report_records", partition_by=("table_name",))
     types: dict[tuple[str, int], str] = {}
@@ -85,12 +116,15 @@ def write_report_tables(warehouse: Warehouse, records: DataFrame,
     targets = sorted(targets_seen)
 
     def write(table: str) -> LoadRecord:
-        names = columns.get(table, [])
+        fixed = (declared or {}).get(table.lower(), [])
+        names = [name for name, _ in fixed] or columns.get(table, [])
         width = max([p + 1 for t, p in types if t == table and p is not None], default=0)
         names = unique_names([*names, *[f"column_{i + 1}" for i in range(len(names), width)]])
         part = rows.filter(F.col("table_name") == table)
-        select = [typed_cell(F.get(F.col("fields"), i), types.get((table, i), "string"))
-                  .alias(name) for i, name in enumerate(names)]
+        cells = [F.get(F.col("fields"), i) for i in range(len(names))]
+        select = [declared_cell(cell, fixed[i][1]).alias(name) if i < len(fixed)
+                  else typed_cell(cell, types.get((table, i), "string")).alias(name)
+                  for i, (name, cell) in enumerate(zip(names, cells))]
         frame = part.select(*select, source_column)
         if policy(table) == "append":
             return warehouse.write_table(frame, table, "append")
