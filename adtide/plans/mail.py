@@ -62,12 +62,17 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataF
 def mail_outcomes(messages: DataFrame, attachments: DataFrame, routes: DataFrame,
                   as_of: dt.date = DEFAULT_RUN_DAY,
                   labels: tuple[str, ...] = REPORT_LABELS,
-                  max_hour: int = 17) -> DataFrame:
+                  max_hour: int = 17, every_day: bool = False) -> DataFrame:
     """One row per message under the labels with its outcome and, for loadable
-    mail, the cut table body and its records."""
+    mail, the cut table body and its records.
+
+    Mail is fresh on the run day only or, with ``every_day``, on the day of its own stamp up
+    to the run day: the outcome it had in that day's run.
+    """
     env = mail.envelopes(mail.under_labels(messages, labels))
     routed = mail.route(env, routes)
-    fresh = (F.col("stamp_date") == F.lit(as_of)) & (F.col("stamp_hour") <= max_hour)
+    due = F.col("stamp_date") <= F.lit(as_of) if every_day else F.col("stamp_date") == F.lit(as_of)
+    fresh = due & (F.col("stamp_hour") <= max_hour)
     routed = routed.withColumn("fresh", F.coalesce(fresh, F.lit(False)))
     candidate = (F.col("reject_reason").isNull() & (F.col("route_group") != "unknown")
                  & F.col("fresh"))
@@ -98,27 +103,34 @@ def loaded_reports(outcomes: DataFrame) -> DataFrame:
         F.size("records").cast("bigint").alias("data_rows"))
 
 
-def floodlight_winners(outcomes: DataFrame) -> DataFrame:
-    """Per floodlight table, the loaded report with the latest file stamp
-    (date and time), ties by greater message id."""
-    flood = outcomes.filter((F.col("outcome") == "loaded")
-                            & (F.col("route_group") == FLOODLIGHT_GROUP))
-    best = flood.groupBy("table_name").agg(
-        F.max(F.struct("stamp_date", "stamp_time", "id")).alias("_w"))
-    return best.select("table_name", F.col("_w.id").alias("id"))
+def current_reports(reports: DataFrame) -> DataFrame:
+    """The loaded reports whose rows are in their tables after the runs of all their days.
 
+    ``reports`` has ``id``, ``table_name``, ``route_group``, ``stamp_date`` and ``stamp_time``.
+    History tables hold every report; any other table those of the last day on which one came,
+    and if that is floodlight mail, only the one with the latest stamp (ties: greater id).  All
+    of this is two small aggregates, however many days there are.
+    """
+    is_history = F.col("table_name").isin(*HISTORY_TABLES)
+    newest = reports.groupBy("table_name").agg(F.max("stamp_date").alias("_day"))
+    latest = reports.filter(F.col("route_group") == FLOODLIGHT_GROUP).groupBy("table_name").agg(
+        F.max(F.struct("stamp_date", "stamp_time", "id")).alias("_latest"))
+    joined = reports.join(newest, "table_name").join(latest, "table_name", "left")
+    keeps = (F.col("route_group") != FLOODLIGHT_GROUP) | (F.col("id") == F.col("_latest.id"))
+    return joined.filter(is_history | ((F.col("stamp_date") == F.col("_day")) & keeps)) \
+        .select(*reports.columns)
 
-def table_rows(outcomes: DataFrame) -> DataFrame:
-    """Data records of the mail to write, one row each, with their fields.
 
-    Floodlight tables keep only their winning report.
-    """
+def _stamped(outcomes: DataFrame) -> DataFrame:
+    return outcomes.filter(F.col("outcome") == "loaded").select(
+        "id", "table_name", "route_group", "stamp_date", "stamp_time",
+        F.size("records").cast("bigint").alias("data_rows"))
+
+
+def table_rows(outcomes: DataFrame) -> DataFrame:
+    """Data records of the reports that their tables hold, one row each, with their fields."""
     loaded = outcomes.filter(F.col("outcome") == "loaded")
-    winners = floodlight_winners(outcomes)
-    flood = loaded.filter(F.col("route_group") == FLOODLIGHT_GROUP) \
-        .join(winners, ["table_name", "id"], "left_semi")
-    rest = loaded.filter(F.col("route_group") != FLOODLIGHT_GROUP)
-    chosen = rest.unionByName(flood)
+    chosen = loaded.join(current_reports(_stamped(outcomes)).select("id"), "id", "left_semi")
     recs = chosen.select("table_name", "id",
                          F.posexplode_outer("records").alias("_r", "_record")) \
         .filter(F.col("_r").isNotNull())
@@ -129,25 +141,34 @@ def table_rows(outcomes: DataFrame) -> DataFrame:
         .alias("fields"))
 
 
+def table_policy(table: str) -> str:
+    """History tables append, others refresh."""
+    return "append" if table in HISTORY_TABLES else "refresh"
+
+
 def write_mail_tables(spark: SparkSession, outcomes: DataFrame, routes: DataFrame,
                       warehouse: Warehouse) -> list[LoadRecord]:
-    """One write per target table: history tables append, others refresh."""
-    def policy(table: str) -> str:
-        return "append" if table in HISTORY_TABLES else "refresh"
+    """One write per target table."""
     return write_report_tables(warehouse, table_rows(outcomes),
-                               registry_names(routes), policy, SOURCE_COLUMN)
+                               registry_names(routes), table_policy, SOURCE_COLUMN)
 
 
 def run_mail_job(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
-                 as_of: dt.date = DEFAULT_RUN_DAY) -> MailRun:
-    """Run the mail job once and write its tables."""
+                 as_of: dt.date = DEFAULT_RUN_DAY, every_day: bool = False) -> MailRun:
+    """Run the mail job once and write its tables.
+
+    With ``every_day`` the result is that of one run for each day up to ``as_of``: history
+    tables gain the reports of all days, the others hold those of their last one.
+    """
     messages, attachments, routes = _inputs(spark, root)
     warehouse = warehouse or Warehouse(spark)
-    outcomes = mail_outcomes(messages, attachments, routes, as_of)
+    outcomes = mail_outcomes(messages, attachments, routes, as_of, every_day=every_day)
     run = warehouse.stage(outcomes, "mail_outcomes")
     loads = write_mail_tables(spark, run, routes, warehouse)
-    # One audit record per run, and the threads the mailbox should retire.
-    audit = load_audit(run).withColumn("as_of", F.lit(as_of))
+    # One audit record per run day, and the threads the mailbox should retire.
+    day = F.coalesce(F.when(F.col("fresh"), F.col("stamp_date")), F.lit(as_of)).alias("as_of")
+    audit = load_audit(run.withColumn("as_of", day), ["as_of"]).select(
+        "kind", "name", "messages", "data_rows", "as_of")
     warehouse.write_table(audit, "mail_load_audit", "append")
     threads = run.filter(F.col("reject_reason").isNull()).select(
         F.col("threadId").alias("thread_id")).distinct().withColumn("as_of", F.lit(as_of))
@@ -162,16 +183,17 @@ def mail_reports_load_job(spark: SparkSession, root: str,
     return loaded_reports(run_mail_job(spark, root, as_of=as_of).outcomes)
 
 
-def load_audit(outcomes: DataFrame) -> DataFrame:
-    """Rows loaded per target table and messages rejected per reason."""
-    loaded = outcomes.filter(F.col("outcome") == "loaded").groupBy("table_name").agg(
+def load_audit(outcomes: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """Rows loaded per target table and messages rejected per reason (and per column ``by``)."""
+    by = by or []
+    loaded = outcomes.filter(F.col("outcome") == "loaded").groupBy("table_name", *by).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.size("records")).cast("bigint").alias("data_rows"))
-    tables = loaded.select(F.lit("table").alias("kind"),
+    tables = loaded.select(*by, F.lit("table").alias("kind"),
                            F.col("table_name").alias("name"), "messages", "data_rows")
-    rejects = outcomes.filter(F.col("outcome") != "loaded").groupBy("outcome").agg(
+    rejects = outcomes.filter(F.col("outcome") != "loaded").groupBy("outcome", *by).agg(
         F.count(F.lit(1)).alias("messages")).select(
-        F.lit("reject").alias("kind"), F.col("outcome").alias("name"), "messages",
+        *by, F.lit("reject").alias("kind"), F.col("outcome").alias("name"), "messages",
         F.lit(0).cast("bigint").alias("data_rows"))
     return tables.unionByName(rejects)
 
@@ -201,11 +223,8 @@ def write_routed_job(spark: SparkSession, root: str,
         loads = write_mail_tables(spark, run, routes, warehouse)
     sizes = loaded_reports(run).select(
         F.col("message_id").alias(SOURCE_COLUMN), "table_name", "data_rows")
-    held = spark.createDataFrame([], f"{SOURCE_COLUMN} string, _rows bigint, "
-                                     "table_name string")
-    for r in loads:
-        held = held.unionByName(warehouse.read(r.table).groupBy(SOURCE_COLUMN).agg(
-            F.count(F.lit(1)).alias("_rows")).withColumn("table_name", F.lit(r.table)))
+    held = held_reports(warehouse, [r.table for r in loads]).withColumnsRenamed(
+        {"message_id": SOURCE_COLUMN, "data_rows": "_rows"})
     joined = held.join(sizes, ["table_name", SOURCE_COLUMN])
     return joined.select(
         "table_name", F.col(SOURCE_COLUMN).alias("message_id"),
@@ -213,6 +232,52 @@ def write_routed_job(spark: SparkSession, root: str,
         "data_rows")
 
 
+def held_reports(warehouse: Warehouse, tables: list[str]) -> DataFrame:
+    """Rows that each message has in the stored tables."""
+    held = warehouse.spark.createDataFrame([], "table_name string, message_id string, data_rows bigint")
+    for table in tables:
+        held = held.unionByName(warehouse.read(table).groupBy(F.col(SOURCE_COLUMN).alias("message_id")).agg(
+            F.count(F.lit(1)).alias("data_rows")).withColumn("table_name", F.lit(table)))
+    return held
+
+
+def mail_backfill_job(spark: SparkSession, root: str,
+                      as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Load the mail of all days into one warehouse; what each table then holds, and since when."""
+    run = run_mail_job(spark, root, as_of=as_of, every_day=True)
+    days = run.outcomes.select(F.col("id").alias("message_id"), F.col("stamp_date").alias("run_day"))
+    return held_reports(run.warehouse, [r.table for r in run.loads]).join(days, "message_id").select(
+        "table_name", "message_id", "run_day", "data_rows")
+
+
+def floodlight_tables_job(spark: SparkSession, root: str,
+                          as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Run the mail job; the message that each floodlight table holds, with its file stamp."""
+    run = run_mail_job(spark, root, as_of=as_of)
+    reports = run.outcomes.filter((F.col("outcome") == "loaded") & (F.col("route_group") == FLOODLIGHT_GROUP)) \
+        .select(F.col("id").alias("message_id"), F.concat_ws(
+            "_", F.date_format("stamp_date", "yyyyMMdd"), "stamp_time").alias("stamp"))
+    return held_reports(run.warehouse, [r.table for r in run.loads]).join(reports, "message_id").select(
+        "table_name", "message_id", "stamp", "data_rows")
+
+
+def report_coverage_job(spark: SparkSession, root: str,
+                        as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Per registered report: whether it loaded on the run day, and when it last came."""
+    messages, attachments, routes = _inputs(spark, root)
+    outcomes = mail_outcomes(messages, attachments, routes, as_of)
+    came = outcomes.filter(F.col("reject_reason").isNull()).groupBy("report_id").agg(
+        F.count_if(F.col("outcome") == "loaded").alias("loaded"),
+        F.max(F.when(F.col("stamp_date") <= F.lit(as_of), F.col("stamp_date"))).alias("last_stamp"))
+    registered = routes.groupBy("report_id").agg(F.min(F.struct("priority", "table_name")).alias("_entry"))
+    loaded = F.coalesce("loaded", F.lit(0))
+    status = F.when(loaded > 0, "loaded").when(F.col("last_stamp") == F.lit(as_of), "not_loaded") \
+        .otherwise("missing")
+    return registered.join(came, "report_id", "left").select(
+        "report_id", mail.table_name_of(F.col("_entry.table_name")).alias("table_name"),
+        status.alias("status"), loaded.alias("loaded"), "last_stamp")
+
+
 def mail_table_contents_job(spark: SparkSession, root: str,
                             as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Every loaded mail table as a reader sees it, one row per cell."""

@@ -23,6 +23,8 @@ from adtide.functions.parsing import cast_text, report_date
 from adtide.operators.mail import registry_columns
 from adtide.sinks.tables import LoadRecord, Warehouse
 
+#: Hidden column of appended rows: the streaming batch that wrote them.
+BATCH_COLUMN = "_batch"
 # Type tests, narrowest first, and the Spark type a column of such cells gets.
 CELL_TYPES = (
     ("bigint", r"^[+-]?(0|[1-9][0-9]{0,17})\z"),
@@ -101,10 +103,11 @@ def write_report_tables(warehouse: Warehouse, records: DataFrame,
                         policy: Callable[[str], str],
                         source_column: str,
                         parallel_writes: int = 8,
-                        declared: dict[str, list[tuple[str, str]]] | None = None
-                        ) -> list[LoadRecord]:
+                        declared: dict[str, list[tuple[str, str]]] | None = None,
+                        batch: int | None = None) -> list[LoadRecord]:
     """Write each table's records once: ``policy(table)`` is ``append`` or
-    ``refresh``.  ``declared`` has the columns (name, Spark type) of tables, by lower-case name.  Only the per-column type summary and the list of tables
+    ``refresh``.  ``declared`` has the columns (name, Spark type) of tables, by lower-case name.
+    With a ``batch`` number, appended rows replace those of an earlier try of the same batch.  Only the per-column type summary and the list of tables
     reach the driver."""
     rows = warehouse.stage(records, "report_records", partition_by=("table_name",))
     types: dict[tuple[str, int], str] = {}
@@ -126,6 +129,9 @@ def write_report_tables(warehouse: Warehouse, records: DataFrame,
                   else typed_cell(cell, types.get((table, i), "string")).alias(name)
                   for i, (name, cell) in enumerate(zip(names, cells))]
         frame = part.select(*select, source_column)
+        if policy(table) == "append" and batch is not None:
+            return warehouse.overwrite_partitions(
+                frame.withColumn(BATCH_COLUMN, F.lit(batch)), table, (BATCH_COLUMN,))
         if policy(table) == "append":
             return warehouse.write_table(frame, table, "append")
         return warehouse.refresh_table(table, frame)

@@ -191,7 +191,7 @@ class Warehouse:
         """Append to or overwrite a table, creating it on first write.
 
         Appended rows take the stored types and partitioning.  Only when a value does not fit
-        its stored type is the table written anew, once, with that column as text.
+        its stored type is the table written anew, once, with a type that fits both (text at worst).
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"unsupported mode {mode!r}")
@@ -214,8 +214,9 @@ class Warehouse:
                              if c.isPartition)
         misfits = _misfits(df, dict(stored.dtypes))
         if misfits:
-            wider = _cast_to(stored, dict.fromkeys(misfits, "string"))
-            self.write_table(wider, table, "overwrite", partition_by)
+            new = {c: kind for c, kind in df.dtypes if c in misfits}
+            new |= dict.fromkeys(_misfits(stored, new), "string")
+            self.write_table(_cast_to(stored, new), table, "overwrite", partition_by)
             return self._add(df, table, mode)
         fitting = _cast_to(df, dict(stored.dtypes))
         for c in partition_by:

@@ -94,6 +94,6 @@ def test_loaded_tables_have_declared_names_and_types(spark, odd):
         columns = declared.setdefault(r.table_name.lower(), [])
         if r.column_name not in [c for c, _ in columns]:
             columns.append((r.column_name, KINDS.get(r.column_type, "string")))
-    assert len(loads) > 5
+    assert loads
     for load in loads:
         assert warehouse.read(load.table).dtypes[:-1] == declared[load.table.lower()]

@@ -207,6 +207,46 @@ def test_routed_tables_hold_each_report_once_or_twice(spark, odd):
     assert len({r["table_name"] for r in flood}) == len(flood)
 
 
+def test_backfill_holds_what_daily_runs_leave(spark, odd, mailbox):
+    messages = mailbox[0]
+    env = {r["id"]: r for r in mail.envelopes(mail.under_labels(messages, REPORT_LABELS)).collect()}
+    held = {}
+    for day in sorted({str(e["stamp_date"]) for e in env.values() if e["stamp_date"] and not e["reject_reason"]}):
+        tables = {}
+        for mid, (outcome, loaded) in py_outcomes(spark, odd, mailbox, day).items():
+            if outcome == "loaded" and day <= "2026-11-01":
+                tables.setdefault(loaded[0], []).append((mid, loaded[1], loaded[2]))
+        for table, reports in tables.items():
+            if reports[0][1] == "floodlight":
+                reports = [max(reports, key=lambda r: (env[r[0]]["stamp_time"], r[0]))]
+            kept = held.get(table, {}) if table in mail_job.HISTORY_TABLES else {}
+            held[table] = kept | {mid: (day, rows) for mid, _, rows in reports}
+    found = {(r.table_name, r.message_id): (str(r.run_day), r.data_rows)
+             for r in mail_job.mail_backfill_job(spark, odd).collect()}
+    assert found == {(t, m): v for t, reports in held.items() for m, v in reports.items()}
+
+
+def test_coverage_and_floodlight_tables(spark, odd, mailbox):
+    messages, _, routes, _, _ = mailbox
+    env = {r["id"]: r for r in mail.envelopes(mail.under_labels(messages, REPORT_LABELS)).collect()}
+    loaded = {m: v[1] for m, v in py_outcomes(spark, odd, mailbox).items() if v[0] == "loaded"}
+    found = {r.report_id: tuple(r)[2:] for r in mail_job.report_coverage_job(spark, odd).collect()}
+    for report_id in {r.report_id for r in routes.collect()}:
+        mails = [e for e in env.values() if e.report_id == report_id and not e.reject_reason]
+        count = sum(e.id in loaded for e in mails)
+        last = max((e.stamp_date for e in mails if str(e.stamp_date) <= "2026-11-01"), default=None)
+        status = "loaded" if count else "not_loaded" if str(last) == "2026-11-01" else "missing"
+        assert found.pop(report_id) == (status, count, last)
+    assert not found
+    best = {}
+    for m, (table, group, rows) in loaded.items():
+        if group == "floodlight":
+            stamp = f"{env[m].stamp_date:%Y%m%d}_{env[m].stamp_time}"
+            best[table] = max(best.get(table, ("",)), (stamp, m, rows))
+    assert {r.table_name: (r.stamp, r.message_id, r.data_rows)
+            for r in mail_job.floodlight_tables_job(spark, odd).collect()} == best
+
+
 def test_cm_body_cuts_between_markers(spark):
     # Invented CM report text.
     text = ("Daily delivery\nReport Fields\nold\nReport Fields\nDate,Campaign\n"

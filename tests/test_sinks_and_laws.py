@@ -71,7 +71,7 @@ def test_append_rewrites_only_for_values_that_do_not_fit(spark):
     wh.write_table(spark.createDataFrame([(3, "z", True)], "n long, v string, w boolean"), "t", "append")
     assert wh._version("t")[1] == widened[1]
     assert {tuple(r) for r in wh.read("t").collect()} == {
-        ("1", "x", None), ("2", "5", None), ("2.5", "y", None), ("3", "z", True)}
+        (1.0, "x", None), (2.0, "5", None), (2.5, "y", None), (3.0, "z", True)}
 
 
 def test_a_failed_publish_leaves_the_old_rows(spark, monkeypatch):
