@@ -41,13 +41,17 @@ class ReportSpec:
 
     ``mapping`` lists ``(source, target, warehouse type)`` in table order;
     sources are flattened ``parent__leaf`` names.  ``decode`` optionally adds
-    a decoded demographic column ``(source, target, dimension)``.
+    a decoded demographic column ``(source, target, dimension)``.  Rows without a positive
+    ``positive`` column are left out.  Text is stored
+    as it is with ``keeps_empty_text``; otherwise empty text is NULL.
     """
 
     table: str
     days: int
     mapping: tuple[tuple[str, str, str], ...]
     decode: tuple[str, str, str] | None = None
+    positive: str | None = None
+    keeps_empty_text: bool = False
 
 
 _IDENTITY = (
@@ -118,6 +122,30 @@ DEMOGRAPHIC_AGE = ReportSpec(
     decode=("ageRangeView__resourceName", "age_range", "age_range"),
 )
 
+KEYWORDS_METRIC = ReportSpec(
+    table="keywords_metric",
+    days=20,
+    mapping=(
+        ("customer__descriptiveName", "client_name", "STRING"),
+        ("customer__id", "client_id", "STRING"),
+        ("customer__currencyCode", "currency", "STRING"),
+        ("campaign__id", "campaign_id", "STRING"),
+        ("adGroup__id", "ad_group_id", "STRING"),
+        ("segments__date", "date", "DATE"),
+        ("adGroupCriterion__displayName", "keyword", "STRING"),
+        ("adGroupCriterion__negative", "negative", "boolean"),
+        ("metrics__costMicros", "cost_micros", "INTEGER"),
+        ("metrics__impressions", "impressions", "INTEGER"),
+        ("metrics__clicks", "clicks", "INTEGER"),
+        ("metrics__videoViews", "video_views", "INTEGER"),
+        ("metrics__interactions", "interactions", "INTEGER"),
+        ("metrics__conversions", "conversions", "FLOAT"),
+        ("metrics__allConversions", "all_conversions", "FLOAT"),
+    ),
+    positive="cost_micros",
+    keeps_empty_text=True,
+)
+
 # Reports the live Ads job unloads, in order.
 LIVE_REPORTS = (MAIN_METRIC_DAILY, DEMOGRAPHIC_GENDER, DEMOGRAPHIC_AGE)
 
@@ -219,12 +247,19 @@ def load_report(results: DataFrame, accounts: DataFrame, spec: ReportSpec,
     """Rows of one Ads warehouse table, typed by the report's mapping."""
     rows = date_window(results.filter(F.col("report") == spec.table), as_of, spec.days)
     rows = for_active_accounts(rows, accounts).dropDuplicates()
-    flat = flatten_structs(rows)
-    cols = apply_mapping_columns(spec.mapping, flat.columns)
+    if spec.keeps_empty_text:
+        flat = rows.select(*[F.col(source.replace("__", ".")).cast("string").alias(source)
+                             for source, _, _ in spec.mapping])
+        cols = [cast_text(source, WAREHOUSE_TYPES.get(kind, kind)).alias(target)
+                for source, target, kind in spec.mapping]
+    else:
+        flat = flatten_structs(rows)
+        cols = apply_mapping_columns(spec.mapping, flat.columns)
     if spec.decode is not None:
         source, target, dimension = spec.decode
         cols.append(decode_label(blank_to_null(F.col(source)), dimension).alias(target))
-    return flat.select(*cols)
+    typed = flat.select(*cols)
+    return typed.filter(F.col(spec.positive) > 0) if spec.positive else typed
 
 
 def decode_demographics(results: DataFrame) -> DataFrame:

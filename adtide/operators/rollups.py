@@ -166,15 +166,24 @@ INSIGHT_GRAINS = (
 )
 
 
+def _per_person(facts: DataFrame, *keys: str) -> DataFrame:
+    """Impressions, clicks, link clicks and cost of each person within the keys."""
+    return facts.groupBy(*keys, "user_id").agg(
+        count_type("impression").alias("imp"),
+        count_type("click", "link_click").alias("clk"),
+        count_type("link_click").alias("lnk"),
+        F.sum("cost_micros").alias("cost"))
+
+
 def insights_rollup(log: DataFrame, as_of: dt.date | str, days: int = 90,
                     grains: Sequence[tuple[str, bool, bool]] = INSIGHT_GRAINS
                     ) -> DataFrame:
     """Social insights at ad-set or campaign level, daily or whole window.
 
     Reach and unique clicks are distinct people, so whole-window rows are
-    computed from the facts, never summed from daily rows.  Each fact is
-    tagged with the grains it belongs to, reduced per (grain, person) and then
-    per grain; both steps aggregate map-side before shuffling.
+    computed from the facts, never summed from daily rows.  Events are first
+    reduced to one row per ad set, day and person; those rows, not the events, are
+    repeated for each grain, then reduced per (grain, person) and per grain.
     """
     first, last = lookback_bounds(as_of, days)
     facts = window_facts(
@@ -189,15 +198,10 @@ def insights_rollup(log: DataFrame, as_of: dt.date | str, days: int = 90,
             (F.col("event_date") if daily else F.lit(first)).alias("date_start"),
             (F.col("event_date") if daily else F.lit(last)).alias("date_stop"))
         for name, keep_adset, daily in grains])
-    tagged = facts.select(
-        "campaign_id", "user_id", "event_type", "cost_micros",
-        F.inline(grain_rows))
+    tagged = _per_person(facts, "campaign_id", "ad_group_id", "event_date").select(
+        "campaign_id", "user_id", "imp", "clk", "lnk", "cost", F.inline(grain_rows))
     keys = ["report", "campaign_id", "adset_id", "date_start", "date_stop"]
-    per_person = tagged.groupBy(*keys, "user_id").agg(
-        count_type("impression").alias("imp"),
-        count_type("click", "link_click").alias("clk"),
-        count_type("link_click").alias("lnk"),
-        F.sum("cost_micros").alias("cost"))
+    per_person = tagged.groupBy(*keys, "user_id").agg(*[F.sum(c).alias(c) for c in ("imp", "clk", "lnk", "cost")])
     rolled = per_person.groupBy(*keys).agg(
         F.sum("imp").alias("impressions"),
         F.count(F.when(F.col("imp") > 0, F.col("user_id"))).alias("reach"),
@@ -353,18 +357,16 @@ def insights_by_breakdown(log: DataFrame, as_of: dt.date | str,
                  "gender", "age_range", "device"))
     demography = F.concat(F.coalesce("gender", F.lit("")), F.lit("|"),
                           F.coalesce("age_range", F.lit("")))
-    tagged = facts.select(
-        "campaign_id", "event_date", "user_id", "event_type", "cost_micros",
+    people = _per_person(facts, "campaign_id", "event_date", "gender", "age_range", "device")
+    tagged = people.select(
+        "campaign_id", "event_date", "user_id", "imp", "clk", "cost",
         F.inline(F.array(
             F.struct(F.lit("demography").alias("breakdown"),
                      demography.alias("value")),
             F.struct(F.lit("device").alias("breakdown"),
                      F.col("device").alias("value")))))
     keys = ["breakdown", "campaign_id", "event_date", "value"]
-    per_person = tagged.groupBy(*keys, "user_id").agg(
-        count_type("impression").alias("imp"),
-        count_type("click", "link_click").alias("clk"),
-        F.sum("cost_micros").alias("cost"))
+    per_person = tagged.groupBy(*keys, "user_id").agg(*[F.sum(c).alias(c) for c in ("imp", "clk", "cost")])
     out = per_person.groupBy(*keys).agg(
         F.sum("imp").cast("bigint").alias("impressions"),
         F.count(F.when(F.col("imp") > 0, F.col("user_id"))).alias("reach"),
@@ -486,15 +488,49 @@ GROUP BY ALL
 """
 
 
-def approx_reach_daily(log: DataFrame, as_of: dt.date | str, days: int = 90,
-                       rsd: float = 0.01) -> DataFrame:
-    """Approximate daily reach per Social campaign (HyperLogLog++ sketch)."""
+#: Size of reach sketches (log2 of their cells): a standard error of 0.8 %, and exact
+#: counts for small groups, whose sketches stay small.
+SKETCH_SIZE = 14
+
+
+def approx_reach_daily(log: DataFrame, as_of: dt.date | str, days: int = 90) -> DataFrame:
+    """Approximate daily reach per Social campaign."""
     facts = window_facts(
         log, as_of, days, platform="facebook",
         where=F.col("event_type") == "impression",
         columns=("campaign_id", "user_id"))
     return facts.groupBy("campaign_id", F.col("event_date").alias("date")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("reach_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", SKETCH_SIZE)).cast("double").alias("reach_estimate"))
+
+
+def reach_summaries(log: DataFrame, as_of: dt.date | str, days: int = 90) -> DataFrame:
+    """A sketch of the people that each campaign reached on each day."""
+    facts = window_facts(log, as_of, days, where=F.col("event_type") == "impression",
+                         columns=("platform", "campaign_id", "user_id"))
+    return facts.groupBy("platform", "campaign_id", F.col("event_date").alias("date")).agg(
+        F.hll_sketch_agg("user_id", SKETCH_SIZE).alias("people"))
+
+
+def _merged_ranges(sketches: DataFrame, days: int, step: int, count: int, first: dt.date,
+                   last: dt.date) -> DataFrame:
+    """Sketches of longer ranges from ``count`` sketches whose ends lie ``step`` days apart."""
+    ends = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.date_add("date", i * step))
+    spread = sketches.select("platform", "campaign_id", "people", F.explode(ends).alias("date"))
+    return spread.filter(F.col("date").between(F.lit(first + dt.timedelta(days=days - 1)), F.lit(last))) \
+        .groupBy("platform", "campaign_id", "date").agg(F.hll_union_agg("people").alias("people"))
+
+
+def rolling_reach(summaries: DataFrame, as_of: dt.date | str, days: int = 90) -> DataFrame:
+    """Reach of each campaign in the 7 and the 28 days up to each day, from daily summaries.
+
+    Four weeks are merged from single weeks, so a summary is read 11 times, not 35.
+    """
+    first, last = lookback_bounds(as_of, days)
+    weeks = _merged_ranges(summaries, 7, 1, 7, first, last)
+    months = _merged_ranges(weeks, 28, 7, 4, first, last)
+    both = weeks.withColumn("days", F.lit(7)).unionByName(months.withColumn("days", F.lit(28)))
+    return both.select("platform", "campaign_id", "days", F.col("date").alias("date_to"),
+                       F.hll_sketch_estimate("people").cast("double").alias("reach_estimate"))
 
 
 def approx_reach_window(log: DataFrame, as_of: dt.date | str, days: int = 90,

@@ -123,11 +123,17 @@ def coerce_metrics(rows: DataFrame) -> DataFrame:
         *[first_action_value_or_zero(c).alias(c) for c in VIDEO_COLUMNS])
 
 
-def typed_social_rows(rows: DataFrame) -> DataFrame:
-    """Insight rows in the warehouse layout, with the report column first."""
+ZERO_FILLED = ("inline_link_clicks", *VIDEO_COLUMNS)
+
+
+def typed_social_rows(rows: DataFrame, zeros: bool = True) -> DataFrame:
+    """Insight rows in the warehouse layout, with the report column first.
+
+    Missing link clicks and video counts are 0, or NULL without ``zeros``.
+    """
+    link_clicks = to_long("inline_link_clicks")
     typed = {
-        "inline_link_clicks": F.coalesce(to_long("inline_link_clicks"),
-                                         F.lit(0).cast("bigint")),
+        "inline_link_clicks": F.coalesce(link_clicks, F.lit(0).cast("bigint")) if zeros else link_clicks,
         "actions": normalize_actions("actions"),
     }
     cols = [F.col("report")]
@@ -135,7 +141,7 @@ def typed_social_rows(rows: DataFrame) -> DataFrame:
         if name in typed:
             value = typed[name]
         elif name in VIDEO_COLUMNS:
-            value = first_action_value_or_zero(name)
+            value = first_action_value_or_zero(name) if zeros else first_action_value(name)
         else:
             value = cast_text(F.col(name), spark_type)
         cols.append(value.alias(name))

@@ -58,6 +58,11 @@ def demographic_age_load_job(spark: SparkSession, root: str,
     return load_ads_table(spark, root, ads.DEMOGRAPHIC_AGE, as_of=as_of)
 
 
+def keywords_load_job(spark: SparkSession, root: str,
+                      as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    return load_ads_table(spark, root, ads.KEYWORDS_METRIC, as_of=as_of)
+
+
 def active_accounts_job(spark: SparkSession, root: str) -> DataFrame:
     return ads.active_accounts(_accounts(spark, root))
 
@@ -194,6 +199,17 @@ SELECT
 FROM rows
 """
 
+KEYWORDS_LOAD_SQL = _sql_rows("keywords_metric", 20) + f"""
+SELECT customer.descriptiveName AS client_name, customer.id AS client_id, customer.currencyCode AS currency,
+  campaign.id AS campaign_id, adGroup.id AS ad_group_id, {_sql_date('segments.date')} AS date,
+  adGroupCriterion.displayName AS keyword, adGroupCriterion.negative AS negative,
+  {_sql_long('metrics.costMicros')} AS cost_micros, {_sql_long('metrics.impressions')} AS impressions,
+  {_sql_long('metrics.clicks')} AS clicks, {_sql_long('metrics.videoViews')} AS video_views,
+  {_sql_long('metrics.interactions')} AS interactions, {_sql_double('metrics.conversions')} AS conversions,
+  {_sql_double('metrics.allConversions')} AS all_conversions
+FROM rows WHERE {_sql_long('metrics.costMicros')} > 0
+"""
+
 ACTIVE_ACCOUNTS_SQL = """
 SELECT regexp_replace(customerClient.clientCustomer, '^customers/', '') AS client_id,
   customerClient.descriptiveName AS client_name,

@@ -10,9 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtide.operators import attribution
 from adtide.operators import facts as facts_ops
 from adtide.operators import rollups
 from adtide.plans.common import DEFAULT_RUN_DAY
+from adtide.sinks.tables import Warehouse
 from adtide.sources.tables import read_table
 
 
@@ -75,6 +77,20 @@ def approx_reach_daily_job(spark: SparkSession, root: str,
     return rollups.approx_reach_daily(_log(spark, root), as_of)
 
 
+def conversion_attribution_job(spark: SparkSession, root: str,
+                               as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    return attribution.conversion_attribution(_log(spark, root), as_of)
+
+
+def rolling_reach_job(spark: SparkSession, root: str,
+                      as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Store a reach summary per campaign and day; answer weeks and four weeks from them."""
+    warehouse = Warehouse(spark)
+    warehouse.write_table(rollups.reach_summaries(_log(spark, root), as_of), "reach_summaries", "overwrite",
+                          partition_by=("date",))
+    return rollups.rolling_reach(warehouse.read("reach_summaries"), as_of)
+
+
 def approx_reach_window_job(spark: SparkSession, root: str,
                             as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     return rollups.approx_reach_window(_log(spark, root), as_of)

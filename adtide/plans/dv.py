@@ -257,8 +257,30 @@ def load_csv_folder(spark: SparkSession, folder: str, width: int | None = None)
     raw = (spark.read.schema(schema).option("header", False).option("multiLine", True)
            .option("quote", '"').option("escape", '"').option("mode", "PERMISSIVE")
            .csv(folder))
-    return raw.withColumn("_file", F.input_file_name()) \
-        .withColumn("_pos", F.monotonically_increasing_id())
+    # The header's own width, also where its last names are empty.
+    header = spark.read.text(folder, wholetext=True).select(
+        F.input_file_name().alias("_file"),
+        F.size(csv_fields(F.get(csv_records("value"), 0))).alias("_width"))
+    placed = raw.withColumn("_file", F.input_file_name()).withColumn("_pos", F.monotonically_increasing_id())
+    return placed.join(header, "_file")
+
+
+def load_json_folder(warehouse: Warehouse, folder: str, schema: str, table: str,
+                     mode: str = "overwrite") -> LoadRecord:
+    """Load a folder of newline-delimited JSON into a table with a declared schema.
+
+    ``mode`` replaces (``overwrite``) or adds (``append``) rows.  Lines that do not fit the
+    schema are added to ``<table>_rejected`` as they are, not loaded in part.
+    """
+    raw = warehouse.spark.read.schema(f"{schema}, `__line` string") \
+        .option("columnNameOfCorruptRecord", "__line").json(folder)
+    # Written once, as a line's fate is only known once all its fields are parsed.
+    parsed = warehouse.stage(raw, "json-rows")
+    bad = F.col("__line").isNotNull()
+    rejected = parsed.filter(bad).select(F.col("__line").alias("line"))
+    if not rejected.isEmpty():
+        warehouse.write_table(rejected, f"{table}_rejected", "append")
+    return warehouse.write_table(parsed.filter(~bad).drop("__line"), table, mode)
 
 
 def csv_folder_cells(rows: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -268,10 +290,7 @@ def csv_folder_cells(rows: DataFrame, key: str = "doc_id") -> DataFrame:
     fields = [c for c in rows.columns if c.startswith("_c")]
     ordered = rows.withColumn("_n", F.row_number().over(
         Window.partitionBy("_file").orderBy("_pos")) - 1)
-    header = ordered.filter(F.col("_n") == 0).select(
-        "_file", F.size(F.filter(F.array(*fields), lambda v: v.isNotNull()))
-        .alias("_width"))
-    data = ordered.filter(F.col("_n") > 0).join(header, "_file")
+    data = ordered.filter(F.col("_n") > 0)
     cells = data.select(key, F.col("_n").cast("int").alias("record_no"), "_width",
                         F.posexplode(F.array(*fields)).alias("_i", "value"))
     return cells.filter(F.col("_i") < F.col("_width")).select(

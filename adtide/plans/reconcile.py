@@ -63,14 +63,13 @@ def plan_delivery_pacing_job(spark: SparkSession, root: str,
     """Media-plan Social campaigns still running against their delivery.
 
     Facts are reduced per campaign before they meet the plan, so the join
-    sees one row per delivered campaign.
+    sees one row per delivered campaign.  Plan campaigns without a usable id have zeros.
     """
     cutoff = as_of - dt.timedelta(days=days)
     plan = read_table(spark, root, "media_plan").filter(
         F.col("vendor").isin(*vendors) & (F.col("end_date") > F.lit(cutoff)))
-    ids = plan.select("campaign_name", F.explode(F.split("campaign_id", ",")).alias("_id")) \
-        .select("campaign_name", F.trim("_id").alias("id")) \
-        .filter(F.col("id").isNotNull() & (F.col("id") != "")).distinct()
+    ids = plan.select("campaign_name", F.explode_outer(F.split("campaign_id", ",")).alias("_id")) \
+        .select("campaign_name", F.nullif(F.trim("_id"), F.lit("")).alias("id")).distinct()
     facts = window_facts(read_table(spark, root, "delivery_log"), as_of, days,
                          platform="facebook",
                          columns=("campaign_id", "event_type", "cost_micros"))
@@ -79,7 +78,7 @@ def plan_delivery_pacing_job(spark: SparkSession, root: str,
         F.sum("cost_micros").alias("cost"))
     joined = ids.join(delivered, "id", "left")
     return joined.groupBy("campaign_name").agg(
-        F.count(F.lit(1)).alias("planned_ids"),
+        F.count("id").alias("planned_ids"),
         F.count("impressions").alias("delivered_ids"),
         F.coalesce(F.sum("impressions"), F.lit(0)).cast("bigint").alias("impressions"),
         F.coalesce(F.sum("cost") / F.lit(1e6), F.lit(0.0)).alias("spend"))
@@ -122,12 +121,11 @@ FROM v FULL OUTER JOIN f ON v.ad_group_id = f.ad_group_id AND v.date = f.date
 
 PLAN_DELIVERY_PACING_SQL = """
 WITH ids AS (
-  SELECT DISTINCT campaign_name, trim(x) AS id
-  FROM (SELECT campaign_name, unnest(string_split(campaign_id, ',')) AS x
+  SELECT DISTINCT campaign_name, nullif(trim(x), '') AS id
+  FROM (SELECT campaign_name, unnest(string_split(coalesce(campaign_id, ''), ',')) AS x
         FROM media_plan
         WHERE vendor IN ('facebook', 'instagram')
           AND end_date > DATE '2026-11-01' - 90)
-  WHERE trim(x) <> ''
 ), facts AS (
   SELECT DISTINCT ON (event_id) * FROM delivery_log
   WHERE platform = 'facebook'
@@ -138,7 +136,7 @@ WITH ids AS (
     sum(cost_micros) AS cost
   FROM facts GROUP BY 1
 )
-SELECT campaign_name, count(*) AS planned_ids, count(d.impressions) AS delivered_ids,
+SELECT campaign_name, count(id) AS planned_ids, count(d.impressions) AS delivered_ids,
   CAST(coalesce(sum(d.impressions), 0) AS BIGINT) AS impressions,
   coalesce(sum(d.cost) / 1e6, 0.0) AS spend
 FROM ids LEFT JOIN d USING (id)

@@ -66,6 +66,50 @@ def social_insights_load_job(spark: SparkSession, root: str,
     return out
 
 
+HISTORY_REPORTS = ("adgroups_daily", "campaigns_daily")
+
+
+def merge_history(warehouse: Warehouse, table: str, new: DataFrame) -> LoadRecord:
+    """Merge new daily rows into a stored table, replacing only the days that they touch."""
+    days = [r[0] for r in new.select("date_start").distinct().collect()]  # at most the run's window
+    touched = F.col("date_start").isin([d for d in days if d]) | (
+        F.col("date_start").isNull() if None in days else F.lit(False))
+    stored = warehouse.read(table)
+    known = stored.filter(touched)
+    missing = new.select("campaign_id", "adset_id", "date_start", F.lit(True).alias("_new"))
+    merged = social.upsert_non_null(known, new)
+    same = [merged[k].eqNullSafe(missing[k]) for k in social.SOCIAL_KEY]
+    filled = {c: F.when(F.col("_new"), F.coalesce(merged[c], F.lit(0).cast(merged.schema[c].dataType)))
+              .otherwise(merged[c]).alias(c) for c in social.ZERO_FILLED}
+    rows = merged.join(missing, same, "left").select(*[filled.get(c, merged[c]) for c in stored.columns])
+    # Written first: the merge reads the days that it replaces.
+    return warehouse.overwrite_partitions(warehouse.stage(rows, f"{table}-merged"), table, ("date_start",))
+
+
+def social_history_load_job(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
+                            as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Merge this run's daily Social rows into tables that keep all earlier days.
+
+    A table that does not exist yet starts from the landed history.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    fresh = warehouse.stage(social.typed_social_rows(social.latest_per_key(
+        social.prune_inactive(insight_rows(spark, root))), zeros=False), "social-rows")
+    loads, parts = [], []
+    for report in HISTORY_REPORTS:
+        table = f"{report}_history"
+        if not warehouse.exists(table):
+            landed = _history(spark, root).filter(F.col("report") == report).select(
+                *[c for c, _ in social.SOCIAL_TABLE_COLUMNS])
+            warehouse.write_table(social.one_row_per_key(landed), table, "overwrite", ("date_start",))
+        new = fresh.filter(F.col("report") == report).drop("report")
+        loads.append(merge_history(warehouse, table, new))
+        parts.append(warehouse.read(table).select(F.lit(report).alias("report"), *[
+            c for c, _ in social.SOCIAL_TABLE_COLUMNS]))
+    warehouse.record_loads("social history", as_of, loads)
+    return parts[0].unionByName(parts[1])
+
+
 def first_action_value_job(spark: SparkSession, root: str) -> DataFrame:
     return social.first_action_values(insight_rows(spark, root))
 

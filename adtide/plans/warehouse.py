@@ -6,11 +6,13 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adtide.operators import ads, facts as facts_ops, rollups
 from adtide.plans import ads as ads_sql
 from adtide.plans.common import DEFAULT_RUN_DAY
 from adtide.sinks.ledger import LEDGER_COLUMNS, publish_ledger, replace_checkpoints
+from adtide.sinks.reports import declared_tables
 from adtide.sinks.tables import LoadRecord, Warehouse
 from adtide.sources.tables import read_table
 
@@ -30,6 +32,25 @@ def write_table_job(spark: SparkSession, root: str) -> DataFrame:
     return warehouse.read("active_accounts")
 
 
+def ensure_declared_tables(warehouse: Warehouse, targets: DataFrame) -> DataFrame:
+    """Create each declared table that does not exist; the columns that all of them then have."""
+    found = []
+    for row in declared_tables(targets).collect():  # a small registry
+        schema = T.StructType([T.StructField(c["name"], T.DataType.fromDDL(c["type"])) for c in row["columns"]])
+        warehouse.ensure_table(row["table_name"], schema)
+        found += [(row["table_name"], i, name, kind)
+                  for i, (name, kind) in enumerate(warehouse.read(row["table_name"]).dtypes, 1)]
+    return warehouse.spark.createDataFrame(
+        found, "table_name string, position bigint, column_name string, column_type string")
+
+
+def ensure_table_job(spark: SparkSession, root: str) -> DataFrame:
+    """Create the declared DV tables in an empty warehouse; a second time nothing changes."""
+    warehouse, targets = Warehouse(spark), read_table(spark, root, "target_columns")
+    ensure_declared_tables(warehouse, targets)
+    return ensure_declared_tables(warehouse, targets)
+
+
 def load_delivery_facts(warehouse: Warehouse, log: DataFrame,
                         days: list[dt.date] | None = None) -> LoadRecord:
     """Write deduplicated delivery facts partitioned by event day.

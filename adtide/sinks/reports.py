@@ -24,7 +24,7 @@ from adtide.operators.mail import registry_columns
 from adtide.sinks.tables import LoadRecord, Warehouse
 
 #: Hidden column of appended rows: the streaming batch that wrote them.
-BATCH_COLUMN = "_batch"
+BATCH_COLUMN = "__batch"
 # Type tests, narrowest first, and the Spark type a column of such cells gets.
 CELL_TYPES = (
     ("bigint", r"^[+-]?(0|[1-9][0-9]{0,17})\z"),

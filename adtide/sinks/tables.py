@@ -5,7 +5,7 @@ Readers use a view of the table's own name.  Overwrites and refreshes write a ne
 then replace the view, one catalog step: readers see the old rows or the new ones, also when
 columns change, and a failure at any point leaves the old ones.  Appends add files to the
 current version; columns that appear later are added to its description, and old rows read as
-NULL there.  Columns whose name begins with an underscore are kept but not shown by the view.
+NULL there.  Columns whose name begins with two underscores are kept but not shown by the view.
 """
 
 from __future__ import annotations
@@ -127,7 +127,7 @@ class Warehouse:
         if self.exists(table):
             kept = dict(tuple(r) for r in self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
             replaced, outdated = kept["adtide.version"], kept["adtide.replaced"]
-        shown = ", ".join(_quoted(f.name) for f in schema if not f.name.startswith("_"))
+        shown = ", ".join(_quoted(f.name) for f in schema if not f.name.startswith("__"))
         self.spark.sql(
             f"CREATE OR REPLACE VIEW {self.name(table)} TBLPROPERTIES ('adtide.version' = '{version}', "
             f"'adtide.path' = '{path}', 'adtide.replaced' = '{replaced}') AS SELECT {shown} FROM {self.name(version)}")

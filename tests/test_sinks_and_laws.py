@@ -92,12 +92,12 @@ def test_a_failed_publish_leaves_the_old_rows(spark, monkeypatch):
 
 def test_hidden_columns_are_stored_only(spark):
     wh = Warehouse(spark)
-    rows = spark.createDataFrame([(1, 7)], "v int, _batch int")
-    wh.write_table(rows, "h", "overwrite", partition_by=("_batch",))
+    rows = spark.createDataFrame([(1, 7)], "v int, __batch int")
+    wh.write_table(rows, "h", "overwrite", partition_by=("__batch",))
     for _ in range(2):
-        wh.overwrite_partitions(spark.createDataFrame([(2, 8)], "v int, _batch int"), "h", ("_batch",))
+        wh.overwrite_partitions(spark.createDataFrame([(2, 8)], "v int, __batch int"), "h", ("__batch",))
     assert wh.read("h").columns == ["v"] and wh.read("h").count() == 2
-    assert wh.stored("h").columns == ["v", "_batch"]
+    assert wh.stored("h").columns == ["v", "__batch"]
 
 
 def test_fact_reload_of_a_day_replaces_that_day_only(spark, odd):
