@@ -91,22 +91,43 @@ def normalized_actions(rows: DataFrame) -> DataFrame:
     return rows.select(*_ROW_IDS, normalize_actions("actions").alias("actions"))
 
 
+def _asset_text(record: str) -> Column:
+    return F.when(F.col(record).isNotNull(), F.coalesce(F.col(record)["text"], F.lit("Text missing")))
+
+
 def extract_assets(rows: DataFrame) -> DataFrame:
     """Creative texts, link and image of rows that carry any asset record."""
-    def text(record: str) -> Column:
-        return F.when(F.col(record).isNotNull(),
-                      F.coalesce(F.col(record)["text"], F.lit("Text missing")))
     assets = ("body_asset", "title_asset", "link_url_asset", "image_asset")
     any_asset = reduce(lambda a, b: a | b, [F.col(a).isNotNull() for a in assets])
     return rows.filter(any_asset).select(
         *_ROW_IDS,
-        text("body_asset").alias("body_text"),
-        text("title_asset").alias("title_text"),
+        _asset_text("body_asset").alias("body_text"),
+        _asset_text("title_asset").alias("title_text"),
         F.col("link_url_asset.website_url").alias("link_url"),
         F.col("image_asset.url").alias("img_url"),
         F.col("image_asset.name").alias("img_name"))
 
 
+def creative_report(rows: DataFrame, report: str = FIRST_REPORT) -> DataFrame:
+    """How each creative part performed over the loaded rows of one report.
+
+    A row counts in full for its body, title, link and image, so parts overlap.
+    """
+    loaded = latest_per_key(prune_inactive(rows).filter(F.col("report") == report))
+    parts = {"body": _asset_text("body_asset"), "title": _asset_text("title_asset"),
+             "link": F.col("link_url_asset.website_url"), "image": F.col("image_asset.url")}
+    spread = loaded.select(
+        to_long("account_id").alias("account_id"), F.col("account_currency").alias("currency"),
+        to_long("adset_id").alias("_adset"), *[to_long(c).alias(c) for c in ("impressions", "clicks")],
+        to_double("spend").alias("spend"), F.inline(F.array(*[
+            F.struct(F.lit(part).alias("part"), value.alias("value")) for part, value in parts.items()])))
+    totals = spread.filter(F.col("value").isNotNull()).groupBy("account_id", "currency", "part", "value").agg(
+        F.count_distinct("_adset").alias("ad_sets"),
+        *[F.coalesce(F.sum(c), F.lit(0)).cast(kind).alias(c)
+          for c, kind in (("impressions", "bigint"), ("clicks", "bigint"), ("spend", "double"))])
+    return totals.withColumn("ctr", F.when(F.col("impressions") != 0, F.col("clicks") / F.col("impressions")))
+
+
 def coerce_metrics(rows: DataFrame) -> DataFrame:
     """Typed ids, counts, money and dates of insight rows (a bag)."""
     return rows.select(

@@ -135,6 +135,12 @@ def dv_records(documents: DataFrame) -> DataFrame:
         .alias("fields"))
 
 
+def declared_columns(targets: DataFrame) -> dict[str, list[tuple[str, str]]]:
+    """Names and Spark types of each declared table's columns, by its lower-case name."""
+    return {r["table_name"].lower(): [(c["name"], c["type"]) for c in r["columns"]]
+            for r in declared_tables(targets).collect()}  # a small registry
+
+
 def run_dv_job(spark: SparkSession, root: str, warehouse: Warehouse | None = None,
                as_of: dt.date = DEFAULT_RUN_DAY, check_width: bool = False
                ) -> tuple[DataFrame, list[LoadRecord], Warehouse]:
@@ -147,12 +153,10 @@ def run_dv_job(spark: SparkSession, root: str, warehouse: Warehouse | None = Non
     warehouse = warehouse or Warehouse(spark)
     routes = _routes(spark, root)
     targets = read_table(spark, root, "target_columns")
-    declared = {r["table_name"].lower(): [(c["name"], c["type"]) for c in r["columns"]]
-                for r in declared_tables(targets).collect()}  # a small registry
     documents = warehouse.stage(dv_documents(
         _docs(spark, root), routes, targets if check_width else None), "dv_documents")
     loads = write_report_tables(warehouse, dv_records(documents), registry_names(routes),
-                                lambda table: "refresh", SOURCE_COLUMN, declared=declared)
+                                lambda table: "refresh", SOURCE_COLUMN, declared=declared_columns(targets))
     warehouse.record_loads("dv", as_of, loads)
     warehouse.write_table(
         skipped_documents(documents).select(F.lit(as_of).cast("date").alias("as_of"), "*"),

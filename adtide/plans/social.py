@@ -31,15 +31,16 @@ def _history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_social_tables(tables: DataFrame, warehouse: Warehouse,
-                        reports: tuple[str, ...] = social.SOCIAL_REPORTS
-                        ) -> list[LoadRecord]:
+                        reports: tuple[str, ...] = social.SOCIAL_REPORTS,
+                        names: dict[str, str] | None = None) -> list[LoadRecord]:
     """Replace each report's table with its rows; one write per table.
 
+    A table is called like its report, or as ``names`` says.
     The four writes are independent jobs and are submitted together.
     """
     def write(report: str) -> LoadRecord:
         rows = tables.filter(F.col("report") == report).drop("report")
-        return warehouse.refresh_table(report, rows)
+        return warehouse.refresh_table((names or {}).get(report, report), rows)
 
     with ThreadPoolExecutor(max_workers=len(reports)) as pool:
         return list(pool.map(write, reports))
@@ -114,6 +115,11 @@ def first_action_value_job(spark: SparkSession, root: str) -> DataFrame:
     return social.first_action_values(insight_rows(spark, root))
 
 
+def creative_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Ad sets, delivery and click rate of each ad text, title, link and image."""
+    return social.creative_report(insight_rows(spark, root))
+
+
 def normalize_actions_job(spark: SparkSession, root: str) -> DataFrame:
     return social.normalized_actions(insight_rows(spark, root))
 
@@ -201,6 +207,31 @@ def plan_campaign_map_job(spark: SparkSession, root: str,
 # ---------------------------------------------------------------------------
 # SQL twins (DuckDB) of the Social jobs.
 
+SOCIAL_CREATIVE_REPORT_SQL = """
+WITH active AS (SELECT DISTINCT account_id FROM insight_rows WHERE report = 'adgroups_daily'),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY campaign_id, adset_id, date_start ORDER BY fetched_at DESC) AS place
+  FROM insight_rows WHERE report = 'adgroups_daily' AND account_id IN (SELECT account_id FROM active)
+), parts AS (
+  SELECT r.*, unnest([
+    {'part': 'body', 'value': CASE WHEN body_asset IS NOT NULL THEN coalesce(body_asset.text, 'Text missing') END},
+    {'part': 'title', 'value': CASE WHEN title_asset IS NOT NULL THEN coalesce(title_asset.text, 'Text missing') END},
+    {'part': 'link', 'value': link_url_asset.website_url}, {'part': 'image', 'value': image_asset.url}]) AS p
+  FROM ranked r WHERE place = 1
+), typed AS (
+  SELECT TRY_CAST(account_id AS BIGINT) AS account_id, account_currency AS currency, p.part, p.value,
+    TRY_CAST(adset_id AS BIGINT) AS adset, TRY_CAST(impressions AS BIGINT) AS i, TRY_CAST(clicks AS BIGINT) AS c,
+    TRY_CAST(nullif(spend, '') AS DOUBLE) AS s
+  FROM parts WHERE p.value IS NOT NULL
+)
+SELECT account_id, currency, part, value, count(DISTINCT adset) AS ad_sets,
+  CAST(coalesce(sum(i), 0) AS BIGINT) AS impressions, CAST(coalesce(sum(c), 0) AS BIGINT) AS clicks,
+  coalesce(sum(s), 0.0) AS spend,
+  CASE WHEN coalesce(sum(i), 0) <> 0 THEN coalesce(sum(c), 0) / sum(i) END AS ctr
+FROM typed GROUP BY ALL
+"""
+
+
 def _long(x: str) -> str:
     return f"CASE WHEN regexp_full_match({x}, '[+-]?[0-9]+') THEN TRY_CAST({x} AS BIGINT) END"
 

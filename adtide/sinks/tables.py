@@ -184,7 +184,7 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def write_table(self, df: DataFrame, table: str, mode: str = "append",
                     partition_by: tuple[str, ...] = ()) -> LoadRecord:

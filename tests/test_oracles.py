@@ -48,6 +48,7 @@ PAIRS = {
     "replace_checkpoints": (warehouse.replace_checkpoints_job,
                             warehouse.REPLACE_CHECKPOINTS_SQL),
     "social_load": (social.social_insights_load_job, social.SOCIAL_INSIGHTS_LOAD_SQL),
+    "creative_report": (social.creative_report_job, social.SOCIAL_CREATIVE_REPORT_SQL),
     "first_action_value": (social.first_action_value_job, social.FIRST_ACTION_VALUE_SQL),
     "normalize_actions": (social.normalize_actions_job, social.NORMALIZE_ACTIONS_SQL),
     "extract_assets": (social.extract_assets_job, social.EXTRACT_ASSETS_SQL),
@@ -96,7 +97,7 @@ def test_job_matches_sql_on_odd_tables(spark, odd, name):
 @pytest.mark.parametrize("name", ["ad_group_daily", "insights_rollup", "main_metric_load",
                                   "social_load", "validate_envelopes", "upsert_daily",
                                   "account_spend", "action_costs", "keyword_variants",
-                                  "keywords_load", "attribution"])
+                                  "keywords_load", "attribution", "creative_report"])
 def test_job_matches_sql_on_smallest_folder(spark, small, name):
     job, sql = PAIRS[name]
     assert_same(job(spark, small), small, sql)
