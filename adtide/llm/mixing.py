@@ -12,7 +12,7 @@ in which range the prefix ends, and only that range is sorted.
 Defined results for odd input: null domains, languages and sources are leaves of
 their own; a null or empty text holds no tokens and is never chosen; rows that
 repeat an id, or have none, are chosen together in each leaf; an empty table gives an
-empty result; an input column named ``epoch`` is replaced.
+empty result; an input column named ``epoch``, in any case of letters, is replaced.
 """
 
 from __future__ import annotations
@@ -146,8 +146,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]],
     A document that is used in several passes returns once for each.  A leaf's
     prefix ends with the document in which its budget is reached.
     """
-    leaf = F.to_json(F.struct(domain.alias("domain"), F.col("lang").alias("lang"),
-                              F.col("source").alias("source")))
+    leaf = F.to_json(F.struct(*[value.cast("string").alias(level) for level, value in zip(
+        LEVELS, (domain, F.col("lang"), F.col("source")))]))
     rows = staged(docs.select(
         F.col(id_col).alias("id"), leaf.alias("leaf"), domain.cast("string").alias("domain"),
         F.col("lang").cast("string").alias("lang"),
@@ -160,7 +160,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]],
     cuts = staged(_cuts(rows.select("id", "leaf", "tokens"), budgets, seed), "mix-cuts")
     cuts = cuts.select(F.col("leaf").alias("__leaf"), F.col("passes").alias("__passes"),
                        F.col("last").alias("__last"))
-    columns = [c for c in docs.columns if c != "epoch"]
+    columns = [c for c in docs.columns if c.lower() != "epoch"]
     extra = F.col("__last").isNotNull() & (
         _place(F.col(id_col), F.col("__passes"), seed) <= F.col("__last"))
     times = F.col("__passes") + F.when(extra, 1).otherwise(0)

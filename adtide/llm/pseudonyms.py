@@ -45,7 +45,7 @@ _PHONE = (r"(?<![\w+])(?:\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w
           rf"(?:[ .-]?(?!{_OTHER}|{_GROUPED_CARD})\d{{2,4}}){{1,4}}(?<=\+{_UP_TO_15})"
           r"|\(\d{3}\) ?\d{3}[ .-]\d{4})(?!\w)")
 #: A whole row of digit groups, in which cards are looked for afterwards.
-_DIGITS = (r"(?<![\w.-])(?=\d(?:[ -]?\d){12})\d++(?!\w|\.\d)"
+_DIGITS = (r"(?<![^\W_])(?<!\d[.-])(?=\d(?:[ -]?\d){12})\d++(?!\w|\.\d)"
            rf"(?:[ -](?!{_OTHER})\d++(?!\w|\.\d))*+")
 _SECRET = r"(?<!\w)(?=[0-9a-f]{32})(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}(?!\w)"
 #: Every kind in the order in which they are tried at one place.  The look ahead
@@ -53,6 +53,9 @@ _SECRET = r"(?<!\w)(?=[0-9a-f]{32})(?=[a-f]*\d)(?=\d*[a-f])[0-9a-f]{32,64}(?!\w)
 PATTERN = "|".join((_EMAIL, f"(?=[0-9+(])(?:{'|'.join((_IPV4, _DATE, _SSN, _PHONE, _DIGITS))})",
                     _SECRET))
 
+#: Country calling codes: 1 and 7, those of two digits, and all others of three.
+_COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 _ROUNDS = 8
 _HALF = 32  # most values that one half of the network can hold
 _DAYS = (17, 4297)  # their product is the number of days from 1900 to 2099
@@ -234,7 +237,7 @@ def pseudonym(value: Column, key: str) -> Column:
     ``cards`` is the number of replaced cards in a row of digits, and null for other kinds.
     """
     name = F.regexp_extract(value, "^[^@]*", 0)
-    code = F.regexp_extract(value, r"^(\+\d{1,3}(?=[^\d])|)", 1)
+    code = F.regexp_extract(value, f"^({_COUNTRY}|)", 1)
     single = (F.when(value.contains("@"), F.concat(
                   _permuted_text(name, "0-9A-Za-z", key, "email"),
                   F.regexp_extract(value, "@.*$", 0)))
@@ -242,7 +245,7 @@ def pseudonym(value: Column, key: str) -> Column:
               .when(value.rlike(f"^{_DATE}$"), _date(value, key))
               .when(value.rlike(f"^{_SSN}$"), _ssn(value, key))
               .when(value.rlike(r"^[+(]"), F.concat(code, _permuted_text(
-                  F.regexp_replace(value, r"^\+\d{1,3}(?=[^\d])", ""), "0-9", key, "phone")))
+                  F.regexp_replace(value, f"^{_COUNTRY}", ""), "0-9", key, "phone")))
               .otherwise(_permuted_text(value, "0-9a-f", key, "secret")))
     in_row = value.rlike("^[0-9 -]+$") & ~value.rlike(f"^(?:{_DATE}|{_SSN})$")
     return F.when(in_row, _cards(value, key)).otherwise(

@@ -10,12 +10,12 @@ A transcript marks each turn as ``<|im_start|>role``, a line break, the text and
 alone count for the training loss.  Control strings inside a text get a backslash
 after their first character; reading a transcript takes that backslash out again.
 
-Defined results for odd input: a null text or role is empty; line breaks in a
-role become spaces; a null score is 0; a
+Defined results for odd input: a null text or role is empty; a null score is 0; a
 message whose parent is missing starts a tree; messages that only answer each
 other in a circle have no leaf and no transcript, and a leaf that hangs on such a
 circle raises an error; an empty table gives an empty result; input columns beyond
-the six named ones are ignored.  Message ids must be unique within a tree.
+the six named ones are ignored; a repeated row counts once.  Different messages of a tree must
+have different ids.
 """
 
 from __future__ import annotations
@@ -40,6 +40,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, r"$1$2$3")
 
 
+def _one_line(role: Column) -> Column:
+    """A role without line breaks, which are written as %0A (and % as %25)."""
+    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def _with_lines(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def _paths(messages: DataFrame) -> DataFrame:
     """One row per leaf and message above it (``hops`` away), itself included."""
     nodes = messages.select("tree_id", "node_id", "parent_id")
@@ -82,9 +91,15 @@ def format_branches(messages: DataFrame, max_branches: int | None = None) -> Dat
     ``branch_score``, ``transcript`` and ``loss_ranges`` (start from 1, and
     length, in characters).  Without ``max_branches`` every branch returns.
     """
+    columns = ["tree_id", "node_id", "parent_id", "role", "text", "score"]
+    return _format(messages.select(*columns).distinct(), max_branches)
+
+
+def _format(messages: DataFrame, max_branches: int | None = None) -> DataFrame:
+    """Format messages with distinct ids."""
     text = escape(F.coalesce("text", F.lit("")))
     head = F.concat(F.lit("<|im_start|>"),
-                    escape(F.regexp_replace(F.coalesce("role", F.lit("")), "\n", " ")),
+                    escape(_one_line(F.coalesce("role", F.lit("")))),
                     F.lit("\n"))
     turns = messages.select(
         F.col("tree_id").alias("t"), F.col("node_id").alias("n"), head.alias("head"),
@@ -121,7 +136,7 @@ def read_turns(transcript: Column) -> Column:
     """The turns of a transcript as an array of ``role`` and ``text``."""
     pieces = F.filter(F.split(transcript, r"<\|im_end\|>\n", -1), lambda p: p != "")
     return F.transform(pieces, lambda p: F.struct(
-        unescape(F.regexp_extract(p, r"^<\|im_start\|>([^\n]*)\n", 1)).alias("role"),
+        _with_lines(unescape(F.regexp_extract(p, r"^<\|im_start\|>([^\n]*)\n", 1))).alias("role"),
         unescape(F.regexp_replace(p, r"^<\|im_start\|>[^\n]*\n", "")).alias("text")))
 
 
@@ -150,7 +165,7 @@ def conversation_digests(rows: DataFrame) -> DataFrame:
     """
     turns = read_turns(F.col("transcript"))
     learned = read_learned(F.col("transcript"), F.col("loss_ranges"))
-    return (format_branches(thread_messages(rows))
+    return (_format(thread_messages(rows))
             .select("tree_id", "transcript", turns.alias("turns"), learned.alias("learned"))
             .select(F.col("tree_id").alias("conv_id"),
                     F.size("turns").cast("long").alias("n_turns"),

@@ -10,7 +10,7 @@ in the tasks that read the texts and shuffles nothing.
 
 Defined results for odd input: null and empty texts get a score from their empty
 statistics; missing metadata counts as 0; rows without a label, and labelled ids
-without a text, do not train; an empty table gives an empty result; input columns
+without a text, do not train; without any labelled text, all scores are 0.5; an empty table gives an empty result; input columns
 beyond those named are ignored in scores, and one named like the score is replaced.
 """
 
@@ -156,7 +156,7 @@ def train(examples: pa.Table, epochs: int = 10, batch_rows: int = 200, rate: flo
 
 
 def _untrained(n_metadata: int) -> QualityModel:
-    """The model of an empty table, which gives every text an even chance."""
+    """The model without labelled texts, which gives every text an even chance."""
     n_stats = _describe(as_text(pa.array([""])), np.zeros((1, n_metadata)))[-1].shape[1]
     size = WORD_BUCKETS + n_stats
     return QualityModel(0.0, np.zeros(size), np.zeros((size, _FACTORS)), np.zeros(n_stats), np.ones(n_stats))
@@ -174,11 +174,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, metadata: Sequence[str] = ()
     examples = rows.mapInArrow(partial(_examples, columns=tuple(metadata)),
                                "label int, buckets array<int>, weights array<float>, stats array<double>")
     table = examples.toArrow()
-    if not len(table) and docs.isEmpty():
-        return _untrained(len(metadata))
-    if not len(table):
-        raise ValueError("no labelled documents to learn from")
-    return train(table)
+    return train(table) if len(table) else _untrained(len(metadata))
 
 
 def _scores(batches: Iterator[pa.RecordBatch], model, text_col: str, columns: Sequence[str],

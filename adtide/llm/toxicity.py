@@ -5,13 +5,13 @@ link: one weight per word or word stem and one threshold per grade, so that the
 chance of at least grade g is the logistic function of the text's sum of weights
 less the g-th threshold.  The sum of these chances is the expected severity.
 
-Where labels say only whether a text is toxic, :func:`fit_severity` grades the toxic
-ones by how many markers they hold: words and stems at least twenty times as common
+Labels may be grades.  Where they say only whether a text is toxic, :func:`fit_severity` grades
+the toxic ones by how many markers they hold: words and stems at least twenty times as common
 in toxic texts.  Training runs on the driver over a bounded number of labelled rows,
 scoring in the tasks that read the texts.
 
 Defined results for odd input: null and empty texts have no words and the severity
-of the lowest threshold; unlabelled rows do not train; an empty table gives an empty
+of the lowest threshold; unlabelled rows do not train; without any labelled text, all have one low severity; an empty table gives an empty
 result; other input columns are ignored.
 """
 
@@ -112,7 +112,8 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _train(table: pa.Table) -> SeverityModel:
-    toxic = np.array(table["toxic"].to_numpy(), bool)
+    given = table["toxic"].to_numpy()
+    toxic = given > 0
     lists = table["words"].combine_chunks()
     rows = np.repeat(np.arange(len(toxic)), lists.value_lengths().to_numpy())
     hashes = lists.flatten().to_numpy().view(np.uint64)
@@ -127,7 +128,8 @@ def _train(table: pa.Table) -> SeverityModel:
     chosen = chosen[certainty[chosen] > 3]
     marker = (odds > np.log(20)) & (certainty > 3)
     markers = np.bincount(rows, times * marker[column], minlength=len(toxic))
-    grades = np.where(toxic, 1 + np.searchsorted(_GRADE_MARKERS, markers, "right"), 0)
+    grades = given if given.max() > 1 else np.where(
+        toxic, 1 + np.searchsorted(_GRADE_MARKERS, markers, "right"), 0)
     place = np.full(len(words), -1)
     place[chosen] = np.arange(len(chosen))
     used = place[column] >= 0
@@ -139,18 +141,16 @@ def _train(table: pa.Table) -> SeverityModel:
 def fit_severity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                  text_col: str = "text", label_col: str = "toxic",
                  max_rows: int = MAX_ROWS_PER_LABEL) -> SeverityModel:
-    """Learn from up to ``max_rows`` documents labelled 1 (toxic) and as many labelled 0."""
-    known = (labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    """Learn from up to ``max_rows`` documents labelled 1 or more (toxic) and as many labelled 0."""
+    known = (labels.where((F.col(label_col) >= 0) & F.col(id_col).isNotNull())
              .groupBy(F.col(id_col).alias("__id")).agg(F.max(label_col).cast("int").alias("__label")))
     order = [F.xxhash64("__id"), F.col("__id")]
-    chosen = (known.where("__label = 1").orderBy(*order).limit(max_rows)
+    chosen = (known.where("__label > 0").orderBy(*order).limit(max_rows)
               .unionByName(known.where("__label = 0").orderBy(*order).limit(max_rows)))
     rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id")).select("__label", text_col)
     table = rows.mapInArrow(_word_counts, "toxic int, words array<long>, times array<int>").toArrow()
-    if not len(table) and docs.isEmpty():
-        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([2.0]))
     if not len(table):
-        raise ValueError("no labelled documents to learn from")
+        return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.array([2.0]))
     return _train(table)
 
 

@@ -12,7 +12,8 @@ crowded cell, so neither a common vector nor a crowded cell meets in one task.
 Defined results for odd input: vectors that are null or zero, or hold a null or a
 non-finite component, take no part, nor do rows without an id; a query with fewer
 candidates than asked for gets all that were found; ties go to the smaller id; an empty
-table gives an empty result; other input columns are ignored.  Ids must be unique.
+table gives an empty result; other input columns are ignored; a repeated row counts once.
+Different vectors must have different ids.
 """
 
 from __future__ import annotations
@@ -172,9 +173,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     spark = vectors.sparkSession
     usable = _usable(vectors, id_col, vector_col)
     smallest = Window.partitionBy("key").orderBy("id")
-    kept = (usable.withColumn("place", F.row_number().over(smallest)).where(F.col("place") <= k + 1))
+    kept = usable.withColumn("place", F.dense_rank().over(smallest)).where(F.col("place") <= k + 1)
     entries = staged(kept.groupBy("key").agg(
-        F.min("id").alias("entry"), F.sort_array(F.collect_list("id")).alias("ids"),
+        F.min("id").alias("entry"), F.sort_array(F.collect_set("id")).alias("ids"),
         F.first("vector").alias("vector")), "vectors")
     sample = entries.orderBy(F.xxhash64("entry"), "entry").limit(SAMPLE_ROWS).select("vector").toArrow()
     empty = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -188,7 +189,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec
     sizes = np.zeros(len(centroids[0]) * len(centroids[1]), np.int64)
     for row in placed.groupBy("cell").count().collect():  # one row per pair of centroids
         sizes[row["cell"]] = row["count"]
-    asked = usable.where(is_query).select(F.col("id").alias("query_id"), "key")
+    asked = usable.where(is_query).select(F.col("id").alias("query_id"), "key").distinct()
     asked = staged(asked.join(entries.select("key", "entry"), "key"), "queries")
     # Cells lie next to each other in parts of even size; a crowded cell has several.
     firsts = ((np.cumsum(sizes) - sizes) // PART_ENTRIES).astype(np.int32)

@@ -293,3 +293,65 @@ def test_token_ids_equal_the_original_encoder(spark):
     rows = {r.doc_id: r for r in sentence_pieces.decode(encoded, pieces).collect()}
     for i, text in enumerate(texts):
         assert rows[i].token_ids == original.encode(text or "") and rows[i].text == (text or "")
+
+
+def test_cards_and_phones_in_every_format(spark):
+    # Made-up personal data.
+    card, phones = "4111111111111111", ["+18265554081", "+1 826 555 4081", "+1 (826) 555-4081", "+1-826-555-4081"]
+    texts = [card, f"no.{card}", f"ACCT-{card}", f"id_{card}", f"1.{card}", *phones, "+442079460958", "+44 20 7946 0958"]
+    found = [r.text for r in pseudonyms.pseudonymise(documents(spark, texts), "key").orderBy("doc_id").collect()]
+    assert found[0] != card and found[1:4] == [f"no.{found[0]}", f"ACCT-{found[0]}", f"id_{found[0]}"]
+    assert found[4] == texts[4]
+    digits = [re.sub("[^0-9+]", "", text) for text in found[5:]]
+    assert len(set(digits[:4])) == 1 and digits[0][:2] == "+1" and digits[0] != phones[0]
+    assert digits[4] == digits[5] != "+442079460958" and digits[4][:3] == "+44"
+
+
+def test_severity_learns_from_grades(spark):
+    # Made-up insults: "grumbat" is grade 1, "snarlix" grade 3.
+    texts = [t + extra for t, extra in zip(sentences(450, 11), ["", " grumbat", " snarlix"] * 150)]
+    docs = documents(spark, texts)
+    labels = docs.where("doc_id < 300").select("doc_id", F.element_at(F.array(F.lit(0), F.lit(1), F.lit(3)), (
+        F.col("doc_id") % 3 + 1).cast("int")).alias("toxic"))
+    rows = toxicity.score_severity(docs, toxicity.fit_severity(docs, labels)).where("doc_id >= 300").collect()
+    mean = [np.mean([r.severity for r in rows if r.doc_id % 3 == i]) for i in range(3)]
+    assert mean[0] < 0.3 and abs(mean[1] - 1) < 0.4 and mean[2] > 2.5
+
+
+def test_models_without_labels(spark):
+    docs, labels = documents(spark, ["a b", None]), spark.createDataFrame([], "doc_id long, toxic int, quality int")
+    assert toxicity.score_severity(docs, toxicity.fit_severity(docs, labels)).where("toxic").count() == 0
+    scores = text_quality.score_quality(docs, text_quality.fit_quality(docs, labels)).collect()
+    assert [r.quality_score for r in scores] == [0.5, 0.5]
+
+
+def test_repeated_vectors_count_once(spark):
+    vectors = spark.createDataFrame([(i, [1.0, i / 10]) for i in range(8)] * 3, "vec_id long, embedding array<double>")
+    found = vector_search.nearest(vectors, F.col("id") == 0).orderBy("rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, i, i) for i in range(1, 6)]
+
+
+def test_recall_of_nearest_vectors(spark):
+    points = np.random.default_rng(2).normal(size=(12_000, 16))
+    vectors = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = collections.defaultdict(set)
+    for r in vector_search.nearest(vectors, F.col("id") % 100 == 0).collect():
+        found[r.query_id].add(r.vec_id)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    hits = [len(found[q] & set(np.argsort(-unit @ unit[q])[1:6])) for q in range(0, 12_000, 100)]
+    assert np.mean(hits) >= 4.5
+
+
+def test_repeated_messages_and_roles_with_line_breaks(spark):
+    rows = [(1, 1, None, "a\nb 5% %0A", "x", 0.0)] * 2
+    made = reply_trees.format_branches(spark.createDataFrame(
+        rows, "tree_id long, node_id long, parent_id long, role string, text string, score double"))
+    turns = made.select(reply_trees.read_turns(F.col("transcript"))).collect()
+    assert [[tuple(t) for t in r[0]] for r in turns] == [[("a\nb 5% %0A", "x")]]
+
+
+def test_mix_of_numbered_sources(spark):
+    docs = documents(spark, sentences(40, 12)).select("doc_id", "text", "lang", (F.col("doc_id") % 2).alias("source"),
+                                                      F.lit(7).alias("Epoch"))
+    chosen = mixing.mix_sources(docs, {}, F.lit(3), max_epochs=1)
+    assert chosen.columns == ["doc_id", "text", "lang", "source", "epoch"] and chosen.count() == 40
