@@ -16,8 +16,10 @@ from adtide.sources.tables import read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that the quality model rejects."""
+    """Drop the documents that the quality model rejects; without labels, none."""
     model = text_quality.fit_quality(docs, read_table(spark, root, "labels"), ["n_chars"])
+    if not model.weights.any():
+        return docs
     scored = text_quality.score_quality(docs, model, ["n_chars"])
     return scored.where(F.col("quality_score") >= jobs.GOOD_SCORE).select(*docs.columns)
 
