@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.functions.csvtext import csv_fields, csv_records
-from adtide.functions.parsing import strip_text
+from adtide.functions.parsing import report_date, strip_text, to_double, to_long
 from adtide.operators import framing, mail
 from adtide.operators.joins import bounded_broadcast
 from adtide.plans.common import DEFAULT_RUN_DAY
@@ -201,6 +201,37 @@ def dv_target_audit_job(spark: SparkSession, root: str) -> DataFrame:
     return target_audit(documents)
 
 
+def delivery_daily(documents: DataFrame) -> DataFrame:
+    """Daily delivery per table, partner account and advertiser from the loaded documents.
+
+    Cells are found by each document's own header.  Fetches overlap, so a day of a table and
+    account counts from one document: the latest fetched that has a row of it.
+    """
+    loaded = documents.filter(F.col("skip_reason").isNull())
+    columns = {"_date": "Date", "advertiser": "Advertiser", "_impressions": "Impressions", "_clicks": "Clicks",
+               "_revenue": "Revenue (Adv Currency)"}
+    places = loaded.select("doc_id", "table_name", "account", "fetched_at", "records", *[
+        F.nullif(F.array_position("header", name), F.lit(0)).cast("int").alias(c) for c, name in columns.items()])
+    rows = places.select("*", F.explode_outer("records").alias("_record")).withColumn(
+        "_fields", F.transform(csv_fields(F.col("_record")), lambda v: framing.nullify(v)))
+    cells = {c: F.get("_fields", F.col(c) - 1) for c in columns}
+    decimal = cells["_revenue"].rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z")
+    typed = rows.select(
+        "doc_id", "table_name", "account", "fetched_at", report_date(cells["_date"]).alias("date"),
+        cells["advertiser"].alias("advertiser"), to_long(cells["_impressions"]).alias("impressions"),
+        to_long(cells["_clicks"]).alias("clicks"), F.when(decimal, to_double(cells["_revenue"])).alias("revenue"))
+    key = ["table_name", "account", "date"]
+    days = typed.filter(F.col("date").isNotNull()).groupBy("doc_id", "fetched_at", *key, "advertiser").agg(
+        *[F.sum(c).alias(c) for c in ("impressions", "clicks", "revenue")])
+    counted = days.groupBy(*key).agg(F.max(F.struct("fetched_at", "doc_id"))["doc_id"].alias("doc_id"))
+    return days.join(counted, ["doc_id", *key], "left_semi").select(
+        *key, "advertiser", "impressions", "clicks", "revenue")
+
+
+def dv_delivery_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    return delivery_daily(dv_documents(_docs(spark, root), _routes(spark, root)))
+
+
 def dv_table_contents_job(spark: SparkSession, root: str) -> DataFrame:
     """Every DV target table as a reader sees it, one row per cell."""
     _, loads, warehouse = run_dv_job(spark, root)

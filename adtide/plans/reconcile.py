@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adtide.operators import ads, rollups
-from adtide.operators.facts import window_facts
+from adtide.functions.parsing import to_long
+from adtide.operators import ads, rollups, social
+from adtide.operators.facts import lookback_bounds, window_facts
 from adtide.operators.social import social_tables
 from adtide.operators.rollups import AD_GROUP_DAILY_SQL
-from adtide.plans.ads import MAIN_METRIC_LOAD_SQL, report_table
+from adtide.plans.ads import ACTIVE_ACCOUNTS_SQL, MAIN_METRIC_LOAD_SQL, report_table
 from adtide.plans.common import DEFAULT_RUN_DAY
 from adtide.plans.social import SOCIAL_INSIGHTS_LOAD_SQL, insight_rows
 from adtide.sources.tables import read_table
@@ -56,6 +57,36 @@ def ads_vs_delivery_reconcile_job(spark: SparkSession, root: str,
                          "fact_impressions", diff.cast("bigint").alias("diff"))
 
 
+def date_gaps(accounts: DataFrame, loaded: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Runs of days without a loaded row, per account.
+
+    ``accounts`` has ``vendor`` and ``account_id``, ``loaded`` also ``date``.
+    """
+    days = accounts.distinct().select("vendor", "account_id", F.explode(
+        F.sequence(F.lit(first), F.lit(last))).alias("date"))
+    missing = days.join(loaded.select(*days.columns).distinct(), days.columns, "left_anti")
+    # Consecutive days less their place in order share one date.
+    place = F.row_number().over(Window.partitionBy("vendor", "account_id").orderBy("date"))
+    return missing.withColumn("_run", F.date_sub("date", place)).groupBy("vendor", "account_id", "_run").agg(
+        F.min("date").alias("gap_start"), F.max("date").alias("gap_end"),
+        F.count("*").cast("int").alias("days")).drop("_run")
+
+
+def load_gaps_job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DAY, days: int = 90) -> DataFrame:
+    """Days for which an active Ads or Social account has no loaded rows."""
+    insights = insight_rows(spark, root)
+    accounts = ads.active_accounts(read_table(spark, root, "ads_accounts")).select(
+        F.lit("google_ads").alias("vendor"), F.col("client_id").alias("account_id"))
+    kept = social.active_accounts_of_run(insights).select(
+        F.lit("facebook").alias("vendor"), to_long("account_id").cast("string").alias("account_id"))
+    ads_days = report_table(spark, root, ads.MAIN_METRIC_DAILY, as_of).select(
+        F.lit("google_ads").alias("vendor"), F.col("client_id").alias("account_id"), "date")
+    social_days = social_tables(insights).filter("report = 'campaigns_daily'").select(
+        F.lit("facebook").alias("vendor"), F.col("account_id").cast("string"), F.col("date_start").alias("date"))
+    return date_gaps(accounts.unionByName(kept).filter(F.col("account_id").isNotNull()),
+                     ads_days.unionByName(social_days), *lookback_bounds(as_of, days))
+
+
 def plan_delivery_pacing_job(spark: SparkSession, root: str,
                              as_of: dt.date = DEFAULT_RUN_DAY,
                              vendors: tuple[str, ...] = ("facebook", "instagram"),
@@ -119,6 +150,29 @@ SELECT coalesce(v.ad_group_id, f.ad_group_id) AS ad_group_id,
 FROM v FULL OUTER JOIN f ON v.ad_group_id = f.ad_group_id AND v.date = f.date
 """
 
+LOAD_GAPS_SQL = f"""
+WITH a AS ({MAIN_METRIC_LOAD_SQL}),
+s AS ({SOCIAL_INSIGHTS_LOAD_SQL}),
+accounts AS (
+  SELECT 'google_ads' AS vendor, client_id AS account_id FROM ({ACTIVE_ACCOUNTS_SQL})
+  UNION SELECT 'facebook', CAST(TRY_CAST(account_id AS BIGINT) AS VARCHAR) FROM insight_rows
+  WHERE report = 'adgroups_daily' AND TRY_CAST(account_id AS BIGINT) IS NOT NULL
+), loaded AS (
+  SELECT 'google_ads' AS vendor, client_id AS account_id, date FROM a
+  UNION SELECT 'facebook', CAST(account_id AS VARCHAR), date_start FROM s WHERE report = 'campaigns_daily'
+), missing AS (
+  SELECT vendor, account_id, CAST(d AS DATE) AS date
+  FROM accounts, generate_series(DATE '2026-11-01' - 90, DATE '2026-11-01' - 1, INTERVAL 1 DAY) t(d)
+  WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.vendor = accounts.vendor
+    AND l.account_id = accounts.account_id AND l.date = d)
+), runs AS (
+  SELECT *, date - CAST(row_number() OVER (PARTITION BY vendor, account_id ORDER BY date) AS INTEGER) AS run
+  FROM missing
+)
+SELECT vendor, account_id, min(date) AS gap_start, max(date) AS gap_end, CAST(count(*) AS INTEGER) AS days
+FROM runs GROUP BY vendor, account_id, run
+"""
+
 PLAN_DELIVERY_PACING_SQL = """
 WITH ids AS (
   SELECT DISTINCT campaign_name, nullif(trim(x), '') AS id

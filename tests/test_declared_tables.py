@@ -97,3 +97,17 @@ def test_loaded_tables_have_declared_names_and_types(spark, odd):
     assert loads
     for load in loads:
         assert warehouse.read(load.table).dtypes[:-1] == declared[load.table.lower()]
+
+
+def test_a_day_counts_from_its_latest_fetch(spark):
+    # Made-up reports: the second fetch repeats a day and lacks the advertiser's column.
+    head = "Impressions,Date,Advertiser,Revenue (Adv Currency)"
+    texts = [(1, "north", 1, f"{head}\n5,2026/01/02,A,1.5\n2,2026-01-02,A,1e3\nx,2026/01/03,-,-\n7,soon,A,1"),
+             (2, "north", 2, "Date,Clicks\n2026-01-02,3\n2026-01-02,-"), (3, "south", 1, f"{head}\n9,2026/01/02,A,")]
+    docs = spark.createDataFrame([(i, a, "t", dt.datetime(2026, 2, f), t) for i, a, f, t in texts],
+                                 "doc_id long, account string, query_title string, fetched_at timestamp_ntz, text string")
+    routes = spark.createDataFrame([("1", "dv", 1, "!_t", "Date")], "report_id string, route_group string, "
+                                   "priority int, table_name string, column_names string")
+    rows = dv.delivery_daily(dv.dv_documents(docs, routes)).collect()
+    assert {(r.account, r.date.day, *tuple(r)[3:]) for r in rows} == {
+        ("north", 2, None, None, 3, None), ("north", 3, None, None, None, None), ("south", 2, "A", 9, None, None)}

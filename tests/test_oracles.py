@@ -81,6 +81,7 @@ PAIRS = {
                      reconcile.CROSS_VENDOR_CAMPAIGN_DAILY_SQL),
     "vendor_vs_facts": (reconcile.ads_vs_delivery_reconcile_job,
                         reconcile.ADS_VS_DELIVERY_RECONCILE_SQL),
+    "load_gaps": (reconcile.load_gaps_job, reconcile.LOAD_GAPS_SQL),
     "plan_pacing": (reconcile.plan_delivery_pacing_job, reconcile.PLAN_DELIVERY_PACING_SQL),
     "account_spend": (spend.account_daily_spend_job, spend.ACCOUNT_DAILY_SPEND_SQL),
     "action_costs": (spend.social_action_costs_job, spend.SOCIAL_ACTION_COSTS_SQL),
