@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adtide.llm.staging import staged
+from adtide.llm.words import ragged
 
 SCALE = 1024
 LARGEST = 2 ** 16
@@ -102,7 +103,7 @@ def _assign(batches: Iterator[pa.RecordBatch], codebooks: np.ndarray) -> Iterato
             codes[:, i], distances = reassign(part, codes[:, i], codebooks[i])
             error += distances
         columns = dict(zip(batch.schema.names, batch.columns))
-        columns["codes"] = pa.array(list(codes), pa.list_(pa.int32()))
+        columns["codes"] = ragged(codes.ravel(), np.full(len(codes), codes.shape[1]), pa.int32())
         columns["error"] = pa.array(error)
         yield pa.RecordBatch.from_pydict(columns)
 
@@ -118,8 +119,10 @@ def _sums(batches: Iterator[pa.RecordBatch], entries: int) -> Iterator[pa.Record
         if total is None:
             total = np.zeros((codes.shape[1], entries, width + 1), np.int64)
         for i in range(codes.shape[1]):
-            np.add.at(total[i, :, 0], codes[:, i], 1)
-            np.add.at(total[i, :, 1:], codes[:, i], points[:, i * width:(i + 1) * width])
+            order = np.argsort(codes[:, i], kind="stable")
+            held, first, counts = np.unique(codes[order, i], return_index=True, return_counts=True)
+            total[i, held, 0] += counts
+            total[i, held, 1:] += np.add.reduceat(points[order, i * width:(i + 1) * width], first)
     if total is not None:
         part, entry = np.nonzero(total[:, :, 0])
         yield pa.RecordBatch.from_pydict({
