@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adtide.functions.csvtext import csv_fields
+from adtide.functions.parsing import report_date, to_long
 from adtide.operators import attachments as att
 from adtide.operators import framing, mail
 from adtide.plans.common import DEFAULT_RUN_DAY, REPORT_LABELS
@@ -250,6 +251,37 @@ def mail_backfill_job(spark: SparkSession, root: str,
         "table_name", "message_id", "run_day", "data_rows")
 
 
+def geo_traffic(outcomes: DataFrame) -> DataFrame:
+    """Daily traffic per country over all reports that the history tables hold.
+
+    Reports overlap in dates, so a date of a report counts from one message: the one with the
+    latest file stamp that has a row of it.
+    """
+    loaded = outcomes.filter((F.col("outcome") == "loaded") & F.col("table_name").isin(*HISTORY_TABLES))
+    names = F.transform(F.split("column_names", ","), lambda name: F.trim(name))
+    places = {c: F.nullif(F.array_position(names, c), F.lit(0)).cast("int").alias(c)
+              for c in ("Date", "Country", "Impressions", "Clicks")}
+    stamp = F.struct("stamp_date", "stamp_time", "id").alias("stamp")
+    rows = loaded.select("table_name", "report_id", stamp, "records", *places.values()).select(
+        "*", F.explode_outer("records").alias("_record")).withColumn(
+        "_fields", F.transform(csv_fields(F.col("_record")), lambda v: framing.nullify(v)))
+    cells = {c: F.get("_fields", F.col(c) - 1) for c in places}
+    days = rows.select("table_name", "report_id", "stamp", report_date(cells["Date"]).alias("date"),
+                       cells["Country"].alias("country"), to_long(cells["Impressions"]).alias("impressions"),
+                       to_long(cells["Clicks"]).alias("clicks")) \
+        .filter(F.col("date").isNotNull()).groupBy("table_name", "report_id", "stamp", "date", "country").agg(
+        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+    key = ["table_name", "report_id", "date"]
+    latest = days.groupBy(*key).agg(F.max("stamp").alias("stamp"))
+    return days.join(latest, [*key, "stamp"], "left_semi").groupBy("table_name", "date", "country").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("impressions", "clicks")])
+
+
+def geo_traffic_history_job(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    """Daily traffic per country from the mail of all days up to the run day."""
+    return geo_traffic(mail_outcomes(*_inputs(spark, root), as_of, every_day=True))
+
+
 def floodlight_tables_job(spark: SparkSession, root: str,
                           as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Run the mail job; the message that each floodlight table holds, with its file stamp."""

@@ -247,6 +247,19 @@ def test_coverage_and_floodlight_tables(spark, odd, mailbox):
             for r in mail_job.floodlight_tables_job(spark, odd).collect()} == best
 
 
+def test_a_resent_report_doubles_no_day(spark):
+    # Made-up reports: "b" repeats a day of "a" with a later stamp, "c" is another report.
+    names = "Country, Date, Clicks, Impressions"
+    rows = [("a", "1", "090000", ["UA,2026-10-01,1,10", "UA,2026/10/02,1,20", "-,2026-10-02,x,5", "UA,soon,9,9"]),
+            ("b", "1", "100000", ["UA,2026-10-02,2,7", "UA,2026-10-02,,3"]), ("c", "2", "080000", ["UA,2026-10-02,4,-"])]
+    outcomes = spark.createDataFrame(
+        [(i, r, "loaded", "dcm_geo_traffic", names, "2026-10-03", t, records) for i, r, t, records in rows],
+        "id string, report_id string, outcome string, table_name string, column_names string, stamp_date string, "
+        "stamp_time string, records array<string>")
+    assert {(r.date.day, *tuple(r)[2:]) for r in mail_job.geo_traffic(outcomes).collect()} == {
+        (1, "UA", 10, 1), (2, "UA", 10, 6)}
+
+
 def test_cm_body_cuts_between_markers(spark):
     # Invented CM report text.
     text = ("Daily delivery\nReport Fields\nold\nReport Fields\nDate,Campaign\n"
