@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import random
@@ -252,19 +253,58 @@ def test_ordinal_thresholds_rise_and_order_the_grades():
     assert weights[0] > 0 and (np.diff(thresholds) > 0).all()
 
 
-def test_language_scores(spark):
-    texts = [*sentences(60, 9, length=30), "Sun moon unheard", None, ""]
-    docs = documents(spark, texts)
-    rows = {r.doc_id: r for r in ngram_lm.score_texts(docs, F.col("doc_id") < 50).collect()}
-    tokens = [re.findall(r"\S+", (t or "").lower()) + ["</s>"] for t in texts]
-    counts = collections.Counter(w for words in tokens[:50] for w in words)
-    total, kinds = sum(counts.values()), len(counts)
-    for i, words in enumerate(tokens):
-        base = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * (kinds + 1))) for w in words)
+def plain_language_scores(texts, learned, order):
+    """Scores by dictionaries of counts, with the strengths that predict left-out words best."""
+    tokens = [["<s>", *re.findall(r"[^ \t-\r]+", (t or "").lower()), "</s>"] for t in texts]
+    counts = collections.Counter(tuple(words[i:i + n]) for words in tokens[:learned] for n in range(1, order + 1)
+                                 for i in range(len(words) - n + 1))
+    total = sum(len(words) - 1 for words in tokens[:learned])
+    kinds = sum(len(g) == 1 for g in counts) - 1
+
+    def chance(words, i, strengths, less):
+        p = (counts[(words[i],)] - less + 0.1) / (total - less + 0.1 * (kinds + 1))
+        for n, strength in enumerate(strengths, 1):
+            if i >= n and counts[tuple(words[i - n:i])] > 0:
+                p = ((counts[tuple(words[i - n:i + 1])] - less + strength * p)
+                     / (counts[tuple(words[i - n:i])] - less + strength))
+        return p
+
+    def score(words, strengths, less=0):
+        return sum(math.log10(chance(words, i, strengths, less)) for i in range(1, len(words)))
+
+    best = max(itertools.product(ngram_lm.STRENGTHS, repeat=order - 1),
+               key=lambda strengths: sum(score(words, strengths, 1) for words in tokens[:learned]))
+    return [(len(words) - 1, sum(counts[(w,)] > 0 for w in words[1:]), total, score(words, ()),
+             score(words, best)) for words in tokens], best
+
+
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_scores_match_plain_counts(spark, monkeypatch, order):
+    monkeypatch.setattr(ngram_lm, "RANGE_BYTES", 2_000)
+    phrases = sentences(12, 3, length=5)
+    draw = random.Random(order)
+    texts = [" ".join(draw.choices(phrases, k=6)) for _ in range(60)]
+    texts[3:5] = [None, "Sun"]
+    texts += ["Sun moon unheard", "unheard", None, "", phrases[0] + " unheard " + phrases[1]]
+    docs = documents(spark, texts).repartition(5)
+    rows = {r.doc_id: r for r in ngram_lm.score_texts(docs, F.col("doc_id") < 50, order=order).collect()}
+    expected, _ = plain_language_scores(texts, 50, order)
+    for i, (n_tokens, n_known, total, base, score) in enumerate(expected):
+        assert (rows[i].n_tokens, rows[i].n_known, rows[i].train_tokens) == (n_tokens, n_known, total)
         assert math.isclose(rows[i].base_score, base, rel_tol=1e-9)
-        assert (rows[i].n_tokens, rows[i].train_tokens) == (len(words), total)
-        assert rows[i].n_known == sum(counts[w] > 0 for w in words)
-    assert all(-1e9 < r.score < 0 for r in rows.values())
+        assert math.isclose(rows[i].score, score, rel_tol=1e-9)
+
+
+def test_language_scores_of_odd_tables(spark):
+    docs = documents(spark, ["sun moon", None]).withColumn("score", F.lit("own"))
+    assert ngram_lm.score_texts(docs.limit(0), F.lit(True)).count() == 0
+    untrained = ngram_lm.score_texts(docs, F.lit(None).cast("boolean")).collect()
+    assert [(r.score, r.base_score, r.n_known, r.train_tokens) for r in untrained] == [(0.0, 0.0, 0, 0)] * 2
+    twice = docs.unionByName(docs).withColumn("doc_id", F.lit(None).cast("long"))
+    scores = [r.score for r in ngram_lm.score_texts(twice, F.lit(True)).orderBy("n_tokens").collect()]
+    assert scores[0] == scores[1] > scores[2] == scores[3]
+    long_text = documents(spark, ["sun moon " * 400_000, "sun"])
+    assert {r.n_tokens for r in ngram_lm.score_texts(long_text, F.lit(True)).collect()} == {800_001, 2}
 
 
 def test_nearest_vectors(spark):
