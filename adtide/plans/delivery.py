@@ -10,7 +10,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtide.operators import attribution
+from adtide.operators import attribution, audience
 from adtide.operators import facts as facts_ops
 from adtide.operators import rollups
 from adtide.plans.common import DEFAULT_RUN_DAY
@@ -82,6 +82,12 @@ def conversion_attribution_job(spark: SparkSession, root: str,
     return attribution.conversion_attribution(_log(spark, root), as_of)
 
 
+def audience_overlap_job(spark: SparkSession, root: str,
+                         as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
+    """People that each pair of campaigns reached in common."""
+    return audience.audience_overlap(_log(spark, root), as_of)
+
+
 def rolling_reach_job(spark: SparkSession, root: str,
                       as_of: dt.date = DEFAULT_RUN_DAY) -> DataFrame:
     """Store a reach summary per campaign and day; answer weeks and four weeks from them."""

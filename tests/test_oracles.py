@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from adtide.operators import attribution, rollups
+from adtide.operators import attribution, audience, rollups
 from adtide.plans import ads, delivery, dv, mail, reconcile, social, spend, warehouse
 from compare import assert_same
 
@@ -34,6 +34,7 @@ PAIRS = {
     "gender_load": (ads.demographic_gender_load_job, ads.DEMOGRAPHIC_GENDER_LOAD_SQL),
     "keywords_load": (ads.keywords_load_job, ads.KEYWORDS_LOAD_SQL),
     "attribution": (delivery.conversion_attribution_job, attribution.CONVERSION_ATTRIBUTION_SQL),
+    "audience_overlap": (delivery.audience_overlap_job, audience.AUDIENCE_OVERLAP_SQL),
     "age_load": (ads.demographic_age_load_job, ads.DEMOGRAPHIC_AGE_LOAD_SQL),
     "decode_demographics": (ads.decode_demographics_job, ads.DECODE_DEMOGRAPHICS_SQL),
     "keyword_lookback": (ads.keyword_lookback_job, ads.KEYWORD_LOOKBACK_SQL),
@@ -98,7 +99,8 @@ def test_job_matches_sql_on_odd_tables(spark, odd, name):
 @pytest.mark.parametrize("name", ["ad_group_daily", "insights_rollup", "main_metric_load",
                                   "social_load", "validate_envelopes", "upsert_daily",
                                   "account_spend", "action_costs", "keyword_variants",
-                                  "keywords_load", "attribution", "creative_report"])
+                                  "keywords_load", "attribution", "creative_report",
+                                  "audience_overlap"])
 def test_job_matches_sql_on_smallest_folder(spark, small, name):
     job, sql = PAIRS[name]
     assert_same(job(spark, small), small, sql)
