@@ -10,7 +10,8 @@ within a component that is already connected are not looked for:
    n-grams, so when a band has more than k segments, two similar sets agree on one
    of them at least.  Large sets need fewer: hashing spreads the k differences
    evenly, so that many of them fall in one segment.  There the number of segments
-   leaves a chance of about 1 in 10^9 to miss a pair that is only just similar.
+   leaves a chance of about 1 in 10^9 to miss a pair that is only just similar;
+   ``certain`` keeps more segments than differences there too, at the cost of more tiles.
    Unrelated texts hardly ever share a tile, whatever single passages they have in
    common.
 3. Each set is compared with one set of its tiles, the hub, a few times over.  That
@@ -59,7 +60,7 @@ class SizeBands:
     or in two neighbours, and then meet in the upper one's tiles.
     """
 
-    def __init__(self, percent: int):
+    def __init__(self, percent: int, certain: bool = False):
         starts, segments, spare = [1], [], []
         while starts[-1] < _LARGEST_SET:
             low = starts[-1]
@@ -69,7 +70,7 @@ class SizeBands:
             spare.append(int(2 * empty) + 1)
             segments.append(differ + 1 + spare[-1] if differ else 0)
             fewer = _segments_by_chance(differ, low * percent // 100)
-            if differ and fewer < segments[-1]:
+            if differ and fewer < segments[-1] and not certain:
                 segments[-1] = spare[-1] = fewer
             starts.append(high)
         self.percent = percent
@@ -250,13 +251,13 @@ def _settled(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def link_similar(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                 id_col: str = "doc_id", text_col: str = "text", certain: bool = False) -> DataFrame:
     """Components of texts that links connect.
 
     Returns one row per input row: the id column, ``n_shingles`` (size of its set)
     and ``component_id`` (smallest id reachable by links, its own included).
     """
-    bands = SizeBands(percent)
+    bands = SizeBands(percent, certain)
     kind = dict(docs.dtypes)[id_col]
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     described = staged(texts.mapInArrow(

@@ -98,6 +98,18 @@ def test_large_sets_at_the_threshold_share_tiles(common, alone):
         assert len(np.intersect1d(a, b))
 
 
+def test_certain_bands_have_more_segments_than_differences(spark):
+    bands = jaccard_join.SizeBands(80, certain=True)
+    sizes = bands.starts[1:40] - 1  # the largest set of each band
+    assert (bands.segments[:39] > 2 * sizes * 20 // 180)[sizes * 20 >= 100].all()
+    draw = random.Random(5)
+    words = [str(draw.random()) for _ in range(1100)]
+    texts = [" ".join(w) for w in (words[:1000], words[100:], words[200:], words[:100])]
+    found = jaccard_join.link_similar(documents(spark, texts), 1, 80, certain=True)
+    # Sets 0 and 1 share 900 of 1,100 words, sets 1 and 2 share 900 of 1,000.
+    assert {r.doc_id: r.component_id for r in found.collect()} == {0: 0, 1: 0, 2: 0, 3: 3}
+
+
 def test_pseudonyms_keep_format_and_link_equal_values(spark):
     # Made-up personal data.
     texts = ["Card 4111 1111 1111 1111, mail jane.doe7@mail.example.org", "again 4111 1111 1111 1111.",
