@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adtide.functions.csvtext import csv_fields, csv_records
-from adtide.operators.ads import page_completeness
+from adtide.operators.ads import load_report, page_completeness
 from adtide.operators.attachments import _open_first_member
 from adtide.operators.social import upsert_non_null
 from adtide.plans import dv
@@ -95,6 +95,22 @@ def test_load_stopped_before_its_ledger_is_saved_loses_and_repeats_nothing(spark
     assert expected.exceptAll(found).count() == 0
 
 
+def test_rounds_of_different_accounts_are_loaded_side_by_side(spark, small):
+    warehouse = Warehouse(spark)
+    load = ResumableAdsLoad(spark, small, warehouse, round_size=3, pages_per_round=10 ** 6)
+    load.run(max_rounds=0)
+    extracts = load.ledger().filter("script = 'ads_unloading'").count()
+    written, write = [], warehouse.write_table
+    warehouse.write_table = lambda df, table, *args: written.append(table) or write(df, table, *args)
+    assert load.run()
+    assert extracts > 3 and written == ["load_ledger"]
+    for table, spec in load.specs.items():
+        found = spark.read.parquet(load._table_path(table))
+        assert found.count() == load_report(load.results, load.accounts, spec, load.as_of).count() > 0
+        sizes = found.groupBy("round_no").agg(F.countDistinct("client_id").alias("accounts")).collect()
+        assert len(sizes) > 1 and all(r.accounts <= 3 for r in sizes)
+
+
 def test_skipped_dv_documents_are_kept_with_their_reason(spark, odd):
     documents, _, warehouse = dv.run_dv_job(spark, odd)
     skipped = warehouse.read("dv_skipped_documents")
