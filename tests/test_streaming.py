@@ -11,7 +11,15 @@ import datetime as dt
 import os
 from collections import defaultdict
 
+from pathlib import Path
+
+import pytest
+
+from adtide.operators import ads
+from adtide.plans.common import DEFAULT_RUN_DAY
 from adtide.session import local_path
+from adtide.sources.tables import read_table
+from adtide.streaming import ads_pages
 from adtide.streaming.deliveries import delivery_hourly_stream, read_hourly
 
 SCHEMA = ("event_id bigint, ts timestamp_ntz, received_at timestamp_ntz, "
@@ -72,3 +80,30 @@ def test_hourly_stream_counts_each_event_once(spark, tmp_path):
     run()
     got = sorted(tuple(r) for r in read_hourly(spark, hourly).collect())
     assert got == python_hours(DROPS)
+
+
+@pytest.fixture
+def separate_partitions(spark):
+    """Small shuffle partitions stay apart, as those of large tables do."""
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    yield
+    spark.conf.set(key, before)
+
+
+def files_by_folder(path) -> dict[str, int]:
+    found = defaultdict(int)
+    for file in Path(local_path(str(path))).rglob("*.parquet"):
+        found[str(file.parent)] += 1
+    return found
+
+
+def test_ads_batch_writes_one_file_for_each_date(spark, small, tmp_path, separate_partitions):
+    results, accounts = read_table(spark, small, "ads_results"), read_table(spark, small, "ads_accounts")
+    path = str(tmp_path / "table")
+    ads_pages.load_batch(results, 0, accounts, ads.MAIN_METRIC_DAILY, DEFAULT_RUN_DAY, path)
+    found = files_by_folder(path)
+    assert len(found) > 1 and set(found.values()) == {1}
+    expected = ads.load_report(results, accounts, ads.MAIN_METRIC_DAILY, DEFAULT_RUN_DAY)
+    assert ads_pages.read_loaded(spark, path).count() == expected.count()
