@@ -20,6 +20,7 @@ from adtide.plans.common import DEFAULT_RUN_DAY
 from adtide.session import local_path
 from adtide.sources.tables import read_table
 from adtide.streaming import ads_pages
+from adtide.streaming.common import write_batch
 from adtide.streaming.deliveries import delivery_hourly_stream, read_hourly
 
 SCHEMA = ("event_id bigint, ts timestamp_ntz, received_at timestamp_ntz, "
@@ -107,3 +108,11 @@ def test_ads_batch_writes_one_file_for_each_date(spark, small, tmp_path, separat
     assert len(found) > 1 and set(found.values()) == {1}
     expected = ads.load_report(results, accounts, ads.MAIN_METRIC_DAILY, DEFAULT_RUN_DAY)
     assert ads_pages.read_loaded(spark, path).count() == expected.count()
+
+
+def test_batch_writes_one_file_for_each_partition(spark, tmp_path, separate_partitions):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "id % 5 AS kind")
+    write_batch(rows, str(tmp_path / "records"), 0, extra_partitions=("kind",))
+    found = files_by_folder(tmp_path)
+    assert len(found) == 5 and set(found.values()) == {1}
+    assert spark.read.parquet(str(tmp_path / "records")).count() == 400
