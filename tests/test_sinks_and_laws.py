@@ -18,6 +18,13 @@ from adtide.sinks.tables import Warehouse
 
 # -- sinks -------------------------------------------------------------------
 
+def test_staged_partitions_are_single_files(spark):
+    rows = spark.range(0, 400, 1, 4).selectExpr("id", "id % 5 AS kind")
+    staged = Warehouse(spark).stage(rows, "rows", partition_by=("kind",))
+    assert staged.count() == 400
+    assert len(staged.inputFiles()) == 5
+
+
 def test_write_modes(spark):
     wh = Warehouse(spark)
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
